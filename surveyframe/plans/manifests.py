@@ -356,9 +356,10 @@ def wanted_records(record_spec: DataFrame, records: list[str] = RESOLVED_RECORDS
         F.explode(F.array(*[F.lit(r) for r in records])).alias("record_name"))
 
 
-def resolve_files(record_spec: DataFrame, file_listing: DataFrame) -> DataFrame:
-    """Input file per survey and record type, or 'missing' / 'ambiguous'."""
-    return status_from_candidates(wanted_records(record_spec), record_file_candidates(file_listing))
+def resolve_files(record_spec: DataFrame, file_listing: DataFrame, locations: list[str] = TABLE_LOCATIONS,
+                  records: list[str] = RESOLVED_RECORDS) -> DataFrame:
+    """Input file per survey and record type, or 'missing' / 'ambiguous'; ``locations`` in search order."""
+    return status_from_candidates(wanted_records(record_spec, records), record_file_candidates(file_listing, locations))
 
 
 def resolve_record_files(spark: SparkSession, base_dir: str) -> DataFrame:
