@@ -4,11 +4,14 @@ from surveyframe.functions.text import (
     after_first_dot,
     code_part,
     directory_of,
+    fill_template,
     leading_digits,
     leading_number,
     map_values,
     nonempty,
+    normalize_case,
     parent_key,
+    regex_parts,
     whole_number,
     year_range,
     version_code,
@@ -19,11 +22,14 @@ __all__ = [
     "after_first_dot",
     "code_part",
     "directory_of",
+    "fill_template",
     "leading_digits",
     "leading_number",
     "map_values",
     "nonempty",
+    "normalize_case",
     "parent_key",
+    "regex_parts",
     "whole_number",
     "year_range",
     "version_code",

@@ -8,6 +8,7 @@ padding spaces, so nothing here trims a key unless the caller asks for a number.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -117,3 +118,41 @@ def map_values(c: ColumnOrName, mapping: Mapping, default=None) -> Column:
         pairs += [F.lit(k), F.lit(v)]
     mapped = F.try_element_at(F.create_map(*pairs), _col(c))
     return mapped if default is None else F.coalesce(mapped, F.lit(default))
+
+
+def regex_parts(c: ColumnOrName, pattern: str) -> tuple[Column, Column, Column]:
+    """Case-insensitive first match of ``pattern``: (matched text, array of capture groups, matched flag).
+
+    The array holds group 1 at index 0; it is empty when there is no match.
+    """
+    c = _col(c)
+    p = f"(?i){pattern}"
+    groups = _group_count(pattern)
+    matched = F.coalesce(c.rlike(p), F.lit(False))
+    parts = F.array(*[F.regexp_extract(c, p, i) for i in range(1, groups + 1)]) if groups else F.array()
+    return (F.when(matched, F.regexp_extract(c, p, 0)),
+            F.when(matched, parts).otherwise(F.array().cast("array<string>")), matched)
+
+
+def _group_count(pattern: str) -> int:
+    return re.compile(pattern).groups
+
+
+def fill_template(template: str, **cols: ColumnOrName) -> Column:
+    """Build text from a template with ``{name}`` placeholders filled from columns (or literals)."""
+    pieces = []
+    pos = 0
+    for m in re.finditer(r"\{([A-Za-z_][A-Za-z0-9_]*)\}", template):
+        if m.start() > pos:
+            pieces.append(F.lit(template[pos:m.start()]))
+        v = cols[m.group(1)]
+        pieces.append(_col(v) if isinstance(v, (Column, str)) else F.lit(v))
+        pos = m.end()
+    if pos < len(template):
+        pieces.append(F.lit(template[pos:]))
+    return F.concat(*pieces)
+
+
+def normalize_case(c: ColumnOrName, mode: str) -> Column:
+    """Upper- or lower-case text (``mode`` 'upper' or 'lower')."""
+    return F.upper(_col(c)) if mode == "upper" else F.lower(_col(c))

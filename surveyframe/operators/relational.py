@@ -85,3 +85,27 @@ def append_rows(*dfs: DataFrame) -> DataFrame:
 def count_where(pred: Column) -> Column:
     """Aggregate counting the rows where ``pred`` is true."""
     return F.count(F.when(pred, F.lit(1)))
+
+
+def route(cases: Sequence[tuple[str, Column]], default: str) -> Column:
+    """Name of the first case whose test is true, else ``default`` (a null test counts as false)."""
+    out = None
+    for name, test in cases:
+        t = F.coalesce(test, F.lit(False))
+        out = F.when(t, F.lit(name)) if out is None else out.when(t, F.lit(name))
+    return F.lit(default) if out is None else out.otherwise(F.lit(default))
+
+
+def sort_by(df: DataFrame, keys: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """Multi-key sort; each key is (column, 'alpha' or 'numeric', ascending).  Numeric keys compare as numbers
+    (text that is not a number sorts last)."""
+    order = []
+    for col, kind, asc in keys:
+        c = F.col(col).try_cast("double") if kind == "numeric" else F.col(col)
+        order.append(c.asc_nulls_last() if asc else c.desc_nulls_last())
+    return df.orderBy(*order)
+
+
+def qualify(df: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Rename every column to ``<prefix>_<column>`` except those in ``keep``."""
+    return df.select(*[F.col(c) if c in keep else F.col(c).alias(f"{prefix}_{c}") for c in df.columns])

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.text import leading_number, year_range
-from surveyframe.operators.relational import first_per_group, pivot_fixed, ratio, sum_by, unpivot_columns
+from surveyframe.operators.matching import lookup_first, match_sets
+from surveyframe.operators.relational import pivot_fixed, ratio, sum_by, unpivot_columns
 from surveyframe.sources.tables import SurveyTables
 
 # Weighted counts reported per region and summed per survey file.
@@ -204,12 +205,12 @@ def national_report(rollup: DataFrame, nearest: DataFrame) -> tuple[DataFrame, D
     first survey row by (country, year, country code) is used, so rows never
     multiply.  Rollup rows without a match go to the second output.
     """
-    first = first_per_group(nearest, ["survey_num"],
-                            [F.col("country").asc(), F.col("year").asc(), F.col("country_survey_code").asc()])
     keyed = rollup.withColumn("__sn", leading_number("filecode"))
-    final = keyed.join(first, F.col("__sn") == F.col("survey_num")).drop("__sn")
-    unmatched = keyed.join(first.select(F.col("survey_num").alias("__m")), F.col("__sn") == F.col("__m"), "left_anti")
-    return final, unmatched
+    right = nearest.withColumn("__m", F.col("survey_num"))
+    final = lookup_first(keyed, right, ["__sn"], ["__m"],
+                         order=[F.col("country").asc(), F.col("year").asc(), F.col("country_survey_code").asc()])
+    unmatched = match_sets(keyed, right, ["__sn"], ["__m"]).unmatched
+    return final.drop("__sn"), unmatched
 
 
 def _report(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -22,6 +22,7 @@ from surveyframe.functions.text import (
     after_first_dot,
     code_part,
     directory_of,
+    fill_template,
     leading_number,
     version_distance,
 )
@@ -79,12 +80,12 @@ WHERE ends_with(upper(path_filename), 'REC43.CSV') AND regexp_matches(path_filen
 
 
 def _paths(records: dict[str, str]) -> list[Column]:
-    d = directory_of("path_unix")
-    return [F.concat(d, F.col("file_code"), F.lit(sfx)).alias(name) for name, sfx in records.items()]
+    return [fill_template("{dir}{code}" + sfx, dir=directory_of("path_unix"), code="file_code").alias(name)
+            for name, sfx in records.items()]
 
 
 def _spec_path() -> Column:
-    return F.concat(directory_of("path_unix"), F.col("file_code"), F.lit(SPEC_SUFFIX)).alias("spec_path")
+    return fill_template("{dir}{code}" + SPEC_SUFFIX, dir=directory_of("path_unix"), code="file_code").alias("spec_path")
 
 
 def first_shapefile_per_folder(file_listing: DataFrame) -> DataFrame:
