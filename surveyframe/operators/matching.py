@@ -154,3 +154,93 @@ def explode_list(df: DataFrame, col: str, index: str | None = None, conflict: st
     if index:
         out.append(F.col("__pos").alias(index))
     return exploded.select(*out)
+
+
+def nearest_join(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str],
+                 left_pos: str, right_pos: str, per: Sequence[str] = (), values: Sequence[str] = ("value",),
+                 max_dist: int | None = None) -> DataFrame:
+    """Two-sided as-of join: per left row (and per value of the right's ``per`` columns) the right row whose
+    position is nearest; ties go to the lower position.  Adds ``<value>`` columns, ``pos_used`` and
+    ``offset`` (right position minus left position).  Left rows with a null position or no candidate give
+    no row.
+
+    The equi-join on ``left_on``/``right_on`` must bound the candidates of a
+    left row (for example a country's series of yearly values); the pick is a
+    grouped ``min`` over (distance, position, values), pre-aggregated before
+    its shuffle.
+    """
+    lcols = left.columns
+    r = right.select(*[F.col(c).alias(f"__r{i}") for i, c in enumerate(right_on)], *per,
+                     F.col(right_pos).alias("__rp"), *[F.col(v).alias(f"__v_{v}") for v in values])
+    cond = None
+    for i, c in enumerate(left_on):
+        e = F.col(c) == F.col(f"__r{i}")
+        cond = e if cond is None else cond & e
+    cand = left.filter(F.col(left_pos).isNotNull()).join(r, cond)
+    dist = F.abs(F.col("__rp") - F.col(left_pos))
+    if max_dist is not None:
+        cand = cand.filter(dist <= max_dist)
+    best = cand.groupBy(*lcols, *per).agg(F.min(F.struct(
+        dist.alias("d"), F.col("__rp").alias("p"), *[F.col(f"__v_{v}").alias(v) for v in values])).alias("__b"))
+    return best.select(*lcols, *per, *[F.col(f"__b.{v}").alias(v) for v in values],
+                       F.col("__b.p").alias("pos_used"), (F.col("__b.p") - F.col(left_pos)).alias("offset"))
+
+
+def match_with_fallback(left: DataFrame, right: DataFrame, key: str, loose_on: Sequence[tuple[str, str]],
+                        distance: Column, name: str, limit: int, none: str = "N/A") -> DataFrame:
+    """Match each left row to one right row: the candidate on the loose keys with the least ``distance``
+    (ties to the lowest ``name``), accepted when the distance is below ``limit``; a distance of 0 is an
+    exact match.  Adds ``match_name`` (``none`` when nothing qualifies), ``match_kind`` ('exact', 'near' or
+    'none') and ``match_distance``.  One output row per distinct left ``key``.
+
+    Reduce ``right`` to one row per exact key before calling, so a left row's
+    candidates are bounded by the number of distinct exact keys.
+    """
+    cond = None
+    for lcol, rcol in loose_on:
+        e = F.col(lcol) == F.col(rcol)
+        cond = e if cond is None else cond & e
+    cands = left.join(right, cond).select(key, distance.cast("int").alias("__d"), F.col(name).alias("__n")) \
+        .filter(F.col("__d") < limit)
+    best = cands.groupBy(key).agg(F.min(F.struct("__d", "__n")).alias("__b"))
+    out = left.select(key).distinct().join(best, key, "left")
+    found = F.col("__b").isNotNull()
+    return out.select(
+        key, F.coalesce(F.col("__b.__n"), F.lit(none)).alias("match_name"),
+        F.when(~found, "none").when(F.col("__b.__d") == 0, "exact").otherwise("near").alias("match_kind"),
+        F.col("__b.__d").alias("match_distance"))
+
+
+def carry_forward(current: DataFrame, previous: DataFrame, on: Sequence[tuple[Column, str]], fields: Sequence[str],
+                  order: Sequence[str] | None = None) -> DataFrame:
+    """Copy earlier answers onto regenerated rows: each current row gets ``fields`` from its matching previous
+    row (the lowest by ``order`` when several match) and a ``__matched`` marker; rows never multiply."""
+    order = list(order or fields)
+    keys = [r for _, r in on]
+    answers = previous.groupBy(*[F.col(k).alias(f"__p{i}") for i, k in enumerate(keys)]).agg(
+        F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in fields if c not in order])).alias("__a"))
+    cond = None
+    for i, (expr, _) in enumerate(on):
+        e = expr == F.col(f"__p{i}")
+        cond = e if cond is None else cond & e
+    joined = current.join(answers, cond, "left")
+    return joined.select(*current.columns, *[F.col(f"__a.{c}").alias(c) for c in fields],
+                         F.col("__a").isNotNull().alias("__matched"))
+
+
+def coverage_tiers(entities: DataFrame, facts: DataFrame, entity_key: str, fact_key: str,
+                   tiers: Sequence[tuple[str, Column]], default: str, name: str) -> DataFrame:
+    """Label each entity with the first tier in which it has any fact, else ``default``.
+
+    ``tiers`` are (label, predicate over a fact row) in priority order; a fact
+    that meets no predicate counts for no tier.
+    """
+    rank = None
+    for i, (_, pred) in enumerate(tiers):
+        rank = F.when(pred, F.lit(i)) if rank is None else rank.when(pred, F.lit(i))
+    best = facts.groupBy(F.col(fact_key).alias("__ek")).agg(F.min(rank).alias("__t"))
+    label = F.lit(default)
+    for i, (lab, _) in reversed(list(enumerate(tiers))):
+        label = F.when(F.col("__t") == i, F.lit(lab)).otherwise(label)
+    joined = entities.join(best, F.col(entity_key) == F.col("__ek"), "left")
+    return joined.select(*entities.columns, label.alias(name))

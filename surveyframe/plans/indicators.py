@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.text import leading_number, year_range
-from surveyframe.operators.matching import lookup_first, match_sets
+from surveyframe.operators.matching import lookup_first, match_sets, nearest_join
 from surveyframe.operators.relational import pivot_fixed, ratio, sum_by, unpivot_columns
 from surveyframe.sources.tables import SurveyTables
 
@@ -142,16 +142,10 @@ def nearest_pairs(surveys: DataFrame, series: DataFrame) -> DataFrame:
 
     Surveys without a last year and indicators without a value give no row.
     """
-    cand = surveys.filter(F.col("yr_to").isNotNull()).join(
-        series.select(F.col("country_code").alias("__iso"), "indicator", "year", "value").withColumnRenamed(
-            "year", "__y"),
-        F.col("country_iso3_code") == F.col("__iso"))
-    best = cand.groupBy(*SURVEY_KEY, "yr_to", "country_iso3_code", "indicator").agg(
-        F.min(F.struct(F.abs(F.col("__y") - F.col("yr_to")).alias("d"), F.col("__y").alias("y"),
-                       F.col("value").alias("v"))).alias("__b"))
-    return best.select(*SURVEY_KEY, "yr_to", "country_iso3_code", "indicator",
-                       F.col("__b.v").alias("value"), F.col("__b.y").alias("year_used"),
-                       (F.col("__b.y") - F.col("yr_to")).alias("offset"))
+    pairs = nearest_join(surveys, series, ["country_iso3_code"], ["country_code"], "yr_to", "year",
+                         per=["indicator"], values=["value"])
+    return pairs.select(*SURVEY_KEY, "yr_to", "country_iso3_code", "indicator", "value",
+                        F.col("pos_used").alias("year_used"), "offset")
 
 
 def _pairs(t: SurveyTables) -> DataFrame:

@@ -26,6 +26,7 @@ from surveyframe.functions.text import (
     leading_number,
     version_distance,
 )
+from surveyframe.operators.matching import match_with_fallback
 from surveyframe.plans.screening import (
     FEVER_DATA_AVAILABILITY_SQL,
     TABLE_LOCATIONS,
@@ -218,18 +219,10 @@ def match_gps(record_spec: DataFrame, file_listing: DataFrame) -> DataFrame:
     s = _survey_codes(record_spec)
     g = gps_files(file_listing).groupBy("g_country", "g_phase", "g_version").agg(
         F.min("path_rootname").alias("gps_rootname"))
-    dist = version_distance("version", "g_version")
-    cands = s.join(g, (F.col("country") == F.col("g_country")) & (F.col("phase") == F.col("g_phase"))) \
-        .select("file_code", dist.cast("int").alias("d"), "gps_rootname").filter(F.col("d") < VERSION_LIMIT)
-    best = cands.groupBy("file_code").agg(F.min(F.struct("d", "gps_rootname")).alias("__b"))
-    out = s.select("file_code").join(best, "file_code", "left")
-    found = F.col("__b").isNotNull()
-    return out.select(
-        "file_code",
-        F.coalesce(F.col("__b.gps_rootname"), F.lit(NOT_AVAILABLE)).alias("gps_rootname"),
-        F.when(~found, "none").when(F.col("__b.d") == 0, "exact").otherwise("near").alias("match_kind"),
-        F.col("__b.d").alias("version_distance"),
-    )
+    m = match_with_fallback(s, g, "file_code", [("country", "g_country"), ("phase", "g_phase")],
+                            version_distance("version", "g_version"), "gps_rootname", VERSION_LIMIT, NOT_AVAILABLE)
+    return m.select("file_code", F.col("match_name").alias("gps_rootname"), "match_kind",
+                    F.col("match_distance").alias("version_distance"))
 
 
 def gps_file_match(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.text import after_first_dot, leading_number, whole_number
+from surveyframe.operators.matching import carry_forward, coverage_tiers
 from surveyframe.operators.relational import any_flags, first_per_group
 from surveyframe.sources.tables import SurveyTables
 
@@ -290,16 +291,15 @@ def endemic_countries(country_codes: DataFrame) -> DataFrame:
 def coverage_by_country(catalog: DataFrame, country_codes: DataFrame, availability: DataFrame) -> DataFrame:
     """Per endemic country: 'Post2000' when a usable survey's year begins with '2', 'Pre2000' when it has only
     earlier ones, 'None' when it has none.  Also the number of distinct usable surveys."""
-    facts = usable_rows(catalog, country_codes, availability).groupBy(F.col("iso3").alias("__iso3")).agg(
-        F.max(F.col("year").startswith("2").cast("int")).alias("__post"),
-        F.count_distinct("survey_num").alias("usable_surveys"),
-    )
+    facts = usable_rows(catalog, country_codes, availability).select("iso3", "year", "survey_num")
     countries = endemic_countries(country_codes).select("iso3", "shortname", F.col("endemic.name").alias("name"))
-    joined = countries.join(F.broadcast(facts), F.col("iso3") == F.col("__iso3"), "left")
+    tiered = coverage_tiers(countries, facts, "iso3", "iso3",
+                            [("Post2000", F.col("year").startswith("2")), ("Pre2000", F.lit(True))],
+                            "None", "survey_data")
+    counts = facts.groupBy(F.col("iso3").alias("__iso3")).agg(F.count_distinct("survey_num").alias("usable_surveys"))
+    joined = tiered.join(counts, F.col("iso3") == F.col("__iso3"), "left")
     return joined.select(
-        "iso3", "name", "shortname",
-        F.when(F.col("__post") == 1, "Post2000").when(F.col("__post") == 0, "Pre2000").otherwise("None")
-        .alias("survey_data"),
+        "iso3", "name", "shortname", "survey_data",
         F.col("__iso3").isNotNull().alias("has_surveys"),
         F.coalesce("usable_surveys", F.lit(0)).cast("bigint").alias("usable_surveys"),
     )
@@ -506,26 +506,20 @@ def flag_questions(questions: DataFrame, earlier: DataFrame) -> DataFrame:
     the question name; when several match, the lowest answer triple is used,
     so the pick never depends on row order and rows never multiply.
     """
-    answers = earlier.groupBy(F.col("file_code").alias("__fc"), F.col("name").alias("__name")).agg(
-        F.min(F.struct("output_count_as_treatment_sought", "any_treat", "note")).alias("__a"))
-    joined = _join_answers(questions, answers)
-    matched = F.col("__a").isNotNull()
+    joined = carry_forward(questions, earlier, [(after_first_dot("file_code"), "file_code"), (F.col("name"), "name")],
+                           ["output_count_as_treatment_sought", "any_treat", "note"])
+    matched = F.col("__matched")
     cg, ag = treatment_guess()
     return joined.select(
         *QUESTION_COLUMNS,
         F.when(~matched, cg).alias("count_as_treatment_guess"),
-        F.col("__a.note").alias("note"),
+        "note",
         F.when(~matched, ag).alias("any_treatment_guess"),
-        F.col("__a.any_treat").alias("any_treat"),
-        F.col("__a.output_count_as_treatment_sought").alias("output_count_as_treatment_sought"),
+        "any_treat",
+        "output_count_as_treatment_sought",
     )
 
 
-def _join_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    q = questions.withColumn("__qfc", after_first_dot("file_code"))
-    return q.join(answers, (F.col("__qfc") == F.col("__fc")) & (F.col("name") == F.col("__name")), "left")
-
-
 def question_flags(record_spec: DataFrame, eligible: DataFrame, earlier: DataFrame) -> DataFrame:
     """The treatment-question table for eligible surveys (repeated dictionary rows stay)."""
     codes = eligible.select("file_code").distinct()
