@@ -95,7 +95,8 @@ def availability_with_audit(record_spec: DataFrame, child_health: DataFrame) ->
     )
 
 
-def _left_out(c: DataFrame) -> Column:
+def left_out_condition() -> Column:
+    """True for an availability row with no question label and no fever or respiratory data."""
     no_label = F.lit(True)
     for name in LABEL_VARIABLES.values():
         no_label = no_label & F.col(name).isNull()
@@ -108,8 +109,8 @@ AVAILABILITY_COLUMNS = ["file_code", "has_fever_data", "has_ari_data", *LABEL_VA
 def data_availability(record_spec: DataFrame, child_health: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(availability table, left-out audit) from the dictionaries and the child health records."""
     full = availability_with_audit(record_spec, child_health)
-    return (full.filter(~_left_out(full)).select(*AVAILABILITY_COLUMNS),
-            full.filter(_left_out(full)).select("file_code", "has_child_health"))
+    return (full.filter(~left_out_condition()).select(*AVAILABILITY_COLUMNS),
+            full.filter(left_out_condition()).select("file_code", "has_child_health"))
 
 
 def fever_data_availability(spark: SparkSession, base_dir: str) -> DataFrame:

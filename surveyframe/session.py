@@ -26,6 +26,24 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def cluster_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for an input volume: about ``partition_bytes`` per scan split and per shuffle partition.
+
+    Shuffle partitions start at input / partition size (adaptive execution
+    coalesces small ones), so a task's share of the largest shuffle (the
+    births table) fits executor memory however large the input; skewed
+    partitions over four times the median and the advisory size are split.
+    """
+    parts = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``), shared by all executors.
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from surveyframe.functions.text import leading_number
 from surveyframe.plans.manifests import record_file_candidates, status_from_candidates, wanted_records
 from surveyframe.plans.recode import flatten_births
-from surveyframe.plans.screening import AVAILABILITY_COLUMNS, LABEL_VARIABLES, _left_out, ari_flag, fever_flag
+from surveyframe.plans.screening import AVAILABILITY_COLUMNS, LABEL_VARIABLES, ari_flag, fever_flag, left_out_condition
 from surveyframe.session import shared_dir
 from surveyframe.sources.tables import SurveyTables
 
@@ -205,7 +205,7 @@ def maintain_availability(spark: SparkSession, record_spec: DataFrame, child_hea
             F.coalesce("has_ari_data", F.lit(0)).cast("int").alias("has_ari_data"),
             *LABEL_VARIABLES.values())
         # Flags only rise, so a row once written never becomes left out again; filtering is enough.
-        upsert_surveys(rows.filter(~_left_out(rows)), dirs.result)
+        upsert_surveys(rows.filter(~left_out_condition()), dirs.result)
 
     return run_stream(stream_reader(spark, child_health_path, schema, max_files), handle, dirs.checkpoint, once)
 
