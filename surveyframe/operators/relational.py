@@ -109,3 +109,19 @@ def sort_by(df: DataFrame, keys: Sequence[tuple[str, str, bool]]) -> DataFrame:
 def qualify(df: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rename every column to ``<prefix>_<column>`` except those in ``keep``."""
     return df.select(*[F.col(c) if c in keep else F.col(c).alias(f"{prefix}_{c}") for c in df.columns])
+
+
+def classify(rules: Sequence[tuple[Column, Mapping[str, str]]], default: Mapping[str, str]) -> dict[str, Column]:
+    """Ordered rules, first fit wins: each rule is (predicate, outputs); returns one column per output name.
+
+    A null predicate counts as not fitting, so every row takes exactly one
+    rule or the default.
+    """
+    out = {}
+    for name in default:
+        col = None
+        for pred, values in rules:
+            p = F.coalesce(pred, F.lit(False))
+            col = F.when(p, F.lit(values[name])) if col is None else col.when(p, F.lit(values[name]))
+        out[name] = F.lit(default[name]) if col is None else col.otherwise(F.lit(default[name]))
+    return out

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from surveyframe.functions.text import after_first_dot, leading_number, whole_number
 from surveyframe.operators.matching import carry_forward, coverage_tiers
-from surveyframe.operators.relational import any_flags, first_per_group
+from surveyframe.operators.relational import any_flags, classify, first_per_group
 from surveyframe.sources.tables import SurveyTables
 
 # Dictionary variables whose labels are shown to reviewers, and their output columns.
@@ -72,18 +72,27 @@ FROM n
 """
 
 
+def variable_labels(record_spec: DataFrame, record: str, variables: dict[str, str]) -> DataFrame:
+    """One row per file code with a column per chosen variable holding its dictionary label (first listing).
+
+    ``variables`` maps a dictionary name to its output column; a variable the
+    dictionary does not list gives null.
+    """
+    return (
+        record_spec.filter((F.col("record_name") == record) & F.col("name").isin(list(variables)))
+        .groupBy("file_code", "name")
+        .agg(F.min_by("label", "item_seq").alias("label"))
+        .groupBy("file_code")
+        .agg(*[F.max(F.when(F.col("name") == n, F.col("label"))).alias(c) for n, c in variables.items()])
+    )
+
+
 def availability_with_audit(record_spec: DataFrame, child_health: DataFrame) -> DataFrame:
     """Per dictionary file code: fever and respiratory flags, question labels, and whether the survey has
     child health rows.  Rows with no label and no flag are the ones left out of the availability table."""
     flags = any_flags(child_health, ["survey_num"], {"has_fever_data": fever_flag(), "has_ari_data": ari_flag()})
     flags = flags.withColumn("has_child_health", F.lit(True))
-    labels = (
-        record_spec.filter((F.col("record_name") == "REC43") & F.col("name").isin(list(LABEL_VARIABLES)))
-        .groupBy("file_code", "name")
-        .agg(F.min_by("label", "item_seq").alias("label"))
-        .groupBy("file_code")
-        .agg(*[F.max(F.when(F.col("name") == n, F.col("label"))).alias(c) for n, c in LABEL_VARIABLES.items()])
-    )
+    labels = variable_labels(record_spec, "REC43", LABEL_VARIABLES)
     codes = record_spec.select("file_code").distinct().withColumn("survey_num", leading_number("file_code"))
     out = codes.join(flags, "survey_num", "left").join(labels, "file_code", "left")
     return out.select(
@@ -452,12 +461,13 @@ def treatment_guess(label: str = "label") -> tuple[Column, Column]:
     """
     raw = F.col(label)
     low = F.lower(raw)
-    rule1 = F.coalesce(_contains_any(low, NO_TREATMENT_WORDS) | low.startswith("na -") | raw.endswith("NA"), F.lit(False))
-    rule2 = F.coalesce(_contains_any(low, INFORMAL_SOURCE_WORDS), F.lit(False))
-    rule3 = F.coalesce(_contains_any(low, FORMAL_SOURCE_WORDS), F.lit(False))
-    count_guess = F.when(rule1, "No").when(rule2, "No").when(rule3, "Yes").otherwise("?")
-    any_guess = F.when(rule1, "No").when(rule2, "?").when(rule3, "Yes").otherwise("?")
-    return count_guess, any_guess
+    guesses = classify([
+        (_contains_any(low, NO_TREATMENT_WORDS) | low.startswith("na -") | raw.endswith("NA"),
+         {"count": "No", "any": "No"}),
+        (_contains_any(low, INFORMAL_SOURCE_WORDS), {"count": "No", "any": "?"}),
+        (_contains_any(low, FORMAL_SOURCE_WORDS), {"count": "Yes", "any": "Yes"}),
+    ], {"count": "?", "any": "?"})
+    return guesses["count"], guesses["any"]
 
 
 def treatment_questions(record_spec: DataFrame) -> DataFrame:

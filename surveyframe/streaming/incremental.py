@@ -27,7 +27,14 @@ from pyspark.sql.types import StructType
 from surveyframe.functions.text import leading_number
 from surveyframe.plans.manifests import record_file_candidates, status_from_candidates, wanted_records
 from surveyframe.plans.recode import flatten_births
-from surveyframe.plans.screening import AVAILABILITY_COLUMNS, LABEL_VARIABLES, ari_flag, fever_flag, left_out_condition
+from surveyframe.plans.screening import (
+    AVAILABILITY_COLUMNS,
+    LABEL_VARIABLES,
+    ari_flag,
+    fever_flag,
+    left_out_condition,
+    variable_labels,
+)
 from surveyframe.session import shared_dir
 from surveyframe.sources.tables import SurveyTables
 
@@ -167,12 +174,7 @@ AVAILABILITY_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
 
 
 def _dictionary_rows(record_spec: DataFrame) -> DataFrame:
-    labels = (
-        record_spec.filter((F.col("record_name") == "REC43") & F.col("name").isin(list(LABEL_VARIABLES)))
-        .groupBy("file_code", "name").agg(F.min_by("label", "item_seq").alias("label"))
-        .groupBy("file_code")
-        .agg(*[F.max(F.when(F.col("name") == n, F.col("label"))).alias(c) for n, c in LABEL_VARIABLES.items()])
-    )
+    labels = variable_labels(record_spec, "REC43", LABEL_VARIABLES)
     codes = record_spec.select("file_code").distinct().withColumn("survey_num", leading_number("file_code"))
     return codes.join(labels, "file_code", "left")
 
