@@ -23,8 +23,7 @@ def test_matches_sql(spark, small_dir, odd_dir, job, sql):
 
 
 def test_year_range_forms(spark):
-    from pyspark.sql import functions as F
-
+    
     from surveyframe.functions.text import year_range
 
     df = spark.createDataFrame([(t,) for t in ["2003", "2008-09", "1999-02", "2008-2009", "n/a", " 2001 ", ""]], "y string")
@@ -32,4 +31,3 @@ def test_year_range_forms(spark):
     got = {r.y: (r.a, r.b) for r in df.select("y", first.alias("a"), last.alias("b")).collect()}
     assert got == {"2003": (2003, 2003), "2008-09": (2008, 2009), "1999-02": (1999, 2002),
                    "2008-2009": (2008, 2009), "n/a": (None, None), " 2001 ": (2001, 2001), "": (None, None)}
-    assert F is not None

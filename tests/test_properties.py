@@ -3,7 +3,6 @@ equals a brute-force pick, and no plan uses a cartesian or nested-loop join or r
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from surveyframe.operators.matching import nearest_join
 from surveyframe.plans import dictionary, indicators, manifests, recode, screening, weighted
@@ -77,4 +76,3 @@ def test_nearest_join_equals_brute_force(spark, series, surveys):
                 d, y, v = min(cands)
                 want[(sid, ind)] = (v, y)
     assert got == want
-    assert F is not None

@@ -7,7 +7,6 @@ import tempfile
 import zipfile
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from surveyframe.sources.files import flag_existing, list_files
 from surveyframe.sources.indicators import read_indicators
@@ -70,4 +69,3 @@ def test_read_listed_reports_missing_files(spark):
     got = sorted((r.survey_num, r.tag, r.caseid, r.v012, r.v005) for r in rows.collect())
     assert got == [(7, "a", "  1  2", "30", None), (7, "a", "  1  3", "", None)]
     assert [r.survey_num for r in rejects.collect()] == [8]
-    assert F is not None
