@@ -147,7 +147,7 @@ def fever_manifest_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fever_manifest_sql(questions_sql: str, availability_sql: str) -> tuple[str, str]:
-    """Reference SQL for the fever manifest and its audit, given SQL for the question and availability tables."""
+    """Expected-result SQL for the fever manifest and its audit, given SQL for the question and availability tables."""
     base = f"""
 WITH files AS ({REC43_FILE_LISTING_SQL}),
 q AS (SELECT DISTINCT file_code FROM ({questions_sql})),

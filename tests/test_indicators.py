@@ -1,4 +1,4 @@
-"""National roll-up and nearest-year indicator jobs against their reference SQL."""
+"""National roll-up and nearest-year indicator jobs against their expected-result SQL (DuckDB)."""
 
 import pytest
 

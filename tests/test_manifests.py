@@ -1,4 +1,4 @@
-"""File listing, manifest and GPS matching jobs against their reference SQL."""
+"""File listing, manifest and GPS matching jobs against their expected-result SQL (DuckDB)."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Screening jobs against their reference SQL, on the regular and the odd-row table sets."""
+"""Screening jobs against their expected-result SQL (DuckDB), on the regular and the odd-row table sets."""
 
 import pytest
 
