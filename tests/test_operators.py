@@ -83,3 +83,31 @@ def test_request_projection_and_conform(spark):
     blank = spark.createDataFrame([(1, "k1", "N/A"), (1, "k2", None), (2, "k3", "")],
                                   "survey_num long, caseid string, v string")
     assert [r.survey_num for r in drop_blank_tables(blank, ["caseid"]).collect()] == [2]
+
+
+def test_paired_keys_by_position_with_width_trimming(spark):
+    from surveyframe.operators.records import Key, paired_keys
+
+    master = spark.createDataFrame([("  12  3  1", " 2")], "caseid string, bidx string")
+    pairs = paired_keys([Key("caseid", 10), Key("bidx", 2)], [Key("hhid", 7)])
+    assert len(pairs) == 1
+    m_expr, t_expr, may_multiply = pairs[0]
+    assert master.select(m_expr.alias("k")).first().k == "  12  3"
+    assert not may_multiply
+    wider = paired_keys([Key("hhid", 7)], [Key("caseid", 10), Key("line", 2)])
+    assert all(w for _, _, w in wider)
+    same = paired_keys([Key("caseid", 10), Key("bidx", 2)], [Key("caseid", 10), Key("hidx", 2)])
+    table = spark.createDataFrame([("  12  3  1", " 2")], "caseid string, hidx string")
+    assert table.select(same[1][1].alias("k")).first().k == " 2" and not any(w for _, _, w in same)
+
+
+def test_key_layouts_from_dictionary(spark):
+    from surveyframe.plans.dictionary import parse_layout, survey_key_layouts
+
+    # Made-up dictionary rows: survey 5 keys its household by a 9-character id.
+    rows = [("5.XXIR01", "REC01", "CASEID", "IdItem", 12, 1), ("5.XXIR01", "RECH0", "HHID", "IdItem", 9, 2),
+            ("5.XXIR01", "RECH0", "HV001", "Item", 8, 3), ("6.YYIR01", "REC01", "CASEID", "IdItem", 15, 1)]
+    spec = spark.createDataFrame(rows, "file_code string, record_name string, name string, item_type string, "
+                                       "len int, item_seq int")
+    got = {r.survey_num: parse_layout(r.layout) for r in survey_key_layouts(spec, ["REC01", "RECH0"]).collect()}
+    assert got == {5: {"REC01": [("CASEID", 12)], "RECH0": [("HHID", 9)]}, 6: {"REC01": [("CASEID", 15)]}}
