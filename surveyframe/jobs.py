@@ -14,6 +14,10 @@ Jobs:
 * ``national``: writes the national roll-up, the survey indicator table, the
   final national table as one CSV with a header, and the unmatched audit.
 * ``questions``: writes the treatment-question table for human review (CSV).
+* ``file-recode``: the flat birth recode read from the per-survey CSV record
+  files that the folder's ``file_listing`` table names (keys from each
+  survey's dictionary), written as one CSV folder per survey, plus the file
+  resolution (found, missing, ambiguous).
 
 Inputs are ``<tables folder>/<table>.parquet``; every output replaces what was
 there before.
@@ -28,6 +32,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.plans import chain, indicators, recode, screening
+from surveyframe.plans.extract import extract_recode
 from surveyframe.session import apply_recommended
 from surveyframe.sources.sinks import write_csv, write_table
 from surveyframe.sources.tables import SurveyTables
@@ -76,6 +81,12 @@ def run_questions(spark: SparkSession, base_dir: str, out_dir: str) -> None:
               single=True)
 
 
+def run_file_recode(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    t = SurveyTables(spark, base_dir)
+    resolution = extract_recode(spark, t.record_spec, t.file_listing, f"{out_dir}/birth_recode")
+    write_csv(resolution, f"{out_dir}/record_file_resolution", single=True)
+
+
 def run_screening(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     chain.run_fever_screening(spark, base_dir, out_dir)
 
@@ -86,6 +97,7 @@ JOBS = {
     "screening": run_screening,
     "national": run_national,
     "questions": run_questions,
+    "file-recode": run_file_recode,
 }
 
 
