@@ -253,9 +253,14 @@ def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDi
                       dirs.checkpoint, once)
 
 
+# Layout version of the state and result folders; a new layout starts from fresh folders.
+STATE_VERSION = 1
+
+
 def job_dirs(spark: SparkSession, job: str, source: str) -> StreamDirs:
-    """Folders of an incremental job under the session's shared folder, one set per input location."""
-    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    """Folders of an incremental job under the session's shared folder, one set per input location and
+    state layout version."""
+    key = hashlib.sha1(f"{source.rstrip('/')}|v{STATE_VERSION}".encode()).hexdigest()[:16]
     return StreamDirs(f"{shared_dir(spark)}/{job}/{key}")
 
 
