@@ -2,6 +2,7 @@
 equals a brute-force pick, and no plan uses a cartesian or nested-loop join or row-at-a-time Python."""
 
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from surveyframe.operators.matching import nearest_join
@@ -76,3 +77,28 @@ def test_nearest_join_equals_brute_force(spark, series, surveys):
                 d, y, v = min(cands)
                 want[(sid, ind)] = (v, y)
     assert got == want
+
+
+keys = st.sampled_from(["", " 1", " 2", "  3"])
+vals = st.one_of(st.none(), st.sampled_from(["", "a", "b"]))
+
+
+@settings(max_examples=10, deadline=None)
+@given(master=st.lists(st.tuples(st.integers(1, 2), keys, vals), max_size=12),
+       right=st.lists(st.tuples(st.integers(1, 2), keys, vals), max_size=12))
+def test_flatten_equals_brute_force_left_join(spark, master, right):
+    from surveyframe.operators.records import Link, flatten
+
+    m = spark.createDataFrame(master, "survey_num int, k string, v string")
+    r = spark.createDataFrame(right, "survey_num int, k string, w string")
+    got = sorted(rows_of(flatten(m, "m", ["k"], ["v"], [Link("r", r, [(F.col("k"), "k")], ["w"], unique=False)])),
+                 key=repr)
+    want = []
+    for s, k, v in master:
+        matches = [w for rs, rk, w in right if rs == s and rk == k and k != ""]
+        mv = "N/A" if v is None else v
+        if matches:
+            want += [(s, k, mv, "N/A" if w is None else w) for w in matches]
+        else:
+            want.append((s, k, mv, None))
+    assert got == sorted(want, key=repr)
