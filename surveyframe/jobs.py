@@ -14,6 +14,12 @@ Jobs:
 * ``national``: writes the national roll-up, the survey indicator table, the
   final national table as one CSV with a header, and the unmatched audit.
 * ``questions``: writes the treatment-question table for human review (CSV).
+* ``watch-listing`` / ``watch-health``: bring the record-file resolution /
+  the availability flags up to date with the file listing / child health
+  files that have arrived under ``<tables folder>/file_listing.parquet`` /
+  ``child_health.parquet`` (folders of Parquet files); state, checkpoint and
+  the maintained table live under the output folder; ``--follow`` keeps
+  watching for new files.
 * ``file-recode``: the flat birth recode read from the per-survey CSV record
   files that the folder's ``file_listing`` table names (keys from each
   survey's dictionary), written as one CSV folder per survey, plus the file
@@ -36,6 +42,7 @@ from surveyframe.plans.extract import extract_recode
 from surveyframe.session import apply_recommended
 from surveyframe.sources.sinks import write_csv, write_table
 from surveyframe.sources.tables import SurveyTables
+from surveyframe.streaming import incremental as inc
 
 log = logging.getLogger("surveyframe.jobs")
 
@@ -87,6 +94,22 @@ def run_file_recode(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     write_csv(resolution, f"{out_dir}/record_file_resolution", single=True)
 
 
+def run_watch_listing(spark: SparkSession, base_dir: str, out_dir: str, follow: bool = False) -> None:
+    t = SurveyTables(spark, base_dir)
+    q = inc.maintain_file_resolution(spark, t.record_spec, f"{base_dir}/file_listing.parquet", inc.StreamDirs(out_dir),
+                                     once=not follow)
+    if follow:
+        q.awaitTermination()
+
+
+def run_watch_health(spark: SparkSession, base_dir: str, out_dir: str, follow: bool = False) -> None:
+    t = SurveyTables(spark, base_dir)
+    q = inc.maintain_availability(spark, t.record_spec, f"{base_dir}/child_health.parquet", inc.StreamDirs(out_dir),
+                                  once=not follow)
+    if follow:
+        q.awaitTermination()
+
+
 def run_screening(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     chain.run_fever_screening(spark, base_dir, out_dir)
 
@@ -98,7 +121,10 @@ JOBS = {
     "national": run_national,
     "questions": run_questions,
     "file-recode": run_file_recode,
+    "watch-listing": run_watch_listing,
+    "watch-health": run_watch_health,
 }
+WATCHERS = {"watch-listing", "watch-health"}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -106,11 +132,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables")
     parser.add_argument("output")
+    parser.add_argument("--follow", action="store_true", help="keep watching for new files (watch jobs)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"surveyframe-{args.job}").getOrCreate()
     apply_recommended(spark)
-    JOBS[args.job](spark, args.tables, args.output.rstrip("/"))
+    if args.job in WATCHERS:
+        JOBS[args.job](spark, args.tables.rstrip("/"), args.output.rstrip("/"), follow=args.follow)
+    else:
+        JOBS[args.job](spark, args.tables, args.output.rstrip("/"))
 
 
 if __name__ == "__main__":
