@@ -69,3 +69,23 @@ def test_read_listed_reports_missing_files(spark):
     got = sorted((r.survey_num, r.tag, r.caseid, r.v012, r.v005) for r in rows.collect())
     assert got == [(7, "a", "  1  2", "30", None), (7, "a", "  1  3", "", None)]
     assert [r.survey_num for r in rejects.collect()] == [8]
+
+
+def test_directory_requests_and_source_tags(spark):
+    from surveyframe.sources.records import list_requested_dirs, read_records
+
+    root = tempfile.mkdtemp(prefix="dirs-")
+    os.makedirs(os.path.join(root, "a", "deeper"))
+    for name in ["1.AB.REC01.csv", "1.AB.shp"]:
+        with open(os.path.join(root, "a", name), "w") as f:
+            f.write("CASEID\n  1  1\n")
+    with open(os.path.join(root, "a", "deeper", "x.csv"), "w") as f:
+        f.write("CASEID\n")
+    listing = list_files(spark, root)
+    requests = spark.createDataFrame([(os.path.join(root, "a") + "/", 1), (os.path.join(root, "none"), 2)],
+                                     "path string, survey_num long")
+    got = sorted((r.path_filename, r.survey_num) for r in list_requested_dirs(requests, listing).collect())
+    assert got == [("1.AB.REC01.csv", 1), ("1.AB.shp", 1)]
+    files = spark.createDataFrame([(os.path.join(root, "a", "1.AB.REC01.csv"), 1)], "path_unix string, survey_num long")
+    rows = read_records(spark, files, ["caseid"], source_col="source_file").collect()
+    assert [(r.survey_num, r.source_file.endswith("1.AB.REC01.csv"), r.caseid) for r in rows] == [(1, True, "  1  1")]
