@@ -32,8 +32,8 @@ from surveyframe.plans.screening import (
     TABLE_LOCATIONS,
     TREATMENT_QUESTION_FLAGS_SQL,
     data_availability,
-    eligible_surveys,
     question_flags,
+    select_eligible,
 )
 from surveyframe.sources.tables import SurveyTables
 
@@ -132,7 +132,8 @@ def fever_manifest(file_listing: DataFrame, questions: DataFrame, availability:
 def _fever_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = SurveyTables(spark, base_dir)
     availability = data_availability(t.record_spec, t.child_health)[0]
-    questions = question_flags(t.record_spec, eligible_surveys(spark, base_dir), t.earlier_flags)
+    eligible = select_eligible(t.survey_catalog, t.country_codes, availability)
+    questions = question_flags(t.record_spec, eligible, t.earlier_flags)
     return t.file_listing, questions, availability
 
 
