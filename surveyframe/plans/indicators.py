@@ -132,7 +132,7 @@ def surveys_with_iso3(catalog: DataFrame, country_codes: DataFrame) -> DataFrame
     cc = country_codes.filter(F.col("survey_cc").isNotNull()).select(F.col("survey_cc").alias("__cc"), "iso3")
     _, last = year_range("year")
     s = catalog.select("survey_num", "country", "year", "country_code_short").distinct()
-    return s.join(F.broadcast(cc), F.col("country_code_short") == F.col("__cc")).select(
+    return s.join(cc, F.col("country_code_short") == F.col("__cc")).select(
         "survey_num", "country", "year", F.col("country_code_short").alias("country_survey_code"),
         last.alias("yr_to"), F.col("iso3").alias("country_iso3_code"))
 

@@ -9,8 +9,9 @@ the question label.  Every stage also has audits of what it dropped.
 Scale notes: the record-level work is one grouped aggregation of the child
 health table by survey (partial aggregation first, so the large survey costs
 one partial row per task).  Everything after that runs on per-survey metadata.
-The country table is a fixed lookup and is broadcast; other joins are left to
-adaptive execution, which broadcasts only what it measures as small.
+Joins carry no broadcast hints: the planner and adaptive execution broadcast
+a side only when its measured size is under the broadcast threshold (the
+country table, a fixed lookup, always is).
 """
 
 from __future__ import annotations
@@ -208,12 +209,13 @@ def dedup_catalog(catalog: DataFrame) -> DataFrame:
 def with_country(catalog_rows: DataFrame, country_codes: DataFrame, how: str = "inner") -> DataFrame:
     """Look up each download's country by its short survey country code (exact text).
 
-    The country table is a fixed lookup of about two hundred rows, so it is
-    broadcast; ``survey_cc`` is unique, so rows never multiply.
+    The country table is a fixed lookup of a few hundred rows, which the
+    planner broadcasts on its measured size; ``survey_cc`` is unique, so rows
+    never multiply.
     """
     cc = country_codes.filter(F.col("survey_cc").isNotNull()).select(
         F.col("survey_cc").alias("__cc"), "iso3", "iso2", "gaul", "shortname", "endemic")
-    return catalog_rows.join(F.broadcast(cc), F.col("country_code_short") == F.col("__cc"), how).drop("__cc")
+    return catalog_rows.join(cc, F.col("country_code_short") == F.col("__cc"), how).drop("__cc")
 
 
 def usable_rows(catalog: DataFrame, country_codes: DataFrame, availability: DataFrame) -> DataFrame:
@@ -346,7 +348,7 @@ FROM country_codes c WHERE c.endemic IS NOT NULL
 def unknown_country_codes(catalog: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Deduplicated downloads whose short country code is not in the country table."""
     cc = country_codes.filter(F.col("survey_cc").isNotNull()).select(F.col("survey_cc").alias("__cc"))
-    return dedup_catalog(catalog).join(F.broadcast(cc), F.col("country_code_short") == F.col("__cc"), "left_anti") \
+    return dedup_catalog(catalog).join(cc, F.col("country_code_short") == F.col("__cc"), "left_anti") \
         .select("survey_num", "country", "year", "country_code_short", "info_page_url", "data_page_url")
 
 
