@@ -26,21 +26,29 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+# Upper bound on shuffle partitions: beyond this, per-partition bookkeeping on the driver (map output
+# statuses of every map task times every partition) costs more than larger partitions do.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
 def cluster_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for an input volume: about ``partition_bytes`` per scan split and per shuffle partition.
 
-    Shuffle partitions start at input / partition size (adaptive execution
-    coalesces small ones), so a task's share of the largest shuffle (the
-    births table) fits executor memory however large the input; skewed
-    partitions over four times the median and the advisory size are split.
+    Shuffle partitions start at input / partition size, at least 200 and at
+    most ``MAX_SHUFFLE_PARTITIONS`` (partitions grow past ``partition_bytes``
+    beyond that); adaptive execution coalesces small ones and splits skewed
+    join partitions over four times the median.  A task's share of the
+    largest shuffle (the births table) then fits executor memory however large
+    the input.
     """
-    parts = max(200, -(-input_bytes // partition_bytes))
+    parts = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-input_bytes // partition_bytes)))
+    advisory = max(partition_bytes, -(-input_bytes // parts))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(advisory),
     }
 
 
