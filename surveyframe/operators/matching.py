@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyframe.operators.relational import first_per_group
@@ -85,14 +85,16 @@ def match_sets(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_
         return c
 
     lcols = [lcol for lcol, _ in pairs]
-    w = Window.partitionBy(*rkeys).orderBy(*(list(order) or [F.col(k) for k in rkeys]))
-    ranked = right.withColumn("__rn", F.row_number().over(w))
+    # Surplus = every right row minus the first per key (a multiset difference).  The first rows come from a
+    # group limit applied before the shuffle, and the difference aggregates whole rows partially, so a hot
+    # key never lands in one task.
+    first = first_per_group(right, rkeys, list(order) or [F.col(k) for k in rkeys])
     return MatchSets(
         matched=left.join(rk, cond(lcols), "left_semi"),
         unmatched=left.join(rk, cond(lcols), "left_anti"),
         used=right.join(lk, cond(rkeys), "left_semi"),
         unused=right.join(lk, cond(rkeys), "left_anti"),
-        surplus=ranked.filter(F.col("__rn") > 1).drop("__rn"),
+        surplus=right.exceptAll(first),
     )
 
 

@@ -111,3 +111,10 @@ def test_key_layouts_from_dictionary(spark):
                                        "len int, item_seq int")
     got = {r.survey_num: parse_layout(r.layout) for r in survey_key_layouts(spec, ["REC01", "RECH0"]).collect()}
     assert got == {5: {"REC01": [("CASEID", 12)], "RECH0": [("HHID", 9)]}, 6: {"REC01": [("CASEID", 15)]}}
+
+
+def test_match_sets_surplus_keeps_copies(spark):
+    left = spark.createDataFrame([(2,)], "k int")
+    right = spark.createDataFrame([(2, "a"), (2, "a"), (2, "b"), (3, "c")], "k int, t string")
+    surplus = sorted((r.k, r.t) for r in match_sets(left, right, ["k"], order=[F.col("t")]).surplus.collect())
+    assert surplus == [(2, "a"), (2, "b")]
