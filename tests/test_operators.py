@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from surveyframe.functions.text import fill_template, map_values, parent_key, regex_parts, whole_number
 from surveyframe.operators.matching import explode_list, join_collect, lookup_first, match_sets, merge_accumulate
 from surveyframe.operators.relational import first_per_group, route, sort_by, split_by
+from tests.oracle import rows_of
 
 
 def test_lookup_first_never_multiplies(spark):
@@ -118,3 +119,14 @@ def test_match_sets_surplus_keeps_copies(spark):
     right = spark.createDataFrame([(2, "a"), (2, "a"), (2, "b"), (3, "c")], "k int, t string")
     surplus = sorted((r.k, r.t) for r in match_sets(left, right, ["k"], order=[F.col("t")]).surplus.collect())
     assert surplus == [(2, "a"), (2, "b")]
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from surveyframe.operators.relational import salted_lookup
+
+    # One hot group (7) holding most rows, a group missing from the lookup (9), and a null key.
+    big = spark.createDataFrame([(7, i) for i in range(40)] + [(8, 1), (9, 2), (None, 3)], "g int, r int")
+    small = spark.createDataFrame([(7, "x"), (8, "y")], "k int, v string")
+    got = sorted(rows_of(salted_lookup(big, small, "g", "k", ["r"], salts=4)), key=repr)
+    want = sorted(rows_of(big.join(small, big["g"] == small["k"], "left")), key=repr)
+    assert got == want
