@@ -127,17 +127,23 @@ def classify(rules: Sequence[tuple[Column, Mapping[str, str]]], default: Mapping
     return out
 
 
-def salted_lookup(big: DataFrame, small: DataFrame, big_key: str, small_key: str, spread: Sequence[str],
-                  how: str = "left", salts: int = 32) -> DataFrame:
+def salted_lookup(big: DataFrame, small: DataFrame, big_key: str | Sequence[str], small_key: str | Sequence[str],
+                  spread: Sequence[str], how: str = "left", salts: int = 32) -> DataFrame:
     """Join a large table to a table with one row per group key, splitting hot groups.
 
     The small side is repeated for ``salts`` salt values and the large side
     gets a salt from a hash of its ``spread`` columns, so the rows of one
     group spread over up to ``salts`` tasks whether the planner broadcasts
     the small side or shuffles both.  The result equals the plain join on
-    ``big_key == small_key``.
+    ``big_key == small_key`` (keys may be lists; semi and anti joins too).
     """
     salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
-    cond = (F.col(big_key) == F.col(small_key)) & (salted_big["__salt"] == salted_small["__salt"])
-    return salted_big.join(salted_small, cond, how).drop(salted_big["__salt"]).drop(salted_small["__salt"])
+    cond = salted_big["__salt"] == salted_small["__salt"]
+    for bk, sk in zip([big_key] if isinstance(big_key, str) else big_key,
+                      [small_key] if isinstance(small_key, str) else small_key):
+        cond = cond & (salted_big[bk] == salted_small[sk])
+    joined = salted_big.join(salted_small, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return joined.drop("__salt")
+    return joined.drop(salted_big["__salt"]).drop(salted_small["__salt"])

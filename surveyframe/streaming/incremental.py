@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surveyframe.functions.text import leading_number
+from surveyframe.operators.relational import salted_lookup
 from surveyframe.plans.manifests import record_file_candidates, status_from_candidates, wanted_records
 from surveyframe.plans.recode import flatten_births
 from surveyframe.plans.screening import (
@@ -220,6 +221,8 @@ def availability_table(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
 # ---------------------------------------------------------------- birth recode
 
 RECORD_TABLES = ["births", "child_health", "women", "households"]
+# Column whose hash spreads each record table's rows when matching releases.
+RELEASE_SPREAD = {"births": "caseid", "child_health": "caseid", "women": "caseid", "households": "hhid"}
 
 
 def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDirs, once: bool = True,
@@ -241,9 +244,12 @@ def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDi
         write_batch_state(latest, f"{dirs.state}/releases", batch_id)
         chosen = spark.read.parquet(f"{dirs.state}/releases").filter(F.col("batch_id") == batch_id) \
             .select("survey_num", "release")
+        # Salted, so a survey holding a large share of the rows still spreads over many tasks.
+        chosen_keys = chosen.select(F.col("survey_num").alias("__cs"), F.col("release").alias("__cr"))
         tables = {
-            name: spark.read.parquet(f"{release_root}/{name}").join(chosen, ["survey_num", "release"], "left_semi")
-            .drop("release")
+            name: salted_lookup(spark.read.parquet(f"{release_root}/{name}"), chosen_keys,
+                                ["survey_num", "release"], ["__cs", "__cr"], [RELEASE_SPREAD[name]],
+                                how="left_semi").drop("release")
             for name in RECORD_TABLES
         }
         flat = flatten_births(tables["births"], tables["child_health"], tables["women"], tables["households"])
