@@ -95,6 +95,13 @@ def write_batch_state(df: DataFrame, path: str, batch_id: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
+def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stored per-batch state, with an explicit schema so batches that stored nothing still read as empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_result(spark: SparkSession, path: str, schema: StructType, columns: list[str]) -> DataFrame:
     """The maintained table in the given column order (empty when nothing was written yet)."""
     if not path_exists(spark, path):
@@ -140,8 +147,9 @@ def maintain_file_resolution(spark: SparkSession, record_spec: DataFrame, listin
     candidates_path = f"{dirs.state}/candidates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_state(record_file_candidates(batch), candidates_path, batch_id)
-        stored = spark.read.parquet(candidates_path)
+        candidates = record_file_candidates(batch).withColumn("batch_id", F.lit(batch_id))
+        write_batch_state(candidates.drop("batch_id"), candidates_path, batch_id)
+        stored = read_state(spark, candidates_path, candidates.schema)
         if batch_id == 0:
             scope, relevant = wanted, stored
         else:
@@ -197,7 +205,7 @@ def maintain_availability(spark: SparkSession, record_spec: DataFrame, child_hea
         partial = batch.groupBy("survey_num").agg(
             F.max(fever_flag().cast("int")).alias("has_fever_data"), F.max(ari_flag().cast("int")).alias("has_ari_data"))
         write_batch_state(partial, partials_path, batch_id)
-        stored = spark.read.parquet(partials_path)
+        stored = read_state(spark, partials_path, partial.withColumn("batch_id", F.lit(batch_id)).schema)
         touched = stored.filter(F.col("batch_id") == batch_id).select("survey_num").distinct()
         flags = stored.join(touched, "survey_num", "left_semi").groupBy("survey_num").agg(
             F.max("has_fever_data").alias("has_fever_data"), F.max("has_ari_data").alias("has_ari_data"))
@@ -242,7 +250,8 @@ def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDi
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("survey_num").agg(F.max("release").alias("release"))
         write_batch_state(latest, f"{dirs.state}/releases", batch_id)
-        chosen = spark.read.parquet(f"{dirs.state}/releases").filter(F.col("batch_id") == batch_id) \
+        chosen = read_state(spark, f"{dirs.state}/releases", latest.withColumn("batch_id", F.lit(batch_id)).schema) \
+            .filter(F.col("batch_id") == batch_id) \
             .select("survey_num", "release")
         # Salted, so a survey holding a large share of the rows still spreads over many tasks.
         chosen_keys = chosen.select(F.col("survey_num").alias("__cs"), F.col("release").alias("__cr"))

@@ -92,3 +92,21 @@ def test_birth_recode_replaces_rereleased_surveys(spark, odd_dir):
         edited[n].filter(F.col("survey_num").isin(first[:1]))) for n in inc.RECORD_TABLES}
     want = recode.flatten_births(latest["births"], latest["child_health"], latest["women"], latest["households"])
     _same(inc.birth_recode_table(spark, dirs), want)
+
+
+def test_file_resolution_with_a_batch_of_no_record_files(spark, odd_dir):
+    t = SurveyTables(spark, odd_dir)
+    work = tempfile.mkdtemp(prefix="stream-norec-")
+    source = os.path.join(work, "listing")
+    dirs = inc.StreamDirs(os.path.join(work, "job"))
+    others = t.file_listing.filter(~F.lower("path_filename").endswith(".csv"))
+    records = t.file_listing.filter(F.lower("path_filename").endswith(".csv"))
+    _move_in(_split(others, ["path_unix"], 1, os.path.join(work, "a")), source)
+    inc.maintain_file_resolution(spark, t.record_spec, source, dirs, max_files=1)
+    assert inc.file_resolution_table(spark, t.record_spec, dirs).filter("status != 'missing'").count() == 0
+    parts = _split(records, ["path_unix"], 1, os.path.join(work, "b"))
+    for p in parts:
+        os.rename(p, p + "-records")
+    _move_in([p + "-records" for p in parts], source)
+    inc.maintain_file_resolution(spark, t.record_spec, source, dirs, max_files=1)
+    _same(inc.file_resolution_table(spark, t.record_spec, dirs), manifests.resolve_record_files(spark, odd_dir))
