@@ -23,7 +23,12 @@ def test_chain_stages_equal_queries(spark, odd_dir):
         "latest_survey_per_country": screening.latest_survey_per_country,
         "endemic_country_coverage": screening.endemic_country_coverage,
         "treatment_question_flags": screening.treatment_question_flags,
+        "unknown_country_code_audit": screening.unknown_country_code_audit,
+        "country_name_mismatch_audit": screening.country_name_mismatch_audit,
+        "non_endemic_surveys_audit": screening.non_endemic_surveys_audit,
         "fever_manifest_unmatched": manifests.fever_manifest_unmatched,
     }
     for name, job in stages.items():
         _same(spark.read.parquet(f"{out}/{name}"), job(spark, odd_dir))
+    review = spark.read.option("header", True).csv(f"{out}/review/treatment_question_flags")
+    assert review.count() == screening.treatment_question_flags(spark, odd_dir).count()
