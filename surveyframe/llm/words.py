@@ -53,7 +53,7 @@ def row_slices(column: pa.Array, limit: int = 8 << 20) -> Iterator[pa.Array]:
         start = end
 
 
-def split_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def split_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Words of a text column: how many each row has, their codes, and the words the codes stand for.
 
     The ids of the words, one after the other, are the ids of the text.
@@ -63,7 +63,7 @@ def split_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     lists = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(column, _OTHER), column, spaced))
     counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     coded = lists.flatten().dictionary_encode()
-    return counts, coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
+    return counts, coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
 
 
 def row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -123,7 +123,7 @@ class TextIds:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts, one text after the other, and how many each has (a null text has none)."""
         counts, codes, words = split_words(column)
-        known = list(map(self.words.__getitem__, words))
+        known = list(map(self.words.__getitem__, words.to_pylist()))
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         pool = np.frombuffer(b"".join(known), "<u4")
         each = lengths[codes]
