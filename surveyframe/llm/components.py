@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveyframe.llm.store import written
 
 
+class Forest:
+    """Groups of linked positions; holds one link for each position however many pairs it is told of."""
+
+    def __init__(self, size: int):
+        self.root = np.arange(size)
+
+    def link(self, i: np.ndarray, j: np.ndarray) -> None:
+        while True:
+            x, y = self.root[i], self.root[j]
+            apart = x != y
+            if not apart.any():
+                return
+            i, j, x, y = i[apart], j[apart], x[apart], y[apart]
+            np.minimum.at(self.root, np.maximum(x, y), np.minimum(x, y))
+            while not np.array_equal(up := self.root[self.root], self.root):
+                self.root = up
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each position that is linked to a smaller one, with the smallest of its group."""
+        i = np.flatnonzero(self.root != np.arange(len(self.root)))
+        return i, self.root[i]
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(id, component)`` for every id that has a link; the component is its smallest reachable id.
 
