@@ -11,6 +11,8 @@ Everything here is built from SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,14 @@ CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])|(?<![\w./])\d{2}\.\d{2}\.\d{4}(?![\w/])|(?<![\w./])\d{2}/\d{2}/\d{4}(?![\w/])"
-# The first format that fits at a place is taken.
-PERSONAL = "|".join((MAIL, PHONE, ACCOUNT, CARD, SOCIAL, ADDRESS, DATE))
+# The first format that fits at a place is taken; a look at the next characters spares most places the formats of numbers.
+PERSONAL = f"(?=[0-9(+])(?:{'|'.join((PHONE, CARD, SOCIAL, ADDRESS, DATE))})|(?=[A-Z]{{2}}[0-9]{{2}}){ACCOUNT}|{MAIL}"
+MAY_BE_PERSONAL = "[0-9][0-9.]|@"  # in all of these formats
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def digest(key: str, *values: Column) -> Column:
@@ -45,12 +53,14 @@ def permute(key: str, kind: str, value: Column, left: Column, right: Column) ->
     """
     def turn(state: Column, k: Column) -> Column:
         noise = F.conv(F.substring(digest(key, F.lit(kind), left, right, k, F.when(k % 2 == 0, state["b"]).otherwise(state["a"])), 1, 15), 16, 10).cast("long")
-        return F.struct(F.when(k % 2 == 0, (state["a"] + noise % left) % left).otherwise(state["a"]).alias("a"),
-                        F.when(k % 2 == 1, (state["b"] + noise % right) % right).otherwise(state["b"]).alias("b"))
+        return let(noise, lambda n: F.struct(F.when(k % 2 == 0, (state["a"] + n % left) % left).otherwise(state["a"]).cast("long").alias("a"),
+                                             F.when(k % 2 == 1, (state["b"] + n % right) % right).otherwise(state["b"]).cast("long").alias("b")))
 
-    halves = F.struct(F.expr("0L") + F.floor((value - value % right) / right).cast("long"), value % right)
-    halves = halves.cast("struct<a:bigint,b:bigint>")
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), halves, turn, lambda s: s["a"] * right + s["b"])
+    def run(value: Column) -> Column:
+        halves = F.struct(F.floor((value - value % right) / right).cast("long").alias("a"), (value % right).cast("long").alias("b"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), halves, turn, lambda s: s["a"] * right + s["b"])
+
+    return let(value, run)
 
 
 def power(n: Column) -> Column:
@@ -72,9 +82,9 @@ def digits_of(found: Column) -> Column:
 def put_digits(found: Column, digits: Column) -> Column:
     """``found`` with its digits replaced, one by one, by as many others; everything between them stays."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
-    return F.aggregate(F.split(found, ""), start, lambda s, c: F.when(
-        c.between("0", "9"), F.struct(F.concat(s["out"], F.substring(digits, s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")),
-    ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))), lambda s: s["out"])
+    return let(digits, lambda d: F.aggregate(F.split(found, ""), start, lambda s, c: F.when(
+        c.between("0", "9"), F.struct(F.concat(s["out"], F.substring(d, s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")),
+    ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))), lambda s: s["out"]))
 
 
 def luhn(digits: Column) -> Column:
@@ -96,29 +106,40 @@ def mod97(text: Column) -> Column:
 
 def card(key: str, found: Column) -> Column:
     """Permute all digits but the last and set that to the new check digit."""
-    digits = digits_of(found)
-    payload = permute_digits(key, "card", F.substring(digits, F.lit(1), F.length(digits) - 1))
-    check = ((10 - luhn(F.concat(payload, F.lit("0"))) % 10) % 10).cast("string")
-    return F.when(luhn(digits) % 10 == 0, put_digits(found, F.concat(payload, check))).otherwise(found)
+    def renewed(digits: Column) -> Column:
+        payload = permute_digits(key, "card", F.substring(digits, F.lit(1), F.length(digits) - 1))
+        fresh = let(payload, lambda p: F.concat(p, let(F.concat(p, F.lit("0")), lambda x: (10 - luhn(x) % 10) % 10).cast("string")))
+        return F.when(luhn(digits) % 10 == 0, put_digits(found, fresh)).otherwise(found)
+
+    return let(digits_of(found), renewed)
+
+
+def permute_last(key: str, kind: str, digits: Column, many: int) -> Column:
+    """Permute the last ``many`` digits, or all if there are fewer."""
+    def run(digits: Column) -> Column:
+        kept = F.greatest(F.length(digits) - many, F.lit(0))
+        return F.concat(F.substring(digits, F.lit(1), kept), let(F.substring(digits, kept + 1, F.lit(many)), lambda d: permute_digits(key, kind, d)))
+
+    return let(digits, run)
 
 
 def phone(key: str, found: Column) -> Column:
     """Permute the last ten digits, the same with and without a country code."""
-    digits = digits_of(found)
-    kept = F.greatest(F.length(digits) - 10, F.lit(0))
-    return put_digits(found, F.concat(F.substring(digits, F.lit(1), kept), permute_digits(key, "phone", F.substring(digits, kept + 1, F.lit(10)))))
+    return put_digits(found, permute_last(key, "phone", digits_of(found), 10))
 
 
 def account(key: str, found: Column) -> Column:
     """Permute the last 16 digits of a bank account number, or all it has after its check digits, and renew these."""
     plain = F.regexp_replace(found, " ", "")
-    digits = digits_of(F.substring(plain, F.lit(5), F.length(plain)))
-    kept = F.greatest(F.length(digits) - 16, F.lit(0))
-    fresh = F.concat(F.substring(digits, F.lit(1), kept), permute_digits(key, "account", F.substring(digits, kept + 1, F.lit(16))))
-    body = F.substring(put_digits(plain, F.concat(F.lit("00"), fresh)), F.lit(5), F.length(plain))
-    check = F.lpad((98 - mod97(F.concat(body, F.substring(plain, 1, 2), F.lit("00")))).cast("string"), 2, "0")
-    valid = (mod97(F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4))) == 1) & (F.length(digits) > 1)
-    return F.when(valid, put_digits(found, F.concat(check, fresh))).otherwise(found)
+    rest = F.substring(plain, F.lit(5), F.length(plain))
+
+    def renewed(digits: Column) -> Column:
+        body = F.substring(put_digits(plain, F.concat(F.lit("00"), digits)), F.lit(5), F.length(plain))
+        check = F.lpad((98 - mod97(F.concat(body, F.substring(plain, 1, 2), F.lit("00")))).cast("string"), 2, "0")
+        return put_digits(found, F.concat(check, digits))
+
+    valid = (mod97(F.concat(rest, F.substring(plain, 1, 4))) == 1) & (F.length(digits_of(rest)) > 1)
+    return F.when(valid, let(permute_last(key, "account", digits_of(rest), 16), renewed)).otherwise(found)
 
 
 def social(key: str, found: Column) -> Column:
@@ -127,10 +148,13 @@ def social(key: str, found: Column) -> Column:
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     place = area - 1 - F.when(area > 666, 1).otherwise(0)
     fresh = permute(key, "social", (place.cast("long") * 99 + group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999))
-    place = F.floor(fresh / (99 * 9999)) + 1
-    parts = (F.lpad((place + F.when(place > 665, 1).otherwise(0)).cast("string"), 3, "0"),
-             F.lpad((F.floor(fresh / 9999) % 99 + 1).cast("string"), 2, "0"), F.lpad((fresh % 9999 + 1).cast("string"), 4, "0"))
-    return F.when(valid, F.concat_ws("-", *parts)).otherwise(found)
+
+    def written_out(number: Column) -> Column:
+        place = F.floor(number / (99 * 9999)) + 1
+        return F.concat_ws("-", F.lpad((place + F.when(place > 665, 1).otherwise(0)).cast("string"), 3, "0"),
+                           F.lpad((F.floor(number / 9999) % 99 + 1).cast("string"), 2, "0"), F.lpad((number % 9999 + 1).cast("string"), 4, "0"))
+
+    return F.when(valid, let(fresh, written_out)).otherwise(found)
 
 
 def address(key: str, found: Column) -> Column:
@@ -138,8 +162,8 @@ def address(key: str, found: Column) -> Column:
     octets = [F.element_at(F.split(found, r"\."), i).cast("long") for i in (1, 2, 3, 4)]
     valid = F.greatest(*octets) < 256
     fresh = permute(key, "address", ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3], F.lit(65536), F.lit(65536))
-    parts = [F.shiftright(fresh, n).bitwiseAND(255).cast("string") for n in (24, 16, 8, 0)]
-    return F.when(valid, F.concat_ws(".", *parts)).otherwise(found)
+    dotted = let(fresh, lambda x: F.concat_ws(".", *[F.shiftright(x, n).bitwiseAND(255).cast("string") for n in (24, 16, 8, 0)]))
+    return F.when(valid, dotted).otherwise(found)
 
 
 def date(key: str, found: Column) -> Column:
@@ -150,7 +174,7 @@ def date(key: str, found: Column) -> Column:
            .when(slashed, F.concat_ws("-", part(7, 4), part(1, 2), part(4, 2))).otherwise(found))
     day = F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
     fresh = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(key, "date", day.cast("long"), F.lit(YEARS), F.lit(DAYS)).cast("int"))
-    text = F.when(dotted, F.date_format(fresh, "dd.MM.yyyy")).when(slashed, F.date_format(fresh, "MM/dd/yyyy")).otherwise(F.date_format(fresh, "yyyy-MM-dd"))
+    text = let(fresh, lambda d: F.when(dotted, F.date_format(d, "dd.MM.yyyy")).when(slashed, F.date_format(d, "MM/dd/yyyy")).otherwise(d.cast("string")))
     return F.when(day.between(0, YEARS * DAYS - 1), text).otherwise(found)
 
 
@@ -186,7 +210,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     between = F.split(text, PERSONAL, -1)
     found = F.transform(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), lambda m: pseudonym(key, m))
     rebuilt = F.array_join(F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return docs.withColumn("text", F.when(text.rlike(PERSONAL), rebuilt).otherwise(text))
+    return docs.withColumn("text", F.when(text.rlike(MAY_BE_PERSONAL) & text.rlike(PERSONAL), rebuilt).otherwise(text))
 
 
 def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:

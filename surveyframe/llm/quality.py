@@ -24,7 +24,7 @@ from surveyframe.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 15
 BINS = 8
-STATISTICS = ("upper", "digit", "symbol", "accented", "line", "space", "distinct", "length", "word length", "declared length")
+STATISTICS = ("upper", "digit", "symbol", "accented", "line", "space", "distinct", "repeated", "length", "word length", "declared length")
 FEATURES = WORD_BUCKETS + BINS * len(STATISTICS)
 SAMPLE = 12_000  # labelled documents the machine learns from, at most
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
@@ -62,9 +62,11 @@ def features(texts: pa.Array, declared: pa.Array) -> tuple[np.ndarray, np.ndarra
             shares[full, k] = np.add.reduceat(classes == k + 1, (ends - length)[full], dtype=np.int64) / length[full]
     stated = np.maximum(pc.fill_null(declared.cast(pa.float64()), 0).to_numpy(zero_copy_only=False), 0)
     distinct = np.bincount(word_row, minlength=n) / size
+    again = np.append(False, (codes[1:] == codes[:-1]) & (row[1:] == row[:-1])) if len(codes) else np.zeros(0, bool)
+    repeated = np.bincount(row[again], minlength=n) / size
     edges = np.array([0.001, 0.01, 0.03, 0.08, 0.15, 0.3, 0.6])
     bins = np.column_stack([np.searchsorted(edges, shares[:, k]) for k in range(6)] + [
-        np.minimum(distinct * BINS, BINS - 1), np.minimum(np.log2(length + 1) / 2, BINS - 1),
+        np.minimum(distinct * BINS, BINS - 1), np.searchsorted(edges, repeated), np.minimum(np.log2(length + 1) / 2, BINS - 1),
         np.minimum(length / size, 2 * BINS - 1) // 2, np.minimum(np.log2(stated + 1) / 2, BINS - 1)]).astype(np.int64)
     own = WORD_BUCKETS + BINS * np.arange(len(STATISTICS)) + bins
     rows = np.concatenate((word_row, np.repeat(np.arange(n), len(STATISTICS))))

@@ -64,5 +64,5 @@ def test_all_else_stays(spark):
     texts = [None, "", "é 4111111111111112 300.1.1.1 2023-02-30 000-12-3456 v1.2.3 12345", "$1 \\ \x01 1,234.56 +5 (a) x@y", "1850-01-01", "7" * 200_000]
     assert replaced(spark, texts) == texts
     docs = spark.createDataFrame([(1, "1.1.1.1", "1.1.1.1")], "doc_id long, text string, found string")
-    assert pseudonymise(docs, "k").first().found == "1.1.1.1"
+    assert pseudonymise(docs, "k").first().found == "1.1.1.1" != pseudonymise(docs, "k").first().text
     assert pseudonymise(docs.limit(0), "k").count() == 0
