@@ -2,11 +2,14 @@
 
 Jobs that cut lineage or keep state write under the folder named by the
 session's ``spark.checkpoint.dir``, which on a cluster must be shared storage
-every executor can reach.  Nothing here invents a machine-local folder.
+every executor can reach.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime re-planning,
@@ -26,52 +29,21 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
-# Upper bound on shuffle partitions: beyond this, per-partition bookkeeping on the driver (map output
-# statuses of every map task times every partition) costs more than larger partitions do.
-MAX_SHUFFLE_PARTITIONS = 100_000
-
-
-def cluster_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
-    """Settings sized for an input volume: about ``partition_bytes`` per scan split and per shuffle partition.
-
-    Shuffle partitions start at input / partition size, at least 200 and at
-    most ``MAX_SHUFFLE_PARTITIONS`` (partitions grow past ``partition_bytes``
-    beyond that); adaptive execution coalesces small ones and splits skewed
-    join partitions over four times the median.  A task's share of the
-    largest shuffle (the births table) then fits executor memory however large
-    the input.
-    """
-    parts = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-input_bytes // partition_bytes)))
-    advisory = max(partition_bytes, -(-input_bytes // parts))
-    return {
-        "spark.sql.shuffle.partitions": str(parts),
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(advisory),
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(advisory),
-    }
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``), shared by all executors.
 
-    Raises when it is unset: state and lineage cuts must not go to a local
-    temporary folder on a cluster.
+    A session on one machine (a ``local`` master) gets a temporary folder if
+    the setting is missing.  On a cluster a missing setting is an error: state
+    and lineage cuts must be where every executor can read them.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+        own = context._jsc.sc().getCheckpointDir()
+        path = own.get() if own.isDefined() else None
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="surveyframe-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
-
-
-def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when the session has none (local runs)."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        return shared_dir(spark)

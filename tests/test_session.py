@@ -1,17 +1,26 @@
-"""Session helpers: input-sized settings and the shared folder."""
+"""Session helpers: the shared folder."""
 
-from surveyframe.session import MAX_SHUFFLE_PARTITIONS, cluster_settings, shared_dir
+import pytest
 
-
-def test_cluster_settings_scale_with_input():
-    small = cluster_settings(10 << 30)
-    assert small["spark.sql.shuffle.partitions"] == "200"
-    large = cluster_settings(100 << 40)
-    assert int(large["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
-    assert int(large["spark.sql.adaptive.advisoryPartitionSizeInBytes"]) * MAX_SHUFFLE_PARTITIONS >= 100 << 40
-    mid = cluster_settings(1 << 40)
-    assert int(mid["spark.sql.shuffle.partitions"]) == 4096
+from surveyframe.session import shared_dir
 
 
 def test_shared_dir_is_the_session_checkpoint_folder(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_only_local_sessions_get_a_folder_of_their_own(spark, monkeypatch):
+    class Elsewhere:
+        """A session without the setting, as a cluster or one machine would have it."""
+
+        def __init__(self, master):
+            self.sparkContext, self.conf, self.set = self, self, lambda key, value: None
+            self.master, self._jsc = master, spark.sparkContext._jsc
+
+        def get(self, key, default):
+            return default
+
+    monkeypatch.setattr(type(spark.sparkContext._jsc.sc().getCheckpointDir()), "__call__", lambda self: None, raising=False)
+    with pytest.raises(RuntimeError):
+        shared_dir(Elsewhere("local-cluster[2,1,1024]"))
+    assert shared_dir(Elsewhere("local[4]"))
