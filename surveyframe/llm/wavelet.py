@@ -172,10 +172,10 @@ def write_shards(docs: DataFrame, tokenizer_json: str, end_id: int, shard_tokens
 
 
 def read_shards(shards: DataFrame) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids)`` of every document; ids are little-endian unsigned 32-bit integers.
+    """``(part, shard, doc_id, at, n_tokens, ids)`` of every document.
 
-    ``start`` counts the ids of all documents before it; only shard totals,
-    one row a shard, are summed in order.
+    ``at`` counts the ids before it in its shard; ids are little-endian
+    unsigned 32-bit integers.
     """
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,13 +188,21 @@ def read_shards(shards: DataFrame) -> DataFrame:
                                        pa.array(docs), pa.array(ends - lengths), pa.array(lengths), binaries(ids, lengths)],
                                       names=["part", "shard", "doc_id", "at", "n_tokens", "ids"])
 
+    return shards.mapInArrow(unpack, "part int, shard int, doc_id long, at long, n_tokens long, ids binary")
+
+
+def with_starts(docs: DataFrame, shards: DataFrame) -> DataFrame:
+    """Rows of ``read_shards`` with ``start``, the ids of all documents before each, in place of their shard and place there.
+
+    Only shard totals, one row a shard, are summed in order.
+    """
     order = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("before"))
-    docs = shards.mapInArrow(unpack, "part int, shard int, doc_id long, at long, n_tokens long, ids binary")
-    return docs.join(starts, ["part", "shard"]).select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
+    return docs.join(starts, ["part", "shard"]).withColumn("start", F.col("before") + F.col("at")).drop("part", "shard", "at", "before")
 
 
 def token_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents' tokens as wavelet-matrix shards and read them back: place, length and checksum of each."""
-    docs = read_shards(write_shards(read_table(spark, base_dir, "documents"), read_tokenizer(), end_id=2))
-    return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    shards = write_shards(read_table(spark, base_dir, "documents"), read_tokenizer(), end_id=2)
+    docs = read_shards(shards).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return with_starts(docs, shards).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from surveyframe.llm.wavelet import WaveletMatrix, read_shards, write_shards
+from surveyframe.llm.wavelet import WaveletMatrix, read_shards, with_starts, write_shards
 from surveyframe.llm.words import read_tokenizer
 
 
@@ -36,7 +36,7 @@ def test_shards_round_trip(spark):
     tokenizer = read_tokenizer()
     shards = write_shards(docs, tokenizer, end_id=2, shard_tokens=10)
     assert shards.count() > 0
-    got = sorted(read_shards(shards).collect(), key=lambda r: r.start)
+    got = sorted(with_starts(read_shards(shards), shards).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == [-3, 1, 4, 4, 7, 9]
     encode = Tokenizer.from_str(tokenizer).encode
     want = {(i, np.array([*encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes()) for i, t, _ in rows}
