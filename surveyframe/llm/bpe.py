@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,7 +31,7 @@ def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """``(word, n, ids)``: every distinct word of the texts, how often it occurs, and its ids."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in row_slices(batch.column(0), 32 << 20):
+            for texts in row_slices(batch.column(0), 12 << 20):
                 _, codes, words = split_words(texts)
                 yield pa.record_batch([words, pa.array(np.bincount(codes, minlength=len(words)))], names=["word", "n"])
 
@@ -55,69 +56,72 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 .select("word", "ids").toArrow().combine_chunks())
     known = docs.sparkSession.sparkContext.broadcast([pa.concat_arrays(c.chunks) if c.chunks else pa.array([], c.type) for c in frequent.columns])
 
-    def look_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray]:
-        """Words per row, word codes, words, each word's place among the frequent ones (-1: none), and its number of ids."""
+    def look_up(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """How many words each row has, the words' places among the frequent ones (one past the last: none), and the words' codes and strings."""
         counts, codes, words = split_words(texts)
-        place = pc.fill_null(pc.index_in(words, value_set=known.value[0]), -1).to_numpy(zero_copy_only=False)
-        sizes = np.append(pc.binary_length(known.value[1]).to_numpy(zero_copy_only=False) // 4, 0).astype(np.int64)
-        return counts, codes, words, place, sizes[place]
+        place = pc.fill_null(pc.index_in(words, value_set=known.value[0]), len(known.value[0])).to_numpy(zero_copy_only=False)
+        return counts, place[codes], codes, words
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each word that is not frequent, with its document, its position, and the known ids before it there."""
+        """Each word that is not frequent, with its document and its position there."""
         for batch in batches:
             done = 0
             for texts in row_slices(batch.column(2)):
-                counts, codes, words, place, sizes = look_up(texts)
-                gaps = np.flatnonzero(place[codes] < 0)
-                before = np.concatenate(([0], np.cumsum(sizes[codes])))
-                first = np.cumsum(counts) - counts
-                row = np.searchsorted(first + counts, gaps, side="right")
+                counts, places, codes, words = look_up(texts)
+                gaps = np.flatnonzero(places == len(known.value[0]))
+                ends = np.cumsum(counts)
+                row = np.searchsorted(ends, gaps, side="right")
                 rows = pa.array(row + done)
-                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(gaps - first[row]),
-                                       pa.array(before[gaps] - before[first[row]]), words.take(pa.array(codes[gaps]))],
-                                      names=["doc_id", "mark", "position", "at", "word"])
+                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(gaps - (ends - counts)[row]), words.take(pa.array(codes[gaps]))],
+                                      names=["doc_id", "mark", "position", "word"])
                 done += len(texts)
 
-    def skeleton(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's ids of frequent words."""
-        pool = np.frombuffer(b"".join(known.value[1].to_pylist()), "<u4")
+    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's places of frequent words, packed; small numbers stand for the most frequent."""
+        pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             done = 0
             for texts in row_slices(batch.column(2)):
-                counts, codes, _, place, sizes = look_up(texts)
-                ends = np.append(np.cumsum(pc.binary_length(known.value[1]).to_numpy(zero_copy_only=False) // 4), 0).astype(np.int64)
-                ids = pool[spread((ends[place] - sizes)[codes], sizes[codes])]
-                yield pa.record_batch([c.slice(done, len(texts)) for c in batch.columns[:2]] + [binaries(ids, row_sums(sizes[codes], counts))],
-                                      names=["doc_id", "mark", "known"])
+                counts, places, _, _ = look_up(texts)
+                ends = np.cumsum(counts)
+                # Bytes of the same weight stand together: the upper ones are mostly zero.
+                packed = [pack.compress(places[b - n:b].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()) for b, n in zip(ends, counts)]
+                yield pa.record_batch([c.slice(done, len(texts)) for c in batch.columns[:2]] + [pa.array(packed, pa.binary())], names=["doc_id", "mark", "places"])
                 done += len(texts)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put the joined ids in their places."""
+        """Put frequent and joined words' ids in their places."""
+        frequent = known.value[1]
+        sizes = np.append(pc.binary_length(frequent).to_numpy(zero_copy_only=False) // 4, 0).astype(np.int64)
+        pool, unpack = np.frombuffer(b"".join(frequent.to_pylist()), "<u4"), zstandard.ZstdDecompressor()
         for batch in batches:
-            known_ids, gaps = batch.column(1), batch.column(2)
-            lengths = pc.binary_length(known_ids).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-            ids = np.frombuffer(b"".join(known_ids.to_pylist()), "<u4")
-            parts = gaps.flatten()
-            row = pc.list_parent_indices(gaps).to_numpy(zero_copy_only=False)
-            position, at = (parts.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            order = np.lexsort((position, row))
-            # Repeated rows of a document bring the same gaps again.
-            fresh = np.append(True, np.diff(row[order]) | np.diff(position[order]) != 0)[:len(order)]
-            order = order[fresh.astype(bool)]
-            found = parts.field(2).take(pa.array(order))
-            sizes = pc.binary_length(found).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-            where = at[order] + (np.cumsum(lengths) - lengths)[row[order]]
-            ids = np.insert(ids, np.repeat(where, sizes), np.frombuffer(b"".join(found.to_pylist()), "<u4"))
-            added = np.bincount(row[order], weights=sizes, minlength=len(lengths)).astype(np.int64)
-            yield pa.record_batch([batch.column(0), binaries(ids, lengths + added)], names=["doc_id", "ids"])
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                places = []
+                for packed in rows.column(1).to_pylist():
+                    planes = np.frombuffer(unpack.decompress(packed), np.uint8).reshape(3, -1).astype(np.int64)
+                    places.append(planes[0] | planes[1] << 8 | planes[2] << 16)
+                counts = np.array([len(p) for p in places])
+                places = np.concatenate(places)
+                gaps = rows.column(2)
+                found = gaps.flatten()
+                position = found.field(0).to_numpy(zero_copy_only=False) + (np.cumsum(counts) - counts)[pc.list_parent_indices(gaps).to_numpy(zero_copy_only=False)]
+                # Repeated rows of a document bring the same words again; any of them will do.
+                position, first = np.unique(position, return_index=True)
+                joined = found.field(1).take(pa.array(first))
+                length, begin = sizes[places], (np.cumsum(sizes) - sizes)[places]
+                length[position] = pc.binary_length(joined).to_numpy(zero_copy_only=False) // 4
+                begin[position] = len(pool) + np.cumsum(length[position]) - length[position]
+                ids = np.concatenate((pool, np.frombuffer(b"".join(joined.to_pylist()), "<u4")))[spread(begin, length)]
+                yield pa.record_batch([rows.column(0), binaries(ids, row_sums(length, counts))], names=["doc_id", "ids"])
 
     marked = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
-    gaps = (marked.mapInArrow(others, "doc_id long, mark long, position long, at long, word string")
+    gaps = (marked.mapInArrow(others, "doc_id long, mark long, position long, word string")
             .join(words.select("word", "ids"), "word").groupBy(F.col("doc_id").alias("id"), F.col("mark").alias("m"))
-            .agg(F.collect_list(F.struct("position", "at", "ids")).alias("gaps")))
-    known_ids = marked.mapInArrow(skeleton, "doc_id long, mark long, known binary")
-    return (known_ids.join(gaps, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("m")), "left")
-            .select("doc_id", "known", F.coalesce("gaps", F.array()).alias("gaps")).mapInArrow(fill, "doc_id long, ids binary"))
+            .agg(F.collect_list(F.struct("position", "ids")).alias("gaps")))
+    framed = marked.mapInArrow(frame, "doc_id long, mark long, places binary")
+    return (framed.join(gaps, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("m")), "left")
+            .select("doc_id", "places", F.coalesce("gaps", F.array()).alias("gaps")).mapInArrow(fill, "doc_id long, ids binary"))
 
 
 def joined_strings(ids: pa.Array, strings: pa.Array) -> pa.Array:
@@ -155,16 +159,15 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 def encoding_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode all documents and decode them again: the number of tokens and digests of ids and decoded text."""
     tokenizer = read_tokenizer()
+    pieces = id_pieces(tokenizer)
+    shared = spark.sparkContext.broadcast((pieces, pa.array(range(len(pieces))).cast(pa.string())))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = pa.array(range(Tokenizer.from_str(tokenizer).get_vocab_size())).cast(pa.string())
         for batch in batches:
             for ids in row_slices(batch.column(1)):
-                rows = slice(done := ids.offset - batch.column(1).offset, done + len(ids))
-                sha = [hashlib.sha256(x.encode()).hexdigest() for x in joined_strings(ids, numbers).to_pylist()]
-                yield pa.record_batch([batch.column(0)[rows], pc.divide(pc.binary_length(ids), 4).cast(pa.int64()), pa.array(sha, pa.string()), batch.column(2)[rows]],
-                                      names=["doc_id", "n_tokens", "ids_sha256", "text"])
-
-    docs = decode_documents(encode_documents(read_table(spark, base_dir, "documents"), tokenizer), tokenizer)
-    return (docs.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, text string")
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")))
+                text, numbers = ([hashlib.sha256(x.as_buffer()).hexdigest() for x in joined_strings(ids, strings)] for strings in shared.value)
+                yield pa.record_batch([batch.column(0).slice(ids.offset - batch.column(1).offset, len(ids)), pc.divide(pc.binary_length(ids), 4).cast(pa.int64()),
+                                       pa.array(numbers, pa.string()), pa.array(text, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = encode_documents(read_table(spark, base_dir, "documents"), tokenizer)
+    return docs.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
