@@ -27,8 +27,15 @@ FREQUENT_WORDS = 1 << 18
 FREQUENT_LENGTH = 32  # characters; with the number of words, this bounds what every task holds
 
 
+def id_type(tokenizer_json: str) -> str:
+    """The smallest type that holds all ids of the vocabulary; half the size matters where words are shuffled."""
+    return "<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``(word, n, ids)``: every distinct word of the texts, how often it occurs, and its ids."""
+    """``(word, n, ids)``: every distinct word of the texts, how often it occurs, and its ids (of the type ``id_type`` gives)."""
+    kind = id_type(tokenizer_json)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in row_slices(batch.column(0), 12 << 20):
@@ -38,7 +45,7 @@ def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_ids(tokenizer_json)
         for batch in batches:
-            ids = [encoder.encode_word(w) for w in batch.column(0).to_pylist()]
+            ids = [np.frombuffer(encoder.encode_word(w), "<u4").astype(kind).tobytes() for w in batch.column(0).to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(ids, pa.binary())], names=["word", "n", "ids"])
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -51,8 +58,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     Null and empty texts have no ids.  Rows that share a doc_id are encoded
     one by one; other columns are ignored; no rows give no rows.
     """
-    words = word_table(docs, tokenizer_json)
-    frequent = (words.filter(F.length("word") <= FREQUENT_LENGTH).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    words, kind = word_table(docs, tokenizer_json), np.dtype(id_type(tokenizer_json))
+    frequent = (words.filter((F.col("n") > 1) & (F.length("word") <= FREQUENT_LENGTH)).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
                 .select("word", "ids").toArrow().combine_chunks())
     known = docs.sparkSession.sparkContext.broadcast([pa.concat_arrays(c.chunks) if c.chunks else pa.array([], c.type) for c in frequent.columns])
 
@@ -72,8 +79,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 ends = np.cumsum(counts)
                 row = np.searchsorted(ends, gaps, side="right")
                 rows = pa.array(row + done)
-                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(gaps - (ends - counts)[row]), words.take(pa.array(codes[gaps]))],
-                                      names=["doc_id", "mark", "position", "word"])
+                yield pa.record_batch([batch.column(0).take(rows), batch.column(1).take(rows), pa.array((gaps - (ends - counts)[row]).astype(np.int32)), words.take(pa.array(codes[gaps]))],
+                                      names=["key", "mark", "position", "word"])
                 done += len(texts)
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,14 +93,14 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 ends = np.cumsum(counts)
                 # Bytes of the same weight stand together: the upper ones are mostly zero.
                 packed = [pack.compress(places[b - n:b].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes()) for b, n in zip(ends, counts)]
-                yield pa.record_batch([c.slice(done, len(texts)) for c in batch.columns[:2]] + [pa.array(packed, pa.binary())], names=["doc_id", "mark", "places"])
+                yield pa.record_batch([c.slice(done, len(texts)) for c in batch.columns[:2]] + [pa.array(packed, pa.binary())], names=["key", "mark", "places"])
                 done += len(texts)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put frequent and joined words' ids in their places."""
         frequent = known.value[1]
-        sizes = np.append(pc.binary_length(frequent).to_numpy(zero_copy_only=False) // 4, 0).astype(np.int64)
-        pool, unpack = np.frombuffer(b"".join(frequent.to_pylist()), "<u4"), zstandard.ZstdDecompressor()
+        sizes = np.append(pc.binary_length(frequent).to_numpy(zero_copy_only=False) // kind.itemsize, 0).astype(np.int64)
+        pool, unpack = np.frombuffer(b"".join(frequent.to_pylist()), kind), zstandard.ZstdDecompressor()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
@@ -110,18 +117,18 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 position, first = np.unique(position, return_index=True)
                 joined = found.field(1).take(pa.array(first))
                 length, begin = sizes[places], (np.cumsum(sizes) - sizes)[places]
-                length[position] = pc.binary_length(joined).to_numpy(zero_copy_only=False) // 4
+                length[position] = pc.binary_length(joined).to_numpy(zero_copy_only=False) // kind.itemsize
                 begin[position] = len(pool) + np.cumsum(length[position]) - length[position]
-                ids = np.concatenate((pool, np.frombuffer(b"".join(joined.to_pylist()), "<u4")))[spread(begin, length)]
+                ids = np.concatenate((pool, np.frombuffer(b"".join(joined.to_pylist()), kind)))[spread(begin, length)].astype("<u4")
                 yield pa.record_batch([rows.column(0), binaries(ids, row_sums(length, counts))], names=["doc_id", "ids"])
 
-    marked = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
-    gaps = (marked.mapInArrow(others, "doc_id long, mark long, position long, word string")
-            .join(words.select("word", "ids"), "word").groupBy(F.col("doc_id").alias("id"), F.col("mark").alias("m"))
-            .agg(F.collect_list(F.struct("position", "ids")).alias("gaps")))
-    framed = marked.mapInArrow(frame, "doc_id long, mark long, places binary")
-    return (framed.join(gaps, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("mark") == F.col("m")), "left")
-            .select("doc_id", "places", F.coalesce("gaps", F.array()).alias("gaps")).mapInArrow(fill, "doc_id long, ids binary"))
+    # A null doc_id has a key like any other; the mark tells rows with the same doc_id apart.
+    marked = docs.select(F.struct("doc_id").alias("key"), F.xxhash64("text").alias("mark"), "text")
+    gaps = (marked.mapInArrow(others, "key struct<doc_id:long>, mark long, position int, word string")
+            .join(words.select("word", "ids"), "word").groupBy("key", "mark").agg(F.collect_list(F.struct("position", "ids")).alias("gaps")))
+    framed = marked.mapInArrow(frame, "key struct<doc_id:long>, mark long, places binary")
+    return (framed.join(gaps, ["key", "mark"], "left").select("key.doc_id", "places", F.coalesce("gaps", F.array()).alias("gaps"))
+            .mapInArrow(fill, "doc_id long, ids binary"))
 
 
 def joined_strings(ids: pa.Array, strings: pa.Array) -> pa.Array:

@@ -51,6 +51,7 @@ def row_slices(column: pa.Array, limit: int = 8 << 20) -> Iterator[pa.Array]:
         end = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield column.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
