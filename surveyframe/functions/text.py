@@ -46,7 +46,7 @@ def parent_key(c: ColumnOrName, drop: int = 3) -> Column:
 def whole_number(c: ColumnOrName) -> Column:
     """The value as a whole number after trimming spaces; null when blank or not an integer."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def leading_digits(c: ColumnOrName) -> Column:

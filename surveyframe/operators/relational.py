@@ -34,18 +34,9 @@ def any_flags(df: DataFrame, by: Sequence[str], flags: Mapping[str, Column]) ->
     )
 
 
-def exact_sum(c: Column) -> Column:
-    """Sum a double column through a wide decimal so the result does not depend on row order.
-
-    Floating-point sums change in the last bits with partitioning; summing
-    decimals is exact and gives the same double on every run.
-    """
-    return F.sum(c.cast("decimal(38,12)")).cast("double")
-
-
 def sum_by(df: DataFrame, by: Sequence[str], columns: Iterable[str], suffix: str = "_sum") -> DataFrame:
     """Grouped sums of several columns, named ``<col><suffix>``; nulls are skipped."""
-    return df.groupBy(*by).agg(*[exact_sum(F.col(c)).alias(f"{c}{suffix}") for c in columns])
+    return df.groupBy(*by).agg(*[F.sum(c).alias(f"{c}{suffix}") for c in columns])
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -62,9 +62,9 @@ def child_symptom_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 CHILD_SYMPTOM_FLAGS_SQL = """
 WITH n AS (
   SELECT survey_num, caseid, hidx, h22,
-         CASE WHEN regexp_matches(trim(h31), '^[+-]?[0-9]{1,18}$') THEN CAST(trim(h31) AS BIGINT) END AS a,
-         CASE WHEN regexp_matches(trim(h31b), '^[+-]?[0-9]{1,18}$') THEN CAST(trim(h31b) AS BIGINT) END AS b,
-         CASE WHEN regexp_matches(trim(h31c), '^[+-]?[0-9]{1,18}$') THEN CAST(trim(h31c) AS BIGINT) END AS c
+         CASE WHEN regexp_matches(trim(h31), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(h31) AS BIGINT) END AS a,
+         CASE WHEN regexp_matches(trim(h31b), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(h31b) AS BIGINT) END AS b,
+         CASE WHEN regexp_matches(trim(h31c), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(h31c) AS BIGINT) END AS c
   FROM child_health)
 SELECT survey_num, caseid, hidx,
        CASE WHEN h22 = '1' THEN 1 ELSE 0 END AS fever,

@@ -21,18 +21,21 @@ ID_COLUMNS = {"country name": "country_name", "country code": "country_code", "i
               "indicator code": "indicator_code"}
 
 
-def read_indicators(spark: SparkSession, files: DataFrame, skip: int = 3, path_col: str = "path_unix",
-                    years: range = range(1960, 2015)) -> DataFrame:
-    """Read the indicator files listed in ``files`` (one path per row) into the wide series layout."""
+def read_indicators(spark: SparkSession, files: DataFrame, skip: int = 3, path_col: str = "path_unix") -> DataFrame:
+    """Read the indicator files listed in ``files`` (one path per row) into the wide series layout.
+
+    Every year that any file has a column for gives a column; it is null for files without it.
+    """
     groups = read_headers(files.select(path_col), path_col, line=skip).groupBy("header") \
         .agg(F.collect_list(path_col).alias("paths")).collect()
+    years = sorted({int(n) for g in groups if g.header is not None for n in header_columns(g.header) if n.isdecimal()})
     parts = []
     for g in groups:
         if g.header is None:
             continue
         names = header_columns(g.header)
         schema = StructType([StructField(f"__c{i}", StringType()) for i in range(len(names))])
-        raw = spark.read.schema(schema).option("header", False).csv(list(g.paths)) \
+        raw = spark.read.schema(schema).option("header", False).option("escape", '"').option("multiLine", True).csv(list(g.paths)) \
             .withColumn("__file", F.col("_metadata.file_name"))
         idx = {n: i for i, n in enumerate(names)}
         code_col = f"__c{idx['country code']}"

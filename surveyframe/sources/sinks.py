@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame
 def write_csv(df: DataFrame, path: str, by: str | list[str] | None = None, null: str = "", single: bool = False) -> None:
     """Write ``df`` as UTF-8 CSV with a header, overwriting ``path``.
 
-    ``by`` writes one folder per value of the given column(s).  ``single``
+    ``by`` writes one folder per value of the given column(s); rows are dealt
+    out by them first, so the number of files follows the size of the data, and
+    folders of values that are gone do not stay.  ``single``
     writes one file; use it only for small final tables.
     """
     if single:
-        df = df.coalesce(1)
+        df = df.repartition(1)
+    elif by:
+        df = df.hint("rebalance", *([by] if isinstance(by, str) else by))
     writer = (
         df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", null)

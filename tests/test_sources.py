@@ -8,9 +8,12 @@ import zipfile
 
 import pandas as pd
 
+from surveyframe.functions.text import whole_number
+from surveyframe.operators.relational import sum_by
 from surveyframe.sources.files import flag_existing, list_files
 from surveyframe.sources.indicators import read_indicators
-from surveyframe.sources.records import read_listed
+from surveyframe.sources.records import read_listed, read_records
+from surveyframe.sources.sinks import write_csv
 from tests.oracle import rows_of
 
 
@@ -89,3 +92,32 @@ def test_directory_requests_and_source_tags(spark):
     files = spark.createDataFrame([(os.path.join(root, "a", "1.AB.REC01.csv"), 1)], "path_unix string, survey_num long")
     rows = read_records(spark, files, ["caseid"], source_col="source_file").collect()
     assert [(r.survey_num, r.source_file.endswith("1.AB.REC01.csv"), r.caseid) for r in rows] == [(1, True, "  1  1")]
+
+
+def test_records_with_wide_headers_quotes_and_odd_paths(spark, tmp_path):
+    folder = tmp_path / "a folder é+1"
+    folder.mkdir()
+    names = [f"v{i:05}" for i in range(9_000)]
+    path = folder / "1.X.REC21.csv"
+    path.write_text(",".join([*names, "caseid", "note"]) + "\n" + "," * len(names) + '" 7 1","say ""hi"", ok\nand more"\n', encoding="utf-8")
+    files = spark.createDataFrame([(str(path), 1)], "path_unix string, survey_num long")
+    rows = read_records(spark, files, ["caseid", "note", "v00001", "absent"]).collect()
+    assert [tuple(r) for r in rows] == [(1, " 7 1", 'say "hi", ok\nand more', "", None)]
+
+
+def test_per_survey_output_follows_the_data(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "id % 5 as survey_num")
+    write_csv(rows, out, by="survey_num")
+    write_csv(rows.filter("survey_num != 2"), out, by="survey_num")
+    folders = [p for p in os.listdir(out) if p.startswith("survey_num=")]
+    assert sorted(folders) == [f"survey_num={k}" for k in (0, 1, 3, 4)]
+    assert sum(name.startswith("part-") for f in folders for name in os.listdir(os.path.join(out, f))) <= 8
+
+
+def test_sums_and_whole_numbers_have_no_size_limit(spark):
+    values = spark.createDataFrame([(1, 1e-13), (1, None), (2, 1e27), (2, 1e27), (3, float("nan"))], "k int, x double")
+    got = {r.k: r.x_sum for r in sum_by(values, ["k"], ["x"]).collect()}
+    assert got[1] == 1e-13 and got[2] == 2e27 and got[3] != got[3]
+    texts = spark.createDataFrame([("0" * 30 + "12",), (" -7 ",), ("9" * 30,), ("1.5",), ("",)], "t string")
+    assert [r[0] for r in texts.select(whole_number("t")).collect()] == [12, -7, None, None, None]
