@@ -37,7 +37,7 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.plans import chain, indicators, recode, screening
+from surveyframe.plans import chain, indicators, manifests, recode, request, screening
 from surveyframe.plans.extract import extract_recode
 from surveyframe.session import apply_recommended
 from surveyframe.sources.sinks import write_csv, write_table
@@ -63,6 +63,18 @@ def run_birth_recode(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     recode.write_by_survey(recode.birth_recode_extract(spark, base_dir), f"{out_dir}/birth_recode")
 
 
+def run_member_recode(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """The household members' extract, one folder per survey, and the records it skipped as blank."""
+    recode.write_by_survey(request.requested_recode_extract(spark, base_dir), f"{out_dir}/member_recode")
+    skipped = request.skipped_tables(request.member_request(spark, base_dir)[1], screening.eligible_surveys(spark, base_dir))
+    write_csv(skipped, f"{out_dir}/member_recode_skipped", single=True)
+
+
+def run_act_manifests(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    write_csv(manifests.act_job_manifest(spark, base_dir), f"{out_dir}/act_job_manifest", single=True)
+    write_csv(manifests.act_by_child_manifest(spark, base_dir), f"{out_dir}/act_by_child_manifest", single=True)
+
+
 def run_availability(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     t = SurveyTables(spark, base_dir)
     availability, left_out = screening.data_availability(t.record_spec, t.child_health)
@@ -116,6 +128,8 @@ def run_screening(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 
 JOBS = {
     "birth-recode": run_birth_recode,
+    "member-recode": run_member_recode,
+    "act-manifests": run_act_manifests,
     "availability": run_availability,
     "screening": run_screening,
     "national": run_national,
