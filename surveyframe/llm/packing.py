@@ -91,12 +91,14 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return plan
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, checksums: bool = False) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``cut_documents``.
 
     Sequences hold at most ``capacity`` tokens, without gaps from offset 0
     on.  The rank of a piece within its length is its task's number for it
     plus the counts of earlier tasks, so no task sees all pieces of a length.
+    With ``checksums``, ``ids_crc32`` takes the place of the ids, which then
+    need not travel to the plan.
     """
     spark = pieces.sparkSession
     pieces = written(pieces, "pieces")
@@ -105,30 +107,28 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     before = by_task.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = spark.createDataFrame(best_fit(counts, capacity), PLAN)
+    kept = "ids_crc32" if checksums else "ids"
+    if checksums:
+        pieces = pieces.withColumn(kept, F.crc32("ids")).drop("ids")
     ranked = pieces.join(before, ["length", "part"]).withColumn("rank", F.col("nth") + F.col("before"))
     at = F.col("rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & F.col("rank").between(F.col("first_rank"), F.col("last_rank") - 1))
-            .select("doc_id", "piece", "start", ranked["length"], "ids",
+            .select("doc_id", "piece", "start", ranked["length"], kept,
                     (F.col("first_sequence") + F.floor(at / F.col("each"))).alias("sequence_id"),
                     (capacity - F.col("room") + at % F.col("each") * ranked["length"]).alias("offset")))
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, capacity: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, capacity: int = 4096, checksums: bool = False) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into as few sequences of at most ``capacity`` tokens as best fit finds.
 
     One row a piece: ``doc_id, piece, start, length, ids, sequence_id,
-    offset``.  A null or empty text is its end id alone; rows that share a
+    offset``, or ``ids_crc32`` in place of the ids with ``checksums``.  A null or empty text is its end id alone; rows that share a
     doc_id are packed one by one; other columns are ignored; no rows give no
     rows.
     """
-    return pack(cut_documents(docs, tokenizer_json, end_id, capacity), capacity)
-
-
-def with_checksums(packed: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pack(cut_documents(docs, tokenizer_json, end_id, capacity), capacity, checksums)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens: the place, length and checksum of each piece."""
-    return with_checksums(pack_documents(read_table(spark, base_dir, "documents"), read_tokenizer()))
+    return pack_documents(read_table(spark, base_dir, "documents"), read_tokenizer(), checksums=True)

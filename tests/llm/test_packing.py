@@ -1,5 +1,6 @@
 """Packed sequences hold every piece once, without gaps, in about as few sequences as the tokens need."""
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -64,4 +65,6 @@ def test_documents_come_back_whole(spark):
         assert spans[0][0] == 0 and spans[-1][1] <= 100 and all(x[1] == y[0] for x, y in zip(spans, spans[1:]))
     assert sum(r.length for r in got) == total
     assert len(sequences) <= 1.02 * total / 100 + 1
+    short = pack_documents(docs, tokenizer, capacity=100, checksums=True).collect()
+    assert sorted((r.doc_id, r.piece, r.ids_crc32) for r in short) == sorted((r.doc_id, r.piece, zlib.crc32(r.ids)) for r in got)
     assert pack_documents(docs.limit(0), tokenizer).count() == 0
