@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from surveyframe.llm.language import UNKNOWN, fit_languages, identify_languages
-from surveyframe.llm.packing import pack_documents, with_checksums
+from surveyframe.llm.packing import pack_documents
 from surveyframe.llm.pseudonyms import KEY_SETTING, pseudonymise
 from surveyframe.llm.quality import fit_quality, score_quality
 from surveyframe.llm.simhash import near_duplicates
@@ -44,7 +44,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return with_checksums(pack_documents(docs, read_tokenizer()))
+    return pack_documents(docs, read_tokenizer(), checksums=True)
 
 
 STAGES = [
