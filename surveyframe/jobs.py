@@ -13,6 +13,12 @@ Jobs:
   folder, review tables as CSV under ``review/``.
 * ``national``: writes the national roll-up, the survey indicator table, the
   final national table as one CSV with a header, and the unmatched audit.
+* ``fever-study``: from the raw tables to the final national table: job
+  manifest, regional results, national rates, country indicators, audit.
+* ``act-study``: from the raw tables to national antimalarial treatment rates:
+  both job manifests, the table by child, the regional summary.
+* ``exit-report``: for every downloaded survey, the stage of the fever study
+  at which it drops out, or 'reported'.
 * ``questions``: writes the treatment-question table for human review (CSV).
 * ``watch-listing`` / ``watch-health``: bring the record-file resolution /
   the availability flags up to date with the file listing / child health
@@ -37,7 +43,7 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.plans import chain, indicators, manifests, recode, request, screening
+from surveyframe.plans import chain, indicators, manifests, recode, request, screening, studies
 from surveyframe.plans.extract import extract_recode
 from surveyframe.session import apply_recommended
 from surveyframe.sources.sinks import write_csv, write_table
@@ -78,21 +84,14 @@ def run_act_manifests(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 def run_availability(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     t = SurveyTables(spark, base_dir)
     availability, left_out = screening.data_availability(t.record_spec, t.child_health)
-    write_table(availability, f"{out_dir}/fever_data_availability")
-    write_csv(spark.read.parquet(f"{out_dir}/fever_data_availability"), f"{out_dir}/review/fever_data_availability",
-              single=True)
+    availability = write_table(availability, f"{out_dir}/fever_data_availability")
+    write_csv(availability, f"{out_dir}/review/fever_data_availability", single=True)
     write_csv(left_out, f"{out_dir}/availability_left_out", single=True)
 
 
 def run_national(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     t = SurveyTables(spark, base_dir)
-    write_table(indicators.rollup_regions(t.regional_results), f"{out_dir}/national_fever_rollup")
-    rollup = spark.read.parquet(f"{out_dir}/national_fever_rollup")
-    write_table(indicators.survey_nearest_indicators(spark, base_dir), f"{out_dir}/survey_nearest_indicators")
-    nearest = spark.read.parquet(f"{out_dir}/survey_nearest_indicators")
-    final, unmatched = indicators.national_report(rollup, nearest)
-    write_csv(final, f"{out_dir}/national_fever_report", single=True)
-    write_csv(unmatched.select("filecode"), f"{out_dir}/national_report_unmatched", single=True)
+    studies.write_national(t.regional_results, indicators.survey_nearest_indicators(spark, base_dir), t.survey_catalog, out_dir)
 
 
 def run_questions(spark: SparkSession, base_dir: str, out_dir: str) -> None:
@@ -122,6 +121,18 @@ def run_watch_health(spark: SparkSession, base_dir: str, out_dir: str, follow: b
         q.awaitTermination()
 
 
+def run_fever_study(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    studies.run_fever_study(spark, base_dir, out_dir)
+
+
+def run_act_study(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    studies.run_act_study(spark, base_dir, out_dir)
+
+
+def run_exit_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    write_csv(studies.survey_exit_report(spark, base_dir), f"{out_dir}/survey_exit_report", single=True)
+
+
 def run_screening(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     chain.run_fever_screening(spark, base_dir, out_dir)
 
@@ -132,6 +143,9 @@ JOBS = {
     "act-manifests": run_act_manifests,
     "availability": run_availability,
     "screening": run_screening,
+    "fever-study": run_fever_study,
+    "act-study": run_act_study,
+    "exit-report": run_exit_report,
     "national": run_national,
     "questions": run_questions,
     "file-recode": run_file_recode,

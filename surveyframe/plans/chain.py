@@ -27,10 +27,10 @@ from surveyframe.sources.sinks import write_csv, write_table
 from surveyframe.sources.tables import SurveyTables
 
 
-def _stage(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    path = f"{out_dir}/{name}"
-    write_table(df, path)
-    return spark.read.parquet(path)
+def study_dir(spark: SparkSession, study: str, base_dir: str) -> str:
+    """Output folder of a study in the session's shared folder, one for each input folder, so that reruns replace it."""
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{study}/{key}"
 
 
 def run_fever_screening(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -39,38 +39,32 @@ def run_fever_screening(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     Returns the job manifest as read back from its written stage.
     """
     t = SurveyTables(spark, base_dir)
-    availability, left_out = screening.data_availability(t.record_spec, t.child_health)
-    availability = _stage(spark, availability, out_dir, "fever_data_availability")
-    _stage(spark, left_out, out_dir, "availability_left_out")
+    # The child health records are read once, for the availability table and its audit.
+    full = write_table(screening.availability_with_audit(t.record_spec, t.child_health), f"{out_dir}/availability_all")
+    availability, left_out = screening.split_availability(full)
+    availability = write_table(availability, f"{out_dir}/fever_data_availability")
+    write_table(left_out, f"{out_dir}/availability_left_out")
     write_csv(availability, f"{out_dir}/review/fever_data_availability", single=True)
 
-    eligible = _stage(spark, screening.select_eligible(t.survey_catalog, t.country_codes, availability),
-                      out_dir, "eligible_surveys")
-    _stage(spark, screening.latest_per_country(eligible), out_dir, "latest_survey_per_country")
+    eligible = write_table(screening.select_eligible(t.survey_catalog, t.country_codes, availability), f"{out_dir}/eligible_surveys")
+    write_table(screening.latest_per_country(eligible), f"{out_dir}/latest_survey_per_country")
     coverage = screening.coverage_by_country(t.survey_catalog, t.country_codes, availability)
-    _stage(spark, coverage.select("iso3", "name", "survey_data"), out_dir, "endemic_country_coverage")
-    _stage(spark, screening.unknown_country_codes(t.survey_catalog, t.country_codes), out_dir,
-           "unknown_country_code_audit")
-    _stage(spark, screening.country_name_mismatches(t.survey_catalog, t.country_codes), out_dir,
-           "country_name_mismatch_audit")
-    _stage(spark, screening.non_endemic_surveys(t.survey_catalog, t.country_codes, availability), out_dir,
-           "non_endemic_surveys_audit")
-
-    questions = _stage(spark, screening.question_flags(t.record_spec, eligible, t.earlier_flags), out_dir,
-                       "treatment_question_flags")
+    write_table(coverage.select("iso3", "name", "survey_data"), f"{out_dir}/endemic_country_coverage")
+    write_table(screening.unknown_country_codes(t.survey_catalog, t.country_codes), f"{out_dir}/unknown_country_code_audit")
+    write_table(screening.country_name_mismatches(t.survey_catalog, t.country_codes), f"{out_dir}/country_name_mismatch_audit")
+    write_table(screening.non_endemic_surveys(t.survey_catalog, t.country_codes, availability), f"{out_dir}/non_endemic_surveys_audit")
+
+    questions = write_table(screening.question_flags(t.record_spec, eligible, t.earlier_flags), f"{out_dir}/treatment_question_flags")
     write_csv(questions, f"{out_dir}/review/treatment_question_flags", single=True)
 
     manifest, unmatched = manifests.fever_manifest(t.file_listing, questions, availability)
-    _stage(spark, unmatched, out_dir, "fever_manifest_unmatched")
-    return _stage(spark, manifest, out_dir, "fever_job_manifest")
+    write_table(unmatched, f"{out_dir}/fever_manifest_unmatched")
+    return write_table(manifest, f"{out_dir}/fever_job_manifest")
 
 
 def fever_screening_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the screening chain into the session's shared folder and return the manifest.
 
-    The output folder is ``<spark.checkpoint.dir>/fever_screening_chain/<input id>``,
-    where the id is derived from ``base_dir``, so reruns on the same input
-    replace the same outputs.
+    Reruns on the same input replace the same outputs.
     """
-    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return run_fever_screening(spark, base_dir, f"{shared_dir(spark)}/fever_screening_chain/{key}")
+    return run_fever_screening(spark, base_dir, study_dir(spark, "fever_screening_chain", base_dir))

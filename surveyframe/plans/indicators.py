@@ -16,6 +16,8 @@ so no job runs to discover pivot values.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,6 @@ INDICATORS = ["ClinicStaff", "Vaccination", "PowerAccess", "OutputTotal", "Outpu
               "IncomePerHead", "HealthSpendHead", "HealthSpendPublic", "HealthSpendAll", "ReadingRate", "Midwives",
               "AntenatalCare", "SchoolComplete", "RuralShare", "UrbanShare"]
 
-# Year columns of the wide indicator series.
-FIRST_YEAR, LAST_YEAR = 1960, 2014
-
 
 def rollup_regions(regional: DataFrame) -> DataFrame:
     """One national row per survey file: summed counts and rates recomputed from the sums.
@@ -72,13 +71,13 @@ FROM regional_results GROUP BY filecode
 
 def long_series(indicator_series: DataFrame) -> DataFrame:
     """Indicator series as one row per indicator, country and year with a value."""
-    years = [f"y{y}" for y in range(FIRST_YEAR, LAST_YEAR + 1) if f"y{y}" in indicator_series.columns]
+    years = [c for c in indicator_series.columns if re.fullmatch("y[0-9]+", c)]
     long = unpivot_columns(
         indicator_series.select(F.col("indicator_file").alias("indicator"), "country_code", "country_name",
                                 *[F.col(y).cast("double") for y in years]),
         ["indicator", "country_code", "country_name"], years, "__col", "value")
     return long.select("indicator", "country_code", "country_name",
-                       F.substring("__col", 2, 4).cast("int").alias("year"), "value")
+                       F.substr("__col", F.lit(2)).cast("int").alias("year"), "value")
 
 
 def indicator_long_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,6 +211,13 @@ def _report(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return national_report(rollup_regions(t.regional_results), nearest_indicators_wide(_pairs(t)))
 
 
+def unmatched_audit(unmatched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """National rows left without indicators, and whether the catalog knows their survey."""
+    known = catalog.select(F.col("survey_num").alias("__c")).distinct().withColumn("__hit", F.lit(True))
+    return unmatched.join(known, F.col("__sn") == F.col("__c"), "left").select(
+        "filecode", F.coalesce("__hit", F.lit(False)).alias("has_catalog_row"))
+
+
 def national_fever_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final national table with nearest-year indicators."""
     return _report(spark, base_dir)[0]
@@ -219,20 +225,23 @@ def national_fever_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def national_report_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     """National rows without a survey with indicators, and whether the catalog knows their survey."""
-    unmatched = _report(spark, base_dir)[1]
-    cat = SurveyTables(spark, base_dir).survey_catalog.select(F.col("survey_num").alias("__c")).distinct() \
-        .withColumn("__hit", F.lit(True))
-    return unmatched.join(cat, F.col("__sn") == F.col("__c"), "left").select(
-        "filecode", F.coalesce("__hit", F.lit(False)).alias("has_catalog_row"))
+    return unmatched_audit(_report(spark, base_dir)[1], SurveyTables(spark, base_dir).survey_catalog)
 
 
 _SN_SQL = "CAST(nullif(regexp_extract(r.filecode, '^([0-9]+)', 1), '') AS BIGINT)"
-NATIONAL_FEVER_REPORT_SQL = f"""
-WITH r AS ({NATIONAL_FEVER_ROLLUP_SQL}),
+
+
+def national_fever_report_sql(regional: str = "regional_results") -> str:
+    """Expected-result SQL for the final national table over a table (or bracketed query) of regional results."""
+    return f"""
+WITH r AS ({NATIONAL_FEVER_ROLLUP_SQL.replace("FROM regional_results", f"FROM {regional}")}),
 n AS (SELECT * FROM ({SURVEY_NEAREST_INDICATORS_SQL})
       QUALIFY row_number() OVER (PARTITION BY survey_num ORDER BY country, year, country_survey_code) = 1)
 SELECT r.*, n.* FROM r JOIN n ON n.survey_num = {_SN_SQL}
 """
+
+
+NATIONAL_FEVER_REPORT_SQL = national_fever_report_sql()
 NATIONAL_REPORT_UNMATCHED_SQL = f"""
 WITH r AS ({NATIONAL_FEVER_ROLLUP_SQL}),
 n AS ({SURVEY_NEAREST_INDICATORS_SQL})

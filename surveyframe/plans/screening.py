@@ -118,7 +118,11 @@ AVAILABILITY_COLUMNS = ["file_code", "has_fever_data", "has_ari_data", *LABEL_VA
 
 def data_availability(record_spec: DataFrame, child_health: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(availability table, left-out audit) from the dictionaries and the child health records."""
-    full = availability_with_audit(record_spec, child_health)
+    return split_availability(availability_with_audit(record_spec, child_health))
+
+
+def split_availability(full: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The availability table and the audit of the dictionaries left out of it."""
     return (full.filter(~left_out_condition()).select(*AVAILABILITY_COLUMNS),
             full.filter(left_out_condition()).select("file_code", "has_child_health"))
 
@@ -491,7 +495,8 @@ def treatment_label_guess(spark: SparkSession, base_dir: str) -> DataFrame:
     return guess_labels(SurveyTables(spark, base_dir).record_spec)
 
 
-def _guess_sql(label: str) -> tuple[str, str]:
+def guess_sql(label: str) -> tuple[str, str]:
+    """The treatment guesses for a label as SQL: (count-as-treatment, any-treatment)."""
     low = f"lower({label})"
     r1 = f"(contains({low}, 'no treatment') OR starts_with({low}, 'na -') OR ends_with({label}, 'NA'))"
     r2 = "(" + " OR ".join(f"contains({low}, '{w}')" for w in INFORMAL_SOURCE_WORDS) + ")"
@@ -501,7 +506,7 @@ def _guess_sql(label: str) -> tuple[str, str]:
     return cg, ag
 
 
-_CG, _AG = _guess_sql("label")
+_CG, _AG = guess_sql("label")
 TREATMENT_LABEL_GUESS_SQL = f"""
 SELECT label, {_CG} AS count_as_treatment_guess, {_AG} AS any_treatment_guess, count(*) AS dictionary_rows
 FROM record_spec WHERE record_name = 'REC43' AND starts_with(name, 'H32') AND label IS NOT NULL

@@ -38,10 +38,13 @@ def write_csv(df: DataFrame, path: str, by: str | list[str] | None = None, null:
     writer.csv(path)
 
 
-def write_table(df: DataFrame, path: str, by: str | list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, overwriting ``path`` (or only the touched partitions when ``by`` is given
-    and the session uses dynamic partition overwrite)."""
-    writer = df.write.mode("overwrite")
-    if by:
-        writer = writer.partitionBy(*([by] if isinstance(by, str) else by))
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet, replacing all of ``path``, and return it as read back.
+
+    ``by`` writes one folder per value of a column; the number of files follows
+    the size of the data.
+    """
+    writer = (df.hint("rebalance", by) if by else df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(by) if by else writer).parquet(path)
+    # The schema is given, so that folder names such as '12.10' stay text.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from surveyframe.operators.matching import nearest_join
-from surveyframe.plans import dictionary, indicators, manifests, recode, screening, weighted
+from surveyframe.plans import dictionary, indicators, manifests, medicines, recode, screening, weighted
 from tests.oracle import rows_of
 
 BATCH_JOBS = [
@@ -16,7 +16,7 @@ BATCH_JOBS = [
     screening.endemic_country_coverage, screening.treatment_question_flags, manifests.fever_job_manifest,
     manifests.gps_file_match, manifests.act_by_child_manifest, manifests.resolve_record_files,
     indicators.survey_nearest_indicators, indicators.national_fever_report, dictionary.recode_join_plan,
-    weighted.weighted_fever_summary, weighted.weighted_act_summary,
+    weighted.weighted_fever_summary, medicines.weighted_act_summary,
 ]
 
 
