@@ -233,6 +233,14 @@ RECORD_TABLES = ["births", "child_health", "women", "households"]
 RELEASE_SPREAD = {"births": "caseid", "child_health": "caseid", "women": "caseid", "households": "hhid"}
 
 
+def announce_releases(releases: DataFrame, release_root: str) -> None:
+    """Declare releases complete: one row per ``survey_num`` and ``release`` in them, surveys without rows included.
+
+    Call it once all record tables of the releases are written.
+    """
+    releases.coalesce(1).write.mode("append").parquet(f"{release_root}/complete")
+
+
 def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDirs, once: bool = True,
                           max_files: int | None = None):
     """Keep the flat birth table current as survey releases arrive.
@@ -240,19 +248,21 @@ def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDi
     ``release_root`` holds one folder per record table (``births``,
     ``child_health``, ``women``, ``households``), each partitioned by
     ``release=<n>``; a release holds all rows of one or more surveys.  The
-    births folder is the stream.  Each batch takes, per survey, its highest
-    release in the batch, reads that release's rows of the other tables
-    (partition pruning on the release), flattens those surveys and replaces
-    their partitions of the result.  Surveys outside the batch are untouched.
+    stream is the list of complete releases (``announce_releases``), so a
+    release that is still arriving is not read.  A survey's highest release
+    counts, whatever order they arrive in.  Each batch flattens the surveys for
+    which it brings a newer one and replaces their partitions of the result;
+    other surveys are untouched.
     """
-    births_schema = spark.read.parquet(f"{release_root}/births").schema
+    complete = f"{release_root}/complete"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("survey_num").agg(F.max("release").alias("release"))
         write_batch_state(latest, f"{dirs.state}/releases", batch_id)
-        chosen = read_state(spark, f"{dirs.state}/releases", latest.withColumn("batch_id", F.lit(batch_id)).schema) \
-            .filter(F.col("batch_id") == batch_id) \
-            .select("survey_num", "release")
+        stored = read_state(spark, f"{dirs.state}/releases", latest.withColumn("batch_id", F.lit(batch_id)).schema)
+        earlier = stored.filter(F.col("batch_id") < batch_id).groupBy("survey_num").agg(F.max("release").alias("earlier"))
+        chosen = stored.filter(F.col("batch_id") == batch_id).join(earlier, "survey_num", "left") \
+            .filter("earlier IS NULL OR release > earlier")
         # Salted, so a survey holding a large share of the rows still spreads over many tasks.
         chosen_keys = chosen.select(F.col("survey_num").alias("__cs"), F.col("release").alias("__cr"))
         tables = {
@@ -262,14 +272,16 @@ def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDi
             for name in RECORD_TABLES
         }
         flat = flatten_births(tables["births"], tables["child_health"], tables["women"], tables["households"])
-        upsert_surveys(flat, dirs.result)
+        # One row per survey that is no birth, so that a survey left without births replaces its partition too.
+        marks = chosen.select("survey_num", F.lit(False).alias("is_birth"))
+        upsert_surveys(flat.withColumn("is_birth", F.lit(True)).unionByName(marks, allowMissingColumns=True), dirs.result)
 
-    return run_stream(stream_reader(spark, f"{release_root}/births", births_schema, max_files), handle,
+    return run_stream(stream_reader(spark, complete, spark.read.parquet(complete).schema, max_files), handle,
                       dirs.checkpoint, once)
 
 
 # Layout version of the state and result folders; a new layout starts from fresh folders.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def job_dirs(spark: SparkSession, job: str, source: str) -> StreamDirs:
@@ -299,10 +311,11 @@ BIRTH_RECODE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": c, "type": "string", "nullable": True, "metadata": {}}
     for c in ["rec21_caseid", "rec21_bidx", "rec21_b2", "rec21_b4", "rec21_b5", "rec21_b8", "rec43_h22", "rec43_h31",
               "rec01_v005", "rec01_v012", "rech0_hv024", "rech0_hv270"]
-] + [{"name": "survey_num", "type": "long", "nullable": True, "metadata": {}}]})
+] + [{"name": "is_birth", "type": "boolean", "nullable": True, "metadata": {}},
+     {"name": "survey_num", "type": "long", "nullable": True, "metadata": {}}]})
 
 
 def birth_recode_table(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
     """The maintained flat birth table."""
-    cols = ["survey_num"] + [f.name for f in BIRTH_RECODE_SCHEMA.fields if f.name != "survey_num"]
-    return read_result(spark, dirs.result, BIRTH_RECODE_SCHEMA, cols)
+    cols = ["survey_num"] + [f.name for f in BIRTH_RECODE_SCHEMA.fields if f.name not in ("survey_num", "is_birth")]
+    return read_result(spark, dirs.result, BIRTH_RECODE_SCHEMA, [*cols, "is_birth"]).filter("is_birth").select(cols)

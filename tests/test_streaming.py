@@ -79,6 +79,7 @@ def test_birth_recode_replaces_rereleased_surveys(spark, odd_dir):
         for name in inc.RECORD_TABLES:
             tables[name].filter(F.col("survey_num").isin(nums)).withColumn("release", F.lit(release)) \
                 .write.mode("append").partitionBy("release").parquet(os.path.join(root, name))
+        inc.announce_releases(spark.createDataFrame([(n, release) for n in nums], "survey_num long, release int"), root)
 
     originals = {n: getattr(t, n) for n in inc.RECORD_TABLES}
     stage(1, first, originals)
@@ -110,3 +111,46 @@ def test_file_resolution_with_a_batch_of_no_record_files(spark, odd_dir):
     _move_in([p + "-records" for p in parts], source)
     inc.maintain_file_resolution(spark, t.record_spec, source, dirs, max_files=1)
     _same(inc.file_resolution_table(spark, t.record_spec, dirs), manifests.resolve_record_files(spark, odd_dir))
+
+
+def test_birth_recode_takes_the_highest_complete_release(spark, odd_dir):
+    t = SurveyTables(spark, odd_dir)
+    root = os.path.join(tempfile.mkdtemp(prefix="stream-rel-"), "releases")
+    dirs = inc.StreamDirs(os.path.join(os.path.dirname(root), "job"))
+    a, b = [r.survey_num for r in t.births.groupBy("survey_num").count().orderBy("count").limit(2).collect()]
+
+    def stage(release, nums, without=()):
+        for name in inc.RECORD_TABLES:
+            if name not in without:
+                # Made-up edit: the birth year tells the releases apart.
+                rows = getattr(t, name).filter(F.col("survey_num").isin(nums)).withColumn("release", F.lit(release))
+                rows = rows.withColumn("b2", F.lit(str(release))) if name == "births" else rows
+                rows.write.mode("append").partitionBy("release").parquet(os.path.join(root, name))
+
+    def announce(release, nums):
+        inc.announce_releases(spark.createDataFrame([(n, release) for n in nums], "survey_num long, release int"), root)
+
+    def current():
+        inc.maintain_birth_recode(spark, root, dirs)
+        return {(r.survey_num, r.rec21_b2) for r in inc.birth_recode_table(spark, dirs).select("survey_num", "rec21_b2").distinct().collect()}
+
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    try:
+        for mode in ("static", "dynamic"):
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+            first = 5 if mode == "static" else 15
+            stage(first, [a, b])
+            announce(first, [a, b])
+            assert current() == {(a, str(first)), (b, str(first))}
+            stage(first - 1, [a])
+            announce(first - 1, [a])
+            assert current() == {(a, str(first)), (b, str(first))}, "an older release that arrives late changes nothing"
+            stage(first + 1, [a], without=["women"])
+            assert current() == {(a, str(first)), (b, str(first))}, "a release counts once it is complete"
+            announce(first + 1, [a])
+            assert current() == {(a, str(first + 1)), (b, str(first))}
+            stage(first + 2, [b], without=["births"])
+            announce(first + 2, [b])
+            assert current() == {(a, str(first + 1))}, "a release without births leaves none"
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
