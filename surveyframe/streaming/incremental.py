@@ -85,8 +85,11 @@ def stream_reader(spark: SparkSession, path: str, schema: StructType, max_files:
 
 
 def upsert_surveys(df: DataFrame, path: str) -> None:
-    """Replace the ``survey_num`` partitions present in ``df``; other surveys keep their rows."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("survey_num").parquet(path)
+    """Replace the ``survey_num`` partitions present in ``df``; other surveys keep their rows.
+
+    Rows are dealt out by survey first, so the number of files follows the size of the data.
+    """
+    df.hint("rebalance", "survey_num").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("survey_num").parquet(path)
 
 
 def write_batch_state(df: DataFrame, path: str, batch_id: int) -> None:
