@@ -43,8 +43,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return pack_documents(docs, read_tokenizer(), checksums=True)
+    """The token ids of every piece of every document, with its place in the training sequences."""
+    return pack_documents(docs, read_tokenizer())
 
 
 STAGES = [
