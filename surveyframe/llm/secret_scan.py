@@ -35,6 +35,8 @@ _LEXEME = re.compile(r"""(?P<text>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')
                      |(?P<break>[\n;,{}])
                      |(?P<other>\S)""", re.X)
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*", re.A)
+_CONTROL = {"if", "elif", "else", "while", "for", "case", "default", "with", "except", "switch"}  # a colon after these starts a statement
+_TYPES = {"str", "string", "bytes", "text", "char", "any", "object", "none", "null", "undefined"}
 
 
 def patterned(text: str) -> list[tuple[int, str, int]]:
@@ -61,36 +63,50 @@ def strength(literal: str) -> float:
 
 
 def assignments(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]], list[str]]]:
-    """``(name, literals, names)`` of each assignment: the literals on its right side with their places, and the names there."""
+    """``(name, literals, names)`` of each assignment: the literals on its right side with their places, and the names there.
+
+    In ``name: type = literal`` the literal belongs to the name.  As ``type``
+    may also be a name, after a label or in prose, it gets the literal too
+    unless it is a common type.  ``table["name"] = literal`` assigns to the name.
+    """
     before = None  # the lexeme that may turn out to be a name
-    target, literals, names = None, [], []
+    targets, literals, names = [], [], []
+    colon = control = False  # whether the targets stand before a colon, and after a statement's keyword
+    last = subscript = None  # the lexeme before, and a quoted name after an opening bracket
     for m in _LEXEME.finditer(text):
-        kind = m.lastgroup
+        kind, previous, last = m.lastgroup, last, m[0]
+        if subscript and m[0] == "]":
+            before, subscript = subscript, None
+            continue
+        subscript = None
         if kind == "is" and before is not None:
-            if target is not None:  # a: b: c, where b was no value
-                names = [n for n in names if n != before]
-                literals = [x for x in literals if x[0] != before]
-                if literals or names:
-                    yield target, literals, names
-            target, literals, names = before, [], []
-            before = None
+            # a: b: c, where b was no value
+            names = [n for n in names if n != before]
+            literals = [x for x in literals if x[0] != before]
+            if literals or names:
+                yield from ((t, literals, names) for t in targets)
+            declared = targets if colon and not control and m[0] == "=" else []
+            targets = declared + [before] * (not declared or before.lower() not in _TYPES)
+            literals, names, before, colon = [], [], None, m[0] == ":"
             continue
         if kind == "break":
-            if target is not None and (literals or names):
-                yield target, literals, names
-            target, literals, names, before = None, [], [], None
+            if literals or names:
+                yield from ((t, literals, names) for t in targets)
+            targets, literals, names, before, colon, control = [], [], [], None, False, False
             continue
         before = None
         if kind == "text":
             literals.append((m[0][1:-1], m.start() + 1, m.end() - 1))
             before = m[0][1:-1] if _NAME.fullmatch(m[0][1:-1]) else None
+            subscript = before if previous == "[" else None
         elif kind == "word":
+            control = control or m[0] in _CONTROL
             literals.append((m[0], m.start(), m.end()))
             if _NAME.fullmatch(m[0]):
                 names.append(m[0])
                 before = m[0]
-    if target is not None and (literals or names):
-        yield target, literals, names
+    if literals or names:
+        yield from ((t, literals, names) for t in targets)
 
 
 def named_literals(text: str, threshold: float = 0.5) -> list[tuple[int, str, int]]:
