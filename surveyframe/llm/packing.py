@@ -97,8 +97,7 @@ def pack(pieces: DataFrame, capacity: int, checksums: bool = False) -> DataFrame
     Sequences hold at most ``capacity`` tokens, without gaps from offset 0
     on.  The rank of a piece within its length is its task's number for it
     plus the counts of earlier tasks, so no task sees all pieces of a length.
-    With ``checksums``, ``ids_crc32`` takes the place of the ids, which then
-    need not travel to the plan.
+    With ``checksums``, ``ids_crc32`` of the packed piece takes the place of its ids.
     """
     spark = pieces.sparkSession
     pieces = written(pieces, "pieces")
@@ -107,9 +106,7 @@ def pack(pieces: DataFrame, capacity: int, checksums: bool = False) -> DataFrame
     before = by_task.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = spark.createDataFrame(best_fit(counts, capacity), PLAN)
-    kept = "ids_crc32" if checksums else "ids"
-    if checksums:
-        pieces = pieces.withColumn(kept, F.crc32("ids")).drop("ids")
+    kept = F.crc32("ids").alias("ids_crc32") if checksums else "ids"
     ranked = pieces.join(before, ["length", "part"]).withColumn("rank", F.col("nth") + F.col("before"))
     at = F.col("rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & F.col("rank").between(F.col("first_rank"), F.col("last_rank") - 1))

@@ -68,3 +68,9 @@ def test_documents_come_back_whole(spark):
     short = pack_documents(docs, tokenizer, capacity=100, checksums=True).collect()
     assert sorted((r.doc_id, r.piece, r.ids_crc32) for r in short) == sorted((r.doc_id, r.piece, zlib.crc32(r.ids)) for r in got)
     assert pack_documents(docs.limit(0), tokenizer).count() == 0
+
+
+def test_checksums_are_of_packed_pieces(spark):
+    docs = spark.createDataFrame([(1, "one"), (2, "two words")], "doc_id long, text string")
+    plan = pack_documents(docs, read_tokenizer(), checksums=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("crc32") < plan.index("Join")  # written from the result down to its sources
