@@ -25,13 +25,26 @@ KEY_SETTING = "surveyframe.pseudonyms.key"
 PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?![\w-])"
          r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?![\w-])|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\w-])")
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# Bank account numbers have a fixed length in each country, so that a number or word behind one is not taken for its end.
+COUNTRIES = {15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+             22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+             26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+             31: "MT SC", 32: "LC", 33: "RU"}
+KNOWN_ACCOUNT = "(?:" + "|".join(
+    rf"(?:{c.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, c in COUNTRIES.items()) + r")(?!\w)"
+ACCOUNT = rf"(?<!\w)(?:{KNOWN_ACCOUNT}|[A-Z]{{2}}\d{{2}}(?: ?(?!(?<!\w){KNOWN_ACCOUNT})[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?!\w))"
+ACCOUNT_PARTS = [rf"^.{{4}}(?: ?[A-Z0-9]{{4}}){{{n}}}{tail}(?!\w)" for n in range(7, 1, -1) for tail in (" ?[A-Z0-9]{1,3}", "")]
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])|(?<![\w./])\d{2}\.\d{2}\.\d{4}(?![\w/])|(?<![\w./])\d{2}/\d{2}/\d{4}(?![\w/])"
+# All numbers in a row that may hold a card, up to one that begins another format.
+CARD = (r"(?<![\w.-])(?=\d(?:[ -]?\d){12})\d{1,19}+(?!\w|-(?!\d))"
+        rf"(?:[ -](?!{PHONE}|{SOCIAL}|{ADDRESS}|{DATE})\d{{1,19}}+(?!\w|-(?!\d)))*+")
+# Where a card may stand among other numbers: written as cards are, first those of banks and travel; else all, or all but the first or last number.
+CARD_PLACES = [rf"(?<!\w)(?={first}(\d{{13,19}}|\d{{4}}([ -])(?:\d{{4}}\2\d{{4}}\2\d{{4}}|\d{{6}}\2\d{{4,5}}))(?!\w))" for first in ("(?=[3-6])", "")]
+CARD_PLACES += [rf"^{before}(\d(?:[ -]?\d){{12,18}}){after}$" for before, after in (("", ""), ("", r"[ -]\d+"), (r"\d+[ -]", ""), (r"\d+[ -]", r"[ -]\d+"))]
 # The first format that fits at a place is taken; a look at the next characters spares most places the formats of numbers.
-PERSONAL = f"(?=[0-9(+])(?:{'|'.join((PHONE, CARD, SOCIAL, ADDRESS, DATE))})|(?=[A-Z]{{2}}[0-9]{{2}}){ACCOUNT}|{MAIL}"
+PERSONAL = f"(?=[0-9(+])(?:{'|'.join((PHONE, SOCIAL, ADDRESS, DATE, CARD))})|(?=[A-Z]{{2}}[0-9]{{2}}){ACCOUNT}|{MAIL}"
 MAY_BE_PERSONAL = "[0-9][0-9.]|@"  # in all of these formats
 
 
@@ -105,13 +118,24 @@ def mod97(text: Column) -> Column:
 
 
 def card(key: str, found: Column) -> Column:
-    """Permute all digits but the last and set that to the new check digit."""
-    def renewed(digits: Column) -> Column:
-        payload = permute_digits(key, "card", F.substring(digits, F.lit(1), F.length(digits) - 1))
-        fresh = let(payload, lambda p: F.concat(p, let(F.concat(p, F.lit("0")), lambda x: (10 - luhn(x) % 10) % 10).cast("string")))
-        return F.when(luhn(digits) % 10 == 0, put_digits(found, fresh)).otherwise(found)
+    """Replace the cards among the numbers of ``found``: permute all digits but the last and set that to the new check digit."""
+    def renewed(number: Column) -> Column:
+        def fresh(digits: Column) -> Column:
+            payload = permute_digits(key, "card", F.substring(digits, F.lit(1), F.length(digits) - 1))
+            return let(payload, lambda p: F.concat(p, let(F.concat(p, F.lit("0")), lambda x: (10 - luhn(x) % 10) % 10).cast("string")))
+
+        return put_digits(number, let(digits_of(number), fresh))
+
+    def replace(text: Column, number: Column) -> Column:
+        # Letters stand for the digits of replaced cards until all are found.
+        place = F.concat(F.lit(r"(?<!\w)"), number, F.lit(r"(?!\w)"))
+        return F.when(F.rlike(text, place), F.regexp_replace(text, place, F.translate(renewed(number), "0123456789", "abcdefghij"))).otherwise(text)
 
-    return let(digits_of(found), renewed)
+    def search(text: Column, place: Column) -> Column:
+        valid = F.filter(F.regexp_extract_all(text, place, F.lit(1)), lambda n: let(digits_of(n), luhn) % 10 == 0)
+        return F.aggregate(F.array_distinct(valid), text, replace)
+
+    return F.translate(F.aggregate(F.array(*map(F.lit, CARD_PLACES)), found, lambda text, place: let(text, lambda t: search(t, place))), "abcdefghij", "0123456789")
 
 
 def permute_last(key: str, kind: str, digits: Column, many: int) -> Column:
@@ -129,6 +153,21 @@ def phone(key: str, found: Column) -> Column:
 
 
 def account(key: str, found: Column) -> Column:
+    """The pseudonym of the longest valid account number that ``found`` starts with; the rest stays."""
+    ends = F.when(found.rlike(f"^{KNOWN_ACCOUNT}$"), F.array(found)).otherwise(F.filter(
+        F.array(*[F.regexp_extract(found, part, 0) for part in ACCOUNT_PARTS]), lambda part: part != ""))
+    valid = F.filter(ends, valid_account)
+    return F.when(F.size(valid) > 0, let(F.element_at(valid, 1), lambda a: F.concat(
+        renewed_account(key, a), F.substring(found, F.length(a) + 1, F.length(found))))).otherwise(found)
+
+
+def valid_account(found: Column) -> Column:
+    plain = F.regexp_replace(found, " ", "")
+    rest = F.substring(plain, F.lit(5), F.length(plain))
+    return (mod97(F.concat(rest, F.substring(plain, 1, 4))) == 1) & (F.length(digits_of(rest)) > 1)
+
+
+def renewed_account(key: str, found: Column) -> Column:
     """Permute the last 16 digits of a bank account number, or all it has after its check digits, and renew these."""
     plain = F.regexp_replace(found, " ", "")
     rest = F.substring(plain, F.lit(5), F.length(plain))
@@ -138,8 +177,7 @@ def account(key: str, found: Column) -> Column:
         check = F.lpad((98 - mod97(F.concat(body, F.substring(plain, 1, 2), F.lit("00")))).cast("string"), 2, "0")
         return put_digits(found, F.concat(check, digits))
 
-    valid = (mod97(F.concat(rest, F.substring(plain, 1, 4))) == 1) & (F.length(digits_of(rest)) > 1)
-    return F.when(valid, let(permute_last(key, "account", digits_of(rest), 16), renewed)).otherwise(found)
+    return let(permute_last(key, "account", digits_of(rest), 16), renewed)
 
 
 def social(key: str, found: Column) -> Column:

@@ -53,6 +53,19 @@ def test_formats_stay_valid(spark):
     assert re.fullmatch(r"[a-p]{6}@[a-p]{13}\.com, x", mail)
 
 
+def test_numbers_beside_cards_and_accounts(spark):
+    card, account = replaced(spark, ["4111 1111 1111 1111", "ES91 2100 0418 4502 0005 1332"])
+    beside = ["{} 12/27", "{} 123", "3 {}", "2 {} 123 4", "{} 10.11", "{}-123", "({})"]
+    assert replaced(spark, [t.format("4111 1111 1111 1111") for t in beside]) == [t.format(card) for t in beside]
+    beside = ["{} 12", "{} USD", "{} 1234 is", "{} WEST", "AB12 {}", "({})"]
+    assert replaced(spark, [t.format("ES91 2100 0418 4502 0005 1332") for t in beside]) == [t.format(account) for t in beside]
+    other, social, day, short = replaced(spark, ["5500 0000 0000 0004", "123-45-6789", "1987-06-05", "4222 2222 2222 2"])
+    assert replaced(spark, ["4111 1111 1111 1111 5500 0000 0000 0004 123-45-6789 1987-06-05 4111 1111 1111 1111", "4222 2222 2222 2 12/27",
+                            "ES91 2100 0418 4502 0005 1332 4111 1111 1111 1111"]) == [
+        f"{card} {other} {social} {day} {card}", f"{short} 12/27", f"{account} {card}"]
+    assert replaced(spark, ["1 " * 50_000]) == ["1 " * 50_000]
+
+
 def test_links_and_keys(spark):
     texts = ["call +1 (243) 555-5526 or 8.8.4.4", "8.8.4.4 +1 (243) 555-5526"]
     one, two = replaced(spark, texts)
