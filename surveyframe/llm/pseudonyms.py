@@ -205,14 +205,19 @@ def address(key: str, found: Column) -> Column:
 
 
 def date(key: str, found: Column) -> Column:
-    """Permute the dates of 200 years, written year-month-day, day.month.year or month/day/year."""
+    """Permute the dates of 200 years, written year-month-day, day.month.year or month/day/year, or else day/month/year.
+
+    The pseudonym keeps the order of its date.  With slashes and a day up to
+    12, a pseudonym in one order may look like that of another date in the other.
+    """
     part = lambda a, n: F.substring(found, a, n)
     dotted, slashed = F.contains(found, F.lit(".")), F.contains(found, F.lit("/"))
-    iso = (F.when(dotted, F.concat_ws("-", part(7, 4), part(4, 2), part(1, 2)))
-           .when(slashed, F.concat_ws("-", part(7, 4), part(1, 2), part(4, 2))).otherwise(found))
+    day_first = dotted | slashed & (part(1, 2) > "12")
+    iso = F.when(day_first, F.concat_ws("-", part(7, 4), part(4, 2), part(1, 2))).when(slashed, F.concat_ws("-", part(7, 4), part(1, 2), part(4, 2))).otherwise(found)
     day = F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
     fresh = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(key, "date", day.cast("long"), F.lit(YEARS), F.lit(DAYS)).cast("int"))
-    text = let(fresh, lambda d: F.when(dotted, F.date_format(d, "dd.MM.yyyy")).when(slashed, F.date_format(d, "MM/dd/yyyy")).otherwise(d.cast("string")))
+    text = let(fresh, lambda d: F.when(dotted, F.date_format(d, "dd.MM.yyyy")).when(day_first, F.date_format(d, "dd/MM/yyyy"))
+               .when(slashed, F.date_format(d, "MM/dd/yyyy")).otherwise(d.cast("string")))
     return F.when(day.between(0, YEARS * DAYS - 1), text).otherwise(found)
 
 

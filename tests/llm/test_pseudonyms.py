@@ -53,6 +53,12 @@ def test_formats_stay_valid(spark):
     assert re.fullmatch(r"[a-p]{6}@[a-p]{13}\.com, x", mail)
 
 
+def test_day_first_dates(spark):
+    iso, slashed, invalid = replaced(spark, ["1990-12-25", "né le 25/12/1990", "25/13/1990 31/02/1990"])
+    assert slashed == f"né le {iso[8:]}/{iso[5:7]}/{iso[:4]}" and iso != "1990-12-25"
+    assert invalid == "25/13/1990 31/02/1990"
+
+
 def test_numbers_beside_cards_and_accounts(spark):
     card, account = replaced(spark, ["4111 1111 1111 1111", "ES91 2100 0418 4502 0005 1332"])
     beside = ["{} 12/27", "{} 123", "3 {}", "2 {} 123 4", "{} 10.11", "{}-123", "({})"]
