@@ -4,7 +4,7 @@ Every vector keeps a short list of its nearest neighbours.  Lists start from
 runs of vectors on the same side of random planes and improve by comparing
 vectors that are neighbours of the same vector.  Where a whole list lies above
 the threshold, it may hide more: such lists are enlarged to all vectors of
-their component.
+their component and of other large components near it.
 """
 
 from __future__ import annotations
@@ -171,16 +171,74 @@ def missed_links(nodes: DataFrame, groups: DataFrame, threshold: float, seed: in
     return missed, 1 - missed.count() / total if total else 1.0
 
 
+def component_chunks(nodes: DataFrame, groups: DataFrame, least: int = 1) -> DataFrame:
+    """``(group, chunk, chunks, label, ids, copies, units)``: the components of at least ``least`` vectors, cut into chunks."""
+    members = written(nodes.join(groups.withColumnRenamed("component", "group"), "id").select("group", "id", F.col("label").cast("string").alias("label"), "copies", "unit"), "members")
+    sizes = members.groupBy("group").count().filter(F.col("count") >= least).withColumn("chunks", F.ceil(F.col("count") / CHUNK).cast("int")).drop("count")
+    dealt = members.join(sizes, "group").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
+    return written(dealt.groupBy("group", "chunk", "chunks", "label").agg(
+        F.collect_list("id").alias("ids"), F.collect_list("copies").alias("copies"), F.collect_list("unit").alias("units")), "chunks")
+
+
+def links_between(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Links between components whose members may have lists full of links, one for each two chunks that have any.
+
+    Such lists hide links to other components.  A chunk lies within an angle
+    around its mean; two chunks are compared, vector by vector, unless those
+    angles keep them further apart than the threshold.
+    """
+    chunks = component_chunks(nodes, groups, NEIGHBOURS + 1)
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                units = as_matrix(batch.column(3)[row].values)
+                mean = units.sum(axis=0)
+                mean /= np.linalg.norm(mean) or 1.0
+                reach = np.arccos(np.clip(units @ mean, -1, 1)).max() if mean.any() else np.pi
+                yield pa.record_batch([*(c.slice(row, 1) for c in batch.columns[:3]), binaries(mean, np.array([len(mean)])), pa.array([reach])],
+                                      names=["label", "group", "chunk", "mean", "reach"])
+
+    balls = written(chunks.select("label", "group", "chunk", "units").mapInArrow(surround, "label string, group long, chunk int, mean binary, reach double"), "chunk-means")
+    blocks = -(-balls.count() // CHUNK) or 1
+    columns = ["group", "chunk", "mean", "reach"]
+    dealt = written(balls.groupBy("label", F.pmod(F.xxhash64("group", "chunk"), F.lit(blocks)).alias("block")).agg(*[F.collect_list(c).alias(c) for c in columns]), "blocks")
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                group, chunk, mean, reach, other, other_chunk, other_mean, other_reach = (c[row].values for c in batch.columns)
+                both = as_matrix(pa.concat_arrays([mean, other_mean]))
+                angle = np.arccos(np.clip(both[:len(mean)] @ both[len(mean):].T, -1, 1))
+                near = angle <= reach.to_numpy()[:, None] + other_reach.to_numpy() + np.arccos(min(threshold, 1.0)) + 1e-6
+                i, j = map(pa.array, np.nonzero(near & (group.to_numpy()[:, None] < other.to_numpy())))
+                yield pa.record_batch([group.take(i), chunk.take(i), other.take(j), other_chunk.take(j)], names=["group", "chunk", "other_group", "other_chunk"])
+
+    others = dealt.select("label", *[F.col(c).alias(f"other_{c}") for c in columns])
+    pairs = dealt.join(others, "label").select(*columns, *[f"other_{c}" for c in columns]).mapInArrow(
+        close, "group long, chunk int, other_group long, other_chunk int")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, units, others, more = (c[row].values for c in batch.columns)
+                both = as_matrix(pa.concat_arrays([units, more]))
+                cosine = both[:len(ids)] @ both[len(ids):].T
+                i, j = np.unravel_index(cosine.argmax(), cosine.shape)
+                if cosine[i, j] >= threshold:
+                    yield pa.record_batch([ids.slice(i, 1), others.slice(j, 1), pa.array([CHAIN])], names=["id", "other", "cosine"])
+
+    one = chunks.select("group", "chunk", "ids", "units")
+    return (written(pairs, "close-chunks").join(one, ["group", "chunk"]).join(one.toDF("other_group", "other_chunk", "other_ids", "other_units"), ["other_group", "other_chunk"])
+            .select("ids", "units", "other_ids", "other_units").mapInArrow(meet, _PAIRS))
+
+
 def count_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``(id, linked)``: how many other vectors lie within the threshold, copies included, comparing whole components.
 
     Components are cut into chunks and every two chunks meet in a task of their own.
     """
-    members = written(nodes.join(groups.withColumnRenamed("component", "group"), "id").select("group", "id", "copies", "unit"), "members")
-    sizes = members.groupBy("group").count().withColumn("chunks", F.ceil(F.col("count") / CHUNK).cast("int")).drop("count")
-    dealt = members.join(sizes, "group").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
-    packed = written(dealt.groupBy("group", "chunk", "chunks").agg(
-        F.collect_list("id").alias("ids"), F.collect_list("copies").alias("copies"), F.collect_list("unit").alias("units")), "chunks")
+    packed = component_chunks(nodes, groups)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,6 +276,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         found = pairs.unionByName(better).filter(F.col("cosine") >= threshold)
         links = found if links is None else links.unionByName(found)
         groups = written(connected_components(links, "id", "other"), "groups")
+        between = written(links_between(nodes, groups, threshold), "links-between")
+        if not between.isEmpty():
+            links = links.unionByName(between)
+            groups = written(connected_components(links, "id", "other"), "groups")
         missed, recall = missed_links(nodes, groups, threshold, seed)
         if recall == 1:
             break

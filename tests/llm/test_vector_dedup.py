@@ -25,3 +25,14 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     want = sorted((i, sum(a == i for a, _ in near), group[i], group[i] == i) for i, _, _ in rows)
     assert sorted(tuple(r) for r in vector_dedup.near_vectors(vectors).collect()) == want
     assert vector_dedup.near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_full_lists_hide_no_link(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "RUN", 8)
+    monkeypatch.setattr(vector_dedup, "AUDIT", 1)
+    degrees = [k / 10 for k in range(11, -1, -1)] + [12.5 + k / 10 for k in range(12)]  # only 1.1 and 12.5 link the two groups
+    degrees = degrees[:12] + degrees[:11:-1]
+    rows = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))], 1) for i, d in enumerate(degrees)]
+    got = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sorted((r.vec_id, r.n_links) for r in got) == [(i, 12 if i in (0, 23) else 11) for i in range(24)]
