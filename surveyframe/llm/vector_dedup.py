@@ -10,6 +10,7 @@ their component and of other large components near it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from surveyframe.sources.tables import read_table
 NEIGHBOURS = 8
 TREES = 4  # random orders that the first lists come from
 RUN = 128  # vectors compared with each other at once
-AUDIT = 400  # vectors whose links are checked against all others after each attempt
-ATTEMPTS = 5
+AUDIT = 2000  # about as many vectors at once are checked against all others
+SEEN = 400  # links that an audit must have seen, unless it checks all vectors
 CHUNK = 1024  # vectors of a component that meet as many others in one task
 
 CHAIN = 2.0  # in place of a cosine: the two are linked, perhaps through others
@@ -144,31 +145,45 @@ def refined_pairs(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataF
     return sent.repartitionByRange("centre", "mixed").sortWithinPartitions("centre", "mixed").mapInArrow(meet, _PAIRS)
 
 
-def missed_links(nodes: DataFrame, groups: DataFrame, threshold: float, seed: int) -> tuple[DataFrame, float]:
-    """Links of a few vectors, found by comparing them with all others, that join different groups; and the share found before.
+def joining(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links whose ends are not in the same group yet."""
+    a, b = groups.toDF("id", "group_a"), groups.toDF("other", "group_b")
+    return (links.join(a, "id", "left").join(b, "other", "left").filter("group_a is null or group_b is null or group_a != group_b")
+            .select("id", "other", "cosine"))
 
-    ``AUDIT`` bounds how many vectors every task holds.
-    """
-    chosen = nodes.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(AUDIT).select("id", "label", "unit").toArrow().combine_chunks()
-    shared = nodes.sparkSession.sparkContext.broadcast(chosen)
 
+def missed_links(nodes: DataFrame, groups: DataFrame, threshold: float, seed: int) -> DataFrame | None:
+    """Links that join different groups, found by comparing some vectors with all others; None if there are none.
+
+    Goes on until ``SEEN`` links were seen or all vectors compared, so that
+    where links are rare, more vectors are compared.  About ``AUDIT`` vectors
+    at a time are held by every task.
+    """
     def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        ids, labels = table["id"].to_numpy(), np.array(table["label"].to_pylist(), object)
-        for batch in batches:
-            units, few = as_matrix(batch.column(2)), as_matrix(table["unit"])
-            width = min(units.shape[1], few.shape[1])
-            same = np.array(batch.column(1).to_pylist(), object)[:, None] == labels
-            cosine = units[:, :width] @ few[:, :width].T
-            i, j = np.nonzero(same & (cosine >= threshold) & (batch.column(0).to_numpy()[:, None] != ids))
-            yield pa.record_batch([batch.column(0).take(pa.array(i)), pa.array(ids[j]), pa.array(cosine[i, j])], names=["id", "other", "cosine"])
-
-    links = written(nodes.select("id", "label", "unit").mapInArrow(against_all, _PAIRS), "audited-links")
-    a, b = groups.toDF("id", "group_a"), groups.toDF("other", "group_b")
-    missed = links.join(a, "id", "left").join(b, "other", "left").filter("group_a is null or group_b is null or group_a != group_b").select("id", "other", "cosine")
-    missed = written(missed, "missed-links")
-    total = links.count()
-    return missed, 1 - missed.count() / total if total else 1.0
+        ids, labels, few = table["id"].to_numpy(), np.array(table["label"].to_pylist(), object), as_matrix(table["unit"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, CHUNK):
+                batch = whole.slice(start, CHUNK)
+                units = as_matrix(batch.column(2))
+                width = min(units.shape[1], few.shape[1])
+                same = np.array(batch.column(1).to_pylist(), object)[:, None] == labels
+                cosine = units[:, :width] @ few[:, :width].T
+                i, j = np.nonzero(same & (cosine >= threshold) & (batch.column(0).to_numpy()[:, None] != ids))
+                yield pa.record_batch([batch.column(0).take(pa.array(i)), pa.array(ids[j]), pa.array(cosine[i, j])], names=["id", "other", "cosine"])
+
+    parts, seen = -(-nodes.count() // AUDIT), 0
+    for part in range(parts):
+        chosen = nodes.filter(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)) == part).select("id", "label", "unit").toArrow().combine_chunks()
+        shared = nodes.sparkSession.sparkContext.broadcast(chosen)
+        links = written(nodes.select("id", "label", "unit").mapInArrow(against_all, _PAIRS), "audited-links")
+        missed = written(joining(links, groups), "missed-links")
+        if not missed.isEmpty():
+            return missed
+        seen += links.count()
+        if seen >= SEEN:
+            break
+    return None
 
 
 def component_chunks(nodes: DataFrame, groups: DataFrame, least: int = 1) -> DataFrame:
@@ -260,32 +275,35 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     Vectors of the same label are linked if their cosine is at least
     ``threshold``.  ``n_links`` counts a vector's links, the component is the
     smallest vec_id reachable by links, and a component keeps the vector of
-    that id.  Rounds of descent repeat from other random planes until an audit
-    of some vectors against all others misses nothing.  Every row gives a row
+    that id.  Descent goes on until a round joins no more groups, and starts
+    again from other random planes until an audit of some vectors against all
+    others misses nothing.  Every row gives a row
     and counts as a vector of its own, also where ids or vectors repeat; those
     without a label, zero vectors and those with missing or non-finite
     components have no links.  Other columns are ignored; no rows give no rows.
     """
     nodes = unit_vectors(vectors)
     lists, links = None, None
-    for seed in range(ATTEMPTS):
+    for seed in count():
         pairs = written(first_pairs(nodes, threshold, seed), "pairs")
         lists = written(nearest(pairs if lists is None else pairs.unionByName(lists)), "lists")
-        better = written(refined_pairs(nodes, lists, threshold), "pairs")
-        lists = written(nearest(better.unionByName(lists)), "lists")
-        found = pairs.unionByName(better).filter(F.col("cosine") >= threshold)
+        found = pairs.filter(F.col("cosine") >= threshold)
         links = found if links is None else links.unionByName(found)
         groups = written(connected_components(links, "id", "other"), "groups")
-        between = written(links_between(nodes, groups, threshold), "links-between")
-        if not between.isEmpty():
-            links = links.unionByName(between)
+        while True:
+            better = written(refined_pairs(nodes, lists, threshold), "pairs")
+            lists = written(nearest(better.unionByName(lists)), "lists")
+            fresh = written(joining(better.filter(F.col("cosine") >= threshold), groups), "new-links")
+            if fresh.isEmpty():
+                fresh = written(links_between(nodes, groups, threshold), "new-links")
+                if joining(fresh, groups).isEmpty():
+                    break
+            links = links.unionByName(fresh)
             groups = written(connected_components(links, "id", "other"), "groups")
-        missed, recall = missed_links(nodes, groups, threshold, seed)
-        if recall == 1:
+        missed = missed_links(nodes, groups, threshold, seed)
+        if missed is None:
             break
         links = links.unionByName(missed)
-    else:
-        groups = connected_components(links, "id", "other")
     linked = count_links(nodes, groups, threshold)
     distinct = nodes.join(linked, "id", "left").join(groups, "id", "left").select(
         F.col("label").alias("l"), F.col("embedding").alias("e"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("group"))

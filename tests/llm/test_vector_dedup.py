@@ -36,3 +36,13 @@ def test_full_lists_hide_no_link(spark, monkeypatch):
     got = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {r.component_id for r in got} == {0}
     assert sorted((r.vec_id, r.n_links) for r in got) == [(i, 12 if i in (0, 23) else 11) for i in range(24)]
+
+
+def test_audit_goes_on_until_it_sees_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "AUDIT", 5)
+    rows = [(i, np.eye(40)[i].tolist(), 1) for i in range(40)] + [(40, (np.eye(40)[7] + 0.01).tolist(), 1)]
+    nodes = vector_dedup.unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    none = spark.createDataFrame([], "id long, component long")
+    missed = vector_dedup.missed_links(nodes, none, 0.98, 0)
+    assert {frozenset((r.id, r.other)) for r in missed.collect()} == {frozenset((7, 40))}
+    assert vector_dedup.missed_links(nodes, spark.createDataFrame([(7, 7), (40, 7)], none.schema), 0.98, 0) is None
