@@ -46,3 +46,11 @@ def test_audit_goes_on_until_it_sees_links(spark, monkeypatch):
     missed = vector_dedup.missed_links(nodes, none, 0.98, 0)
     assert {frozenset((r.id, r.other)) for r in missed.collect()} == {frozenset((7, 40))}
     assert vector_dedup.missed_links(nodes, spark.createDataFrame([(7, 7), (40, 7)], none.schema), 0.98, 0) is None
+
+
+def test_large_components_that_touch(spark):
+    degrees = [k / 10 for k in range(12)] + [12.5 + k / 10 for k in range(12)]  # only 1.1 and 12.5 are near enough
+    rows = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))], 1) for i, d in enumerate(degrees)]
+    nodes = vector_dedup.unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    groups = spark.createDataFrame([(i, i // 12 * 12) for i in range(24)], "id long, component long")
+    assert [(r.id, r.other) for r in vector_dedup.links_between(nodes, groups, 0.98).collect()] == [(11, 12)]
