@@ -110,12 +110,12 @@ def add_owner(known, first: int, last: int, k: int) -> Callable[[pa.Table, pa.Ta
         scores[old[0], old[1]] = old[2]
         codes, places, often = np.frombuffer(postings["owned"][0].as_py(), "<i4").reshape(3, -1).astype(np.int64)
         parts = weights[codes] * (1_000_000_000 * often // (1000 * often + 8 * scale[places]))
-        rest = np.zeros(len(asked), np.int64)
+        begin, rest = np.searchsorted(codes, np.arange(first, last + 1)).tolist(), np.zeros(len(asked), np.int64)
         for i, terms in enumerate(asked):
             for term, times in terms.items():
                 if first <= term < last:
-                    a, b = np.searchsorted(codes, (term, term + 1))
-                    scores[i, places[a:b]] += times * parts[a:b]
+                    a, b = begin[term - first], begin[term - first + 1]
+                    scores[i][places[a:b]] += times * parts[a:b]
                 elif term >= last:
                     rest[i] += times * weights[term] * 1_000_000  # no document gets more for a term
         if len(length) > k:
