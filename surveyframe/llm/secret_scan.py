@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,11 +31,13 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "sec
              "accesskey": 1.0, "apikey": 1.0, "token": 0.8, "authkey": 0.9, "signingkey": 0.9, "encryptionkey": 0.9}
 _MAY_BE_SENSITIVE = "(?i)pass|pwd|secret|credential|token|key"
 _PLACEHOLDER = re.compile(r"(?i)example|changeme|change_me|placeholder|your[_-]|dummy|redacted|x{6}|\*{3}|<.*>|\$\{.*\}|%\(")
-_LEXEME = re.compile(r"""(?P<text>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')
-                     |(?P<word>[A-Za-z0-9_$+/~@\#%&*.-]+(?:=+(?=[\s,;"')\]}]|$))?)
+_QUOTED = {'"': r'"(?:[^"\\\n]|\\.)*"', "'": r"'(?:[^'\\\n]|\\.)*'"}
+_REST = r"""          |(?P<word>[A-Za-z0-9_$+/~@\#%&*.-]+(?:=+(?=[\s,;"')\]}]|$))?)
                      |(?P<is>=>|:=|(?<![=!<>:])=(?!=)|:(?![:/]))
                      |(?P<break>[\n;,{}])
-                     |(?P<other>\S)""", re.X)
+                     |(?P<other>\S)"""
+# Keyed by the quotes that have no end on a line: to try them again would take time and find nothing.
+_LEXEMES = {open_: re.compile(f"(?P<text>{'|'.join(p for q, p in _QUOTED.items() if q not in open_) or '(?!)'}){_REST}", re.X) for open_ in ("", '"', "'", "\"'", "'\"")}
 _NAME = re.compile(r"[A-Za-z_$][\w$.-]*", re.A)
 _CONTROL = {"if", "elif", "else", "while", "for", "case", "default", "with", "except", "switch"}  # a colon after these starts a statement
 _TYPES = {"str", "string", "bytes", "text", "char", "any", "object", "none", "null", "undefined"}
@@ -62,6 +66,19 @@ def strength(literal: str) -> float:
     return min(1.0, len(set(literal)) / 12) * (0.7 + 0.1 * classes)
 
 
+def lexemes(text: str) -> Iterator[re.Match]:
+    """Quoted texts, words, assignment signs, ends of statements, and single other characters."""
+    unclosed = ""
+    m = _LEXEMES[unclosed].search(text)
+    while m:
+        yield m
+        if m[0] == "\n":
+            unclosed = ""
+        elif m.lastgroup == "other" and m[0] in _QUOTED and m[0] not in unclosed:
+            unclosed += m[0]
+        m = _LEXEMES[unclosed].search(text, m.end())
+
+
 def assignments(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]], list[str]]]:
     """``(name, literals, names)`` of each assignment: the literals on its right side with their places, and the names there.
 
@@ -73,7 +90,7 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[str, int, int]], li
     targets, literals, names = [], [], []
     colon = control = False  # whether the targets stand before a colon, and after a statement's keyword
     last = subscript = None  # the lexeme before, and a quoted name after an opening bracket
-    for m in _LEXEME.finditer(text):
+    for m in lexemes(text):
         kind, previous, last = m.lastgroup, last, m[0]
         if subscript and m[0] == "]":
             before, subscript = subscript, None
@@ -120,12 +137,11 @@ def named_literals(text: str, threshold: float = 0.5) -> list[tuple[int, str, in
     for name, literals, names in assignments(text):
         value.setdefault(name, []).extend(literals)
         taken_from.setdefault(name, []).extend(names)
-    found = set()
-    for name in value:
-        weight = sensitivity(name)
-        if not weight:
-            continue
-        seen, todo = {name}, [name]
+    found, seen = set(), set()
+    # The most sensitive names come first, so whatever was seen has its greatest weight already.
+    for weight, name in sorted(((sensitivity(n), n) for n in value), reverse=True):
+        todo = [name] if weight and name not in seen else []
+        seen.update(todo)
         while todo:
             at = todo.pop()
             found.update((a, "literal", b) for literal, a, b in value[at] if literal not in value and weight * strength(literal) >= threshold)
@@ -143,10 +159,14 @@ def secret_spans(text: str | None) -> list[tuple[int, str, int]]:
     """
     if not text:
         return []
-    found = patterned(text)
+    found = sorted(patterned(text))
+    starts, reach = [a for a, _, _ in found], list(accumulate((b for _, _, b in found), max))
+    taken = 0
     for start, kind, end in named_literals(text):
-        if not any(start < b and a < end for a, _, b in found):
+        before = bisect_left(starts, end)
+        if start >= taken and not (before and reach[before - 1] > start):
             found.append((start, kind, end))
+            taken = end
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1])))
 
 
