@@ -11,6 +11,7 @@ Everything here is built from SQL functions.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 from surveyframe.sources.tables import read_table
 
 ROUNDS = 8
+PIECE = 12  # characters of a mail address that are permuted as one number
+LONGEST_PART = 253  # of a mail address
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365  # dates are permuted within the 73,000 days from the first on
 KEY_SETTING = "surveyframe.pseudonyms.key"
 
 PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?![\w-])"
          r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?![\w-])|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\w-])")
-MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# A domain has at most 127 parts; without that bound a long row of them overflows the stack.
+MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}"
 # Bank account numbers have a fixed length in each country, so that a number or word behind one is not taken for its end.
 COUNTRIES = {15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
              22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
@@ -92,14 +96,19 @@ def digits_of(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
 
-def put_digits(found: Column, digits: Column) -> Column:
-    """``found`` with its digits replaced, one by one, by as many others; everything between them stays."""
+def put_back(found: Column, symbols: Column, replaced: Callable[[Column], Column]) -> Column:
+    """``found`` with the characters that meet ``replaced`` exchanged, one by one, for as many others; everything between them stays."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
-    return let(digits, lambda d: F.aggregate(F.split(found, ""), start, lambda s, c: F.when(
-        c.between("0", "9"), F.struct(F.concat(s["out"], F.substring(d, s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")),
+    return let(symbols, lambda d: F.aggregate(F.split(found, ""), start, lambda s, c: F.when(
+        replaced(c), F.struct(F.concat(s["out"], F.substring(d, s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")),
     ).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))), lambda s: s["out"]))
 
 
+def put_digits(found: Column, digits: Column) -> Column:
+    """``found`` with its digits replaced."""
+    return put_back(found, digits, lambda c: c.between("0", "9"))
+
+
 def luhn(digits: Column) -> Column:
     """The Luhn sum of a number; those with a valid check digit have a multiple of 10."""
     n = F.length(digits)
@@ -221,15 +230,35 @@ def date(key: str, found: Column) -> Column:
     return F.when(day.between(0, YEARS * DAYS - 1), text).otherwise(found)
 
 
+def permute_letters(key: str, kind: Column, text: Column) -> Column:
+    """Permute the texts of small letters and digits of the same length, piece by piece; ``kind`` and all other pieces steer each piece."""
+    powers = F.array(*[F.lit(36**i) for i in range(PIECE // 2 + 1)])
+
+    def turn(text: Column, at: Column) -> Column:
+        before, piece, after = F.substring(text, F.lit(1), at), F.substring(text, at + 1, F.lit(PIECE)), F.substring(text, at + PIECE + 1, F.length(text))
+        half = F.floor(F.length(piece) / 2).cast("int")
+        fresh = permute(key, F.concat_ws("/", kind, before, after), F.conv(piece, 36, 10).cast("long"),
+                        F.element_at(powers, F.length(piece) - half + 1), F.element_at(powers, half + 1))
+        return F.concat(before, F.lpad(F.lower(F.conv(fresh.cast("string"), 10, 36)), F.length(piece), "0"), after)
+
+    return F.when(text == "", text).otherwise(F.aggregate(F.sequence(F.lit(0), F.length(text) - 1, F.lit(PIECE)), text, turn))
+
+
 def mail(key: str, found: Column) -> Column:
-    """Letters from a digest in place of the name and the domain below its last part, as many as before."""
+    """Permute the letters and digits of the name, and those of the domain below its last part; case does not matter.
+
+    Longer parts than an address may have get letters from a digest.
+    """
     whole = F.lower(found)
     domain = F.regexp_extract(whole, "@(.*)[.]", 1)
 
-    def letters(value: Column, n: Column) -> Column:
-        return F.translate(F.substring(F.repeat(digest(key, F.lit("mail"), value), F.floor(n / 64).cast("int") + 1), F.lit(1), n), "0123456789", "ghijklmnop")
+    def renewed(part: Column, kind: Column) -> Column:
+        letters = F.regexp_replace(part, "[^a-z0-9]", "")
+        spelled = F.substring(F.repeat(digest(key, kind, part), F.floor(F.length(part) / 64).cast("int") + 1), F.lit(1), F.length(part))
+        return F.when(F.length(part) <= LONGEST_PART, put_back(part, permute_letters(key, kind, letters), lambda c: c.between("0", "9") | c.between("a", "z"))).otherwise(spelled)
 
-    return F.concat(letters(whole, F.instr(found, "@") - 1), F.lit("@"), letters(domain, F.length(domain)), F.regexp_extract(found, "[.][A-Za-z]+$", 0))
+    return F.concat(renewed(F.substring_index(whole, "@", 1), F.concat(F.lit("mail@"), domain)), F.lit("@"), renewed(domain, F.lit("domain")),
+                    F.regexp_extract(found, "[.][A-Za-z]+$", 0))
 
 
 def pseudonym(key: str, found: Column) -> Column:
@@ -256,10 +285,18 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", F.when(text.rlike(MAY_BE_PERSONAL) & text.rlike(PERSONAL), rebuilt).otherwise(text))
 
 
+def session_key(spark: SparkSession) -> str:
+    """The key in the session's settings; without one, a public word and a warning."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{KEY_SETTING} is not set: the pseudonyms use a public key, and anyone can undo them", stacklevel=2)
+    return key or "public"
+
+
 def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents' texts with personal data replaced, under the key in the session setting ``surveyframe.pseudonyms.key``.
 
     Without that setting the key is a fixed word: links and formats are the same, but anyone can undo it.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, spark.conf.get(KEY_SETTING, "public"))
+    return pseudonymise(docs, session_key(spark))

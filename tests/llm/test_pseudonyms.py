@@ -50,7 +50,7 @@ def test_formats_stay_valid(spark):
     social, address, mail = replaced(spark, ["123-45-6789", "from 10.20.30.255.", "a.b.78@mail6.example.com, x"])
     assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", social) and social != "123-45-6789"
     assert address[:5] == "from " and address[-1] == "." and all(int(x) < 256 for x in address[5:-1].split("."))
-    assert re.fullmatch(r"[a-p]{6}@[a-p]{13}\.com, x", mail)
+    assert re.fullmatch(r"[a-z0-9]\.[a-z0-9]\.[a-z0-9]{2}@[a-z0-9]{5}\.[a-z0-9]{7}\.com, x", mail)
 
 
 def test_day_first_dates(spark):
@@ -85,3 +85,19 @@ def test_all_else_stays(spark):
     docs = spark.createDataFrame([(1, "1.1.1.1", "1.1.1.1")], "doc_id long, text string, found string")
     assert pseudonymise(docs, "k").first().found == "1.1.1.1" != pseudonymise(docs, "k").first().text
     assert pseudonymise(docs.limit(0), "k").count() == 0
+
+
+def test_mail_names_never_collide(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    names = [a + b for a in letters for b in letters] + ["ab.c", "a.bc", "first.last-name+tag_of_some_length", "x" * 300]
+    got = replaced(spark, [f"{n}@example.org" for n in names])
+    assert len({g.split("@")[0] for g in got}) == len(names) and len({g.split("@")[1] for g in got}) == 1
+    assert [len(g) for g in got] == [len(n) + 12 for n in names]
+    domains = replaced(spark, [f"me@{a}{b}.fr" for a in letters for b in letters])
+    assert len({d.split("@")[1] for d in domains}) == 36 * 36
+    assert replaced(spark, ["Me@Example.org"]) == replaced(spark, ["me@example.org"])
+
+
+def test_long_rows_of_parts(spark):
+    got = replaced(spark, ["x@" + "b." * 20_000 + "com", "x" * 100_000 + "@b.com", "1 " * 30_000, "1." * 30_000, "+1" * 30_000])
+    assert [len(g) for g in got] == [40_005, 100_006, 60_000, 60_000, 60_000]
