@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveyframe.llm.language import UNKNOWN, fit_languages, identify_languages
 from surveyframe.llm.packing import pack_documents
-from surveyframe.llm.pseudonyms import KEY_SETTING, pseudonymise
+from surveyframe.llm.pseudonyms import pseudonymise, session_key
 from surveyframe.llm.quality import fit_quality, score_quality
 from surveyframe.llm.simhash import near_duplicates
 from surveyframe.llm.store import written
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with pseudonyms under the session's key."""
-    return pseudonymise(docs, spark.conf.get(KEY_SETTING, "public"))
+    return pseudonymise(docs, session_key(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
