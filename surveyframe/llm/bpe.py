@@ -25,6 +25,7 @@ from surveyframe.sources.tables import read_table
 
 FREQUENT_WORDS = 1 << 18
 FREQUENT_LENGTH = 32  # characters; with the number of words, this bounds what every task holds
+SLICE = 2 << 20  # bytes of texts or ids that a task works on at a time
 
 
 def id_type(tokenizer_json: str) -> str:
@@ -38,7 +39,7 @@ def word_table(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in row_slices(batch.column(0), 12 << 20):
+            for texts in row_slices(batch.column(0), SLICE):
                 _, codes, words = split_words(texts)
                 yield pa.record_batch([words, pa.array(np.bincount(codes, minlength=len(words)))], names=["word", "n"])
 
@@ -73,7 +74,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         """Each word that is not frequent, with its document and its position there."""
         for batch in batches:
             done = 0
-            for texts in row_slices(batch.column(2)):
+            for texts in row_slices(batch.column(2), SLICE):
                 counts, places, codes, words = look_up(texts)
                 gaps = np.flatnonzero(places == len(known.value[0]))
                 ends = np.cumsum(counts)
@@ -88,7 +89,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             done = 0
-            for texts in row_slices(batch.column(2)):
+            for texts in row_slices(batch.column(2), SLICE):
                 counts, places, _, _ = look_up(texts)
                 ends = np.cumsum(counts)
                 # Bytes of the same weight stand together: the upper ones are mostly zero.
@@ -102,8 +103,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         sizes = np.append(pc.binary_length(frequent).to_numpy(zero_copy_only=False) // kind.itemsize, 0).astype(np.int64)
         pool, unpack = np.frombuffer(b"".join(frequent.to_pylist()), kind), zstandard.ZstdDecompressor()
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 100):
+                rows = batch.slice(start, 100)
                 places = []
                 for packed in rows.column(1).to_pylist():
                     planes = np.frombuffer(unpack.decompress(packed), np.uint8).reshape(3, -1).astype(np.int64)
@@ -155,7 +156,7 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in row_slices(batch.column(1)):
+            for ids in row_slices(batch.column(1), SLICE):
                 done = ids.offset - batch.column(1).offset
                 text = joined_strings(ids, pieces.value).cast(pa.string())
                 yield pa.record_batch([batch.column(0).slice(done, len(ids)), ids, text], names=["doc_id", "ids", "text"])
@@ -171,7 +172,7 @@ def encoding_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in row_slices(batch.column(1)):
+            for ids in row_slices(batch.column(1), SLICE):
                 text, numbers = ([hashlib.sha256(x.as_buffer()).hexdigest() for x in joined_strings(ids, strings)] for strings in shared.value)
                 yield pa.record_batch([batch.column(0).slice(ids.offset - batch.column(1).offset, len(ids)), pc.divide(pc.binary_length(ids), 4).cast(pa.int64()),
                                        pa.array(numbers, pa.string()), pa.array(text, pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
