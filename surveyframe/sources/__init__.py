@@ -1,10 +1,10 @@
 """Reading the survey tables and file listings, and writing results."""
 
 from surveyframe.sources.tables import SurveyTables, read_table
-from surveyframe.sources.files import flag_existing, list_files, zip_members
+from surveyframe.sources.files import archive_index, flag_existing, list_files, zip_members
 from surveyframe.sources.indicators import read_indicators
 from surveyframe.sources.records import read_listed, read_records
 from surveyframe.sources.sinks import write_csv, write_table
 
-__all__ = ["SurveyTables", "read_table", "list_files", "zip_members", "flag_existing", "read_indicators",
+__all__ = ["SurveyTables", "read_table", "list_files", "archive_index", "zip_members", "flag_existing", "read_indicators",
            "read_records", "read_listed", "write_csv", "write_table"]

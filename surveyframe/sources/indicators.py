@@ -2,59 +2,43 @@
 
 Each file holds one indicator; its base name is the indicator's short name.
 The header line (after ``skip`` preamble lines) names the country and
-indicator columns and one column per year.  Files are grouped by header and
-each group is scanned once; preamble and header rows are dropped by content,
-so no line numbers are needed.  The result has the layout of the indicator
-series table: ``indicator_file``, ``country_name``, ``country_code``,
-``indicator_name``, ``indicator_code`` and ``y<year>`` doubles.
+indicator columns and one column per year.  The result has the layout of the
+indicator series table: ``indicator_file``, ``country_name``,
+``country_code``, ``indicator_name``, ``indicator_code`` and ``y<year>``
+doubles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from surveyframe.sources.records import header_columns, read_headers
+from surveyframe.sources.records import header_of, read_records
 
 ID_COLUMNS = {"country name": "country_name", "country code": "country_code", "indicator name": "indicator_name",
               "indicator code": "indicator_code"}
 
 
+def header_names(files: DataFrame, path_col: str = "path_unix", skip: int = 0) -> list[str]:
+    """The distinct column names of all the files."""
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"name": sorted({n for p in batch[path_col] for n in header_of(p, skip)})}, dtype="object")
+
+    return [r.name for r in files.select(path_col).mapInPandas(names, "name string").distinct().collect()]
+
+
 def read_indicators(spark: SparkSession, files: DataFrame, skip: int = 3, path_col: str = "path_unix") -> DataFrame:
     """Read the indicator files listed in ``files`` (one path per row) into the wide series layout.
 
     Every year that any file has a column for gives a column; it is null for files without it.
     """
-    groups = read_headers(files.select(path_col), path_col, line=skip).groupBy("header") \
-        .agg(F.collect_list(path_col).alias("paths")).collect()
-    years = sorted({int(n) for g in groups if g.header is not None for n in header_columns(g.header) if n.isdecimal()})
-    parts = []
-    for g in groups:
-        if g.header is None:
-            continue
-        names = header_columns(g.header)
-        schema = StructType([StructField(f"__c{i}", StringType()) for i in range(len(names))])
-        raw = spark.read.schema(schema).option("header", False).option("escape", '"').option("multiLine", True).csv(list(g.paths)) \
-            .withColumn("__file", F.col("_metadata.file_name"))
-        idx = {n: i for i, n in enumerate(names)}
-        code_col = f"__c{idx['country code']}"
-        data = raw.filter(F.col(code_col).isNotNull() & (F.col(code_col) != "Country Code")
-                          & F.col(f"__c{idx['indicator code']}").isNotNull())
-        year_cols = []
-        for y in years:
-            src = idx.get(str(y))
-            year_cols.append((F.col(f"__c{src}").try_cast("double") if src is not None
-                              else F.lit(None).cast("double")).alias(f"y{y}"))
-        parts.append(data.select(
-            F.regexp_replace("__file", r"\.[^.]*$", "").alias("indicator_file"),
-            *[F.col(f"__c{idx[k]}").alias(v) for k, v in ID_COLUMNS.items()],
-            *year_cols))
-    if not parts:
-        fields = ["indicator_file", *ID_COLUMNS.values()]
-        return spark.createDataFrame([], StructType([StructField(f, StringType()) for f in fields])).select(
-            *fields, *[F.lit(None).cast("double").alias(f"y{y}") for y in years])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    years = sorted(int(n) for n in header_names(files, path_col, skip) if n.isdecimal())
+    rows = read_records(spark, files, [*ID_COLUMNS, *map(str, years)], path_col, keep=(), source_col="__file", skip=skip)
+    return rows.filter(F.col("country code").isNotNull() & (F.col("indicator code") != "")).select(
+        F.regexp_extract("__file", r"([^/]*?)(\.[^./]*)?$", 1).alias("indicator_file"),
+        *[F.nullif(F.col(c), F.lit("")).alias(name) for c, name in ID_COLUMNS.items()],
+        *[F.col(str(y)).try_cast("double").alias(f"y{y}") for y in years])

@@ -8,7 +8,11 @@ own folder and the write stays parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from surveyframe.session import shared_dir
 
 
 def write_csv(df: DataFrame, path: str, by: str | list[str] | None = None, null: str = "", single: bool = False) -> None:
@@ -48,3 +52,33 @@ def write_table(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
     (writer.partitionBy(by) if by else writer).parquet(path)
     # The schema is given, so that folder names such as '12.10' stay text.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as read back from a new folder in the session's shared folder.
+
+    What follows starts from committed files: nothing is computed twice, and a
+    lost executor costs no more than the step that was running.
+    """
+    return write_table(df, f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}")
+
+
+def _snapshots(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the finished snapshots under a folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in store.listStatus(path)] if store.exists(path) else []
+    return sorted(int(n) for n in names if n.isdecimal() and store.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS")))
+
+
+def latest_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The last finished snapshot of a table that is kept under ``folder``; empty if there is none."""
+    done = _snapshots(spark, folder)
+    return spark.read.schema(schema).parquet(f"{folder}/{done[-1]}") if done else spark.createDataFrame([], schema)
+
+
+def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
+    """Write the next snapshot and return it as read back; earlier ones stay, so ``df`` may be built from them."""
+    done = _snapshots(df.sparkSession, folder)
+    return write_table(df, f"{folder}/{done[-1] + 1 if done else 0}")

@@ -7,12 +7,13 @@ import tempfile
 import zipfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from surveyframe.functions.text import whole_number
 from surveyframe.operators.relational import sum_by
-from surveyframe.sources.files import flag_existing, list_files
+from surveyframe.sources.files import archive_index, flag_existing, list_files
 from surveyframe.sources.indicators import read_indicators
-from surveyframe.sources.records import read_listed, read_records
+from surveyframe.sources.records import read_files, read_listed, read_records
 from surveyframe.sources.sinks import write_csv
 from tests.oracle import rows_of
 
@@ -65,13 +66,22 @@ def test_read_listed_reports_missing_files(spark):
     path = os.path.join(root, "7.XX.REC01.csv")
     with open(path, "w") as f:
         f.write("CASEID,V012\n  1  2,30\n  1  3,\n")
-    listing = list_files(spark, root)
-    requests = spark.createDataFrame([(path, 7, "a"), (os.path.join(root, "missing.csv"), 8, "b")],
+    archive, damaged = os.path.join(root, "9.ZIP"), os.path.join(root, "10.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("9.XX.REC01.csv", "V012,CASEID\n31,9\n")
+        z.writestr("long.csv", "CASEID\n" + "".join(f"{i * 7919 % 99991}\n" for i in range(300_000)))
+    whole = bytearray(open(archive, "rb").read())
+    place = whole.index(b"long.csv") + 400_000
+    whole[place:place + 50] = bytes(50)
+    with open(damaged, "wb") as f:
+        f.write(whole)
+    requests = spark.createDataFrame([(path, 7, "a"), (os.path.join(root, "missing.csv"), 8, "b"), (archive + "/9.XX.REC01.csv", 9, "c"),
+                                      (archive + "/none.csv", 10, "d"), (damaged + "/long.csv", 11, "e"), (damaged + "/9.XX.REC01.csv", 12, "f"), (None, 13, "g")],
                                      "path string, survey_num long, tag string")
-    rows, rejects = read_listed(spark, requests, listing, ["caseid", "v012", "v005"])
+    rows, rejects = read_listed(requests, ["caseid", "v012", "v005"])
     got = sorted((r.survey_num, r.tag, r.caseid, r.v012, r.v005) for r in rows.collect())
-    assert got == [(7, "a", "  1  2", "30", None), (7, "a", "  1  3", "", None)]
-    assert [r.survey_num for r in rejects.collect()] == [8]
+    assert got == [(7, "a", "  1  2", "30", None), (7, "a", "  1  3", "", None), (9, "c", "9", "31", None), (12, "f", "9", "31", None)]
+    assert sorted((r.survey_num, bool(r.read_error)) for r in rejects.collect()) == [(8, True), (10, True), (11, True), (13, True)]
 
 
 def test_directory_requests_and_source_tags(spark):
@@ -105,6 +115,46 @@ def test_records_with_wide_headers_quotes_and_odd_paths(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, " 7 1", 'say "hi", ok\nand more', "", None)]
 
 
+def test_one_pass_reads_any_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\ufeff"CASE\nID", V1 ,x\r\n"1","a\r\nb",""\r\n2\r\n\r\n3,c,d,e\r\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_bytes(b"x,v1,V1\n\xe9,1,2\n")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "names only.csv").write_text("v1,x\n")
+    parts = tmp_path / "parts.csv"
+    parts.mkdir()
+    for name in ("part-0", "part-1"):
+        (parts / name).write_text(f"v1\n{name}\n")
+    (parts / "_SUCCESS").write_text("")
+    files = spark.createDataFrame([(str(p), p.name) for p in tmp_path.iterdir()], "path_unix string, x string")
+    rows = read_files(files, ["case\nid", "V1", "x"]).select(F.col("case\nid"), "V1", "x", "read_error").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([("1", "a\r\nb", "", None), ("2", "", "", None), ("3", "c", "d", None), (None, "1", "\ufffd", None),
+                                                        (None, "part-0", None, None), (None, "part-1", None, None)], key=str)
+
+
+def test_archive_index_opens_only_changed_archives(spark, tmp_path):
+    folder, kept = tmp_path / "deep" / "er" / "est", str(tmp_path.parent / f"{tmp_path.name}-index")
+    folder.mkdir(parents=True)
+    for name in ("a", "b", "gone"):
+        with zipfile.ZipFile(folder / f"{name}.zip", "w") as z:
+            z.writestr(f"{name}.csv", "x")
+    (folder / "bad.zip").write_text("no archive")
+    first = archive_index(list_files(spark, str(tmp_path)), kept).collect()
+    assert {r.archive.rsplit("/", 1)[1]: r.member_path and r.member_path.rsplit("/", 1)[1] for r in first} == {"a.zip": "a.csv", "b.zip": "b.csv", "gone.zip": "gone.csv", "bad.zip": None}
+    assert {r.archive.rsplit("/", 1)[1] for r in first if r.read_error} == {"bad.zip"}
+    date = os.stat(folder / "a.zip")
+    whole = (folder / "a.zip").read_bytes()
+    (folder / "a.zip").write_bytes(b"?" * len(whole))  # same size and date: taken from the index
+    os.utime(folder / "a.zip", ns=(date.st_atime_ns, date.st_mtime_ns))
+    with zipfile.ZipFile(folder / "b.zip", "w") as z:
+        z.writestr("new.csv", "x")
+        z.writestr("newer.csv", "x")
+    listing = list_files(spark, str(tmp_path)).filter("path_filename != 'gone.zip'")
+    second = archive_index(listing, kept)
+    assert sorted(r.member_path.rsplit("/", 1)[1] for r in second.filter("member_path is not null").collect()) == ["a.csv", "new.csv", "newer.csv"]
+    asks = spark.createDataFrame([(f"{folder}/a.zip/a.csv",), (f"{folder}/gone.zip/gone.csv",)], "p string")
+    assert [r.exists for r in flag_existing(asks, "p", listing, index=second).orderBy("p").collect()] == [True, False]
+
+
 def test_per_survey_output_follows_the_data(spark, tmp_path):
     out = str(tmp_path / "out")
     rows = spark.range(0, 4000, 1, 16).selectExpr("id", "id % 5 as survey_num")
