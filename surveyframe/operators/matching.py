@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyframe.operators.relational import first_per_group
+from surveyframe.sources.sinks import staged
 
 
 def _pairs(left_on: Sequence[str], right_on: Sequence[str] | None) -> list[tuple[str, str]]:
@@ -98,20 +100,31 @@ def match_sets(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_
     )
 
 
+def latest_values(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per group with, for each column on its own, the last non-null value in the order of ``order``.
+
+    Nulls come first in the order, and of rows with the same place the greatest
+    value counts.  Each task folds its own rows before the shuffle.
+    """
+    columns = [c for c in df.columns if c not in by] if columns is None else columns
+    last = [F.max(F.when(F.col(c).isNotNull(), F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order)], F.col(c).alias("value"))))["value"].alias(c) for c in columns]
+    return df.groupBy(*by).agg(*last)
+
+
 def merge_accumulate(left: DataFrame, rights: Sequence[DataFrame], on: Sequence[str],
-                     conflict: str = "right") -> DataFrame:
+                     conflict: str = "right", order: Sequence[str] = ()) -> DataFrame:
     """Fold every matching sparse right row onto its left row.
 
-    The right rows are unioned by name and reduced to one row per key, each
-    column taking any non-null value among that key's rows (the greatest, so
-    the result is deterministic).  On a name clash the right value wins with
-    ``conflict='right'`` when it is not null, else the left value is kept.
+    Each column takes its last non-null value, first by ``order`` (columns of
+    the right rows), then by the place of the right table in ``rights``.  On a
+    name clash the right value wins with ``conflict='right'`` when it is not
+    null, else the left value is kept.
     """
-    union = rights[0]
-    for r in rights[1:]:
-        union = union.unionByName(r, allowMissingColumns=True)
-    cols = [c for c in union.columns if c not in on]
-    folded = union.groupBy(*on).agg(*[F.max(c).alias(f"__m_{c}") for c in cols])
+    union = rights[0].withColumn("__from", F.lit(0))
+    for i, r in enumerate(rights[1:], 1):
+        union = union.unionByName(r.withColumn("__from", F.lit(i)), allowMissingColumns=True)
+    cols = [c for c in union.columns if c not in on and c != "__from"]
+    folded = latest_values(union, on, [*order, "__from"], cols).withColumnsRenamed({c: f"__m_{c}" for c in cols})
     joined = left.join(folded, list(on), "left")
     out = []
     for c in left.columns:
@@ -160,32 +173,51 @@ def explode_list(df: DataFrame, col: str, index: str | None = None, conflict: st
 
 def nearest_join(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_on: Sequence[str],
                  left_pos: str, right_pos: str, per: Sequence[str] = (), values: Sequence[str] = ("value",),
-                 max_dist: int | None = None) -> DataFrame:
+                 max_dist: float | None = None) -> DataFrame:
     """Two-sided as-of join: per left row (and per value of the right's ``per`` columns) the right row whose
     position is nearest; ties go to the lower position.  Adds ``<value>`` columns, ``pos_used`` and
-    ``offset`` (right position minus left position).  Left rows with a null position or no candidate give
-    no row.
-
-    The equi-join on ``left_on``/``right_on`` must bound the candidates of a
-    left row (for example a country's series of yearly values); the pick is a
-    grouped ``min`` over (distance, position, values), pre-aggregated before
-    its shuffle.
+    ``offset`` (right position minus left position).  Rows with a null key or position match nothing, and left
+    rows without a match give no row.
+
+    No left row meets a right one: the positions of both sides are sorted into
+    one line and the last right row is carried along it, forwards and
+    backwards.  The line is dealt out by ranges, so a key that holds most rows
+    spreads over many tasks, and what a range needs from its neighbours is
+    carried across their borders.
     """
-    lcols = left.columns
-    r = right.select(*[F.col(c).alias(f"__r{i}") for i, c in enumerate(right_on)], *per,
-                     F.col(right_pos).alias("__rp"), *[F.col(v).alias(f"__v_{v}") for v in values])
-    cond = None
-    for i, c in enumerate(left_on):
-        e = F.col(c) == F.col(f"__r{i}")
-        cond = e if cond is None else cond & e
-    cand = left.filter(F.col(left_pos).isNotNull()).join(r, cond)
-    dist = F.abs(F.col("__rp") - F.col(left_pos))
+    keys = [f"__k{i}" for i in range(len(left_on))]
+    series, value = [*keys, *per], F.struct(F.col("__at").alias("pos"), *[F.col(v).alias(f"v{i}") for i, v in enumerate(values)])
+    real = " and ".join(f"{k} is not null" for k in [*keys, "__at"])
+    seen = (right.select(*[F.col(c).alias(k) for c, k in zip(right_on, keys)], *per, F.col(right_pos).alias("__at"), *dict.fromkeys(values))
+            .filter(real).groupBy(*series, "__at").agg(F.min(value).alias("__seen")))
+    asked = left.select(*[F.col(c).alias(k) for c, k in zip(left_on, keys)], F.col(left_pos).alias("__at")).filter(real).distinct()
+    asked = asked.join(seen.select(*series).distinct(), keys).withColumn("__seen", F.lit(None).cast(seen.schema["__seen"].dataType)).withColumn("__ask", F.lit(True))
+    line = seen.withColumn("__ask", F.lit(False)).unionByName(asked).repartitionByRange(*series, "__at").withColumn("__range", F.spark_partition_id())
+    line = staged(line, "positions")  # the ranges must not change from here on
+
+    def carried(order: Sequence[Column], ranges: Column, name: str) -> tuple[Column, DataFrame]:
+        """The last right row on the way within a range, and the one that each range takes over from those before it."""
+        within = Window.partitionBy(*series, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        before = Window.partitionBy(*series).orderBy(ranges).rowsBetween(Window.unboundedPreceding, -1)
+        edge = F.max_by if name == "__low" else F.min_by
+        edges = line.groupBy(*series, "__range").agg(edge("__seen", F.when(~F.col("__ask"), F.col("__at"))).alias("__edge"))
+        return F.last("__seen", True).over(within), edges.select(*series, "__range", F.last("__edge", True).over(before).alias(f"{name}_edge"))
+
+    low, low_edges = carried([F.col("__at"), F.col("__ask")], F.col("__range"), "__low")
+    high, high_edges = carried([F.desc("__at"), F.col("__ask")], F.desc("__range"), "__high")
+    same = lambda a, b: reduce(lambda x, y: x & y, (a[c].eqNullSafe(b[c]) for c in [*series, "__range"]))
+    found = line.withColumns({"__low": low, "__high": high}).filter("__ask")
+    edges = low_edges.join(high_edges.alias("h"), same(low_edges, high_edges)).select(*[low_edges[c] for c in low_edges.columns], "__high_edge")
+    found = found.join(edges, same(found, edges)).select(
+        *[found[c] for c in [*series, "__at"]], F.coalesce("__low", "__low_edge").alias("__low"), F.coalesce("__high", "__high_edge").alias("__high"))
+    down, up = F.col("__at") - F.col("__low.pos"), F.col("__high.pos") - F.col("__at")
+    best = found.select(*series, "__at", F.when(up.isNull() | (down <= up), F.col("__low")).otherwise(F.col("__high")).alias("__best"))
     if max_dist is not None:
-        cand = cand.filter(dist <= max_dist)
-    best = cand.groupBy(*lcols, *per).agg(F.min(F.struct(
-        dist.alias("d"), F.col("__rp").alias("p"), *[F.col(f"__v_{v}").alias(v) for v in values])).alias("__b"))
-    return best.select(*lcols, *per, *[F.col(f"__b.{v}").alias(v) for v in values],
-                       F.col("__b.p").alias("pos_used"), (F.col("__b.p") - F.col(left_pos)).alias("offset"))
+        best = best.filter(F.abs(F.col("__best.pos") - F.col("__at")) <= max_dist)
+    cond = reduce(lambda x, y: x & y, (left[c] == best[k] for c, k in zip([*left_on, left_pos], [*keys, "__at"])))
+    return left.join(best, cond).select(
+        *[left[c] for c in left.columns], *[best[c] for c in per], *[F.col(f"__best.v{i}").alias(v) for i, v in enumerate(values)],
+        F.col("__best.pos").alias("pos_used"), (F.col("__best.pos") - left[left_pos]).alias("offset"))
 
 
 def match_with_fallback(left: DataFrame, right: DataFrame, key: str, loose_on: Sequence[tuple[str, str]],

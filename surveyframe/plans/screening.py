@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.text import after_first_dot, leading_number, whole_number
-from surveyframe.operators.matching import carry_forward, coverage_tiers
+from surveyframe.operators.matching import carry_forward, coverage_tiers, latest_values
 from surveyframe.operators.relational import any_flags, classify, first_per_group
 from surveyframe.sources.tables import SurveyTables
 
@@ -569,3 +569,27 @@ FROM q LEFT JOIN a
   ON a.fc = CASE WHEN strpos(q.file_code, '.') > 0 THEN substr(q.file_code, strpos(q.file_code, '.') + 1) ELSE '' END
  AND a.nm = q.name
 """
+
+
+def current_details(catalog: DataFrame) -> DataFrame:
+    """One row per survey with the latest known value of each catalogue detail.
+
+    Rows are in the order of their retrieval, those without a date first, then
+    of their path; every detail is followed on its own.
+    """
+    return latest_values(catalog, ["survey_num"], ["retrieved_at", "output_path"]).select(catalog.columns)
+
+
+def survey_details_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest known details of every survey over repeated downloads."""
+    return current_details(SurveyTables(spark, base_dir).survey_catalog)
+
+
+def _last_known_sql(column: str) -> str:
+    return f"""(SELECT c.{column} FROM survey_catalog c WHERE c.survey_num = s.survey_num AND c.{column} IS NOT NULL
+        ORDER BY c.retrieved_at DESC NULLS LAST, c.output_path DESC LIMIT 1) AS {column}"""
+
+
+SURVEY_DETAILS_CURRENT_SQL = "SELECT survey_num, " + ", ".join(map(_last_known_sql, (
+    "country", "year", "info_page_url", "data_page_url", "download_url", "country_code_short", "file_name", "output_path", "survey_type", "api_id",
+    "retrieved_at"))) + " FROM (SELECT DISTINCT survey_num FROM survey_catalog) s"

@@ -9,8 +9,10 @@ own folder and the write stays parallel.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from surveyframe.session import shared_dir
 
@@ -54,6 +56,24 @@ def write_table(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def write_routed(df: DataFrame, by: str, routes: Sequence[str], path: str, order: Sequence[str]) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write every row to the folder of its route in one pass: ``({route: rows}, {route: number of rows})``.
+
+    ``by`` names the column with the route, which the written rows leave out.
+    Each route's files, read in the order of their names, are sorted by
+    ``order``.  A row with a route that is not listed fails the job.
+    """
+    seen = Observation()
+    counts = [F.count(F.when(F.col(by) == r, True)).alias(f"route_{i}") for i, r in enumerate(routes)]
+    rows = df.repartitionByRange(*order).sortWithinPartitions(by, *order).observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
+    numbers = [seen.get[f"route_{i}"] for i in range(len(routes))]
+    if sum(numbers) != seen.get["rows"]:
+        raise ValueError(f"{seen.get['rows'] - sum(numbers)} rows have none of the routes {', '.join(routes)}")
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return {r: written.filter(F.col(by) == r).drop(by) for r in routes}, dict(zip(routes, numbers))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` as read back from a new folder in the session's shared folder.
 

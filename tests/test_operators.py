@@ -37,6 +37,15 @@ def test_merge_accumulate_folds_sparse_rows(spark):
     assert left_wins == {1: ("L", "B"), 2: ("L2", "keep")}
 
 
+def test_the_latest_value_wins_not_the_greatest(spark):
+    left = spark.createDataFrame([(1, None), (2, "own")], "k int, a string")
+    r1 = spark.createDataFrame([(1, "z", 2015), (1, "", 2017), (1, None, 2018), (1, "y", None), (2, None, 2000)], "k int, a string, at int")
+    r2 = spark.createDataFrame([(1, "b", 2017)], "k int, a string, at int")
+    got = {r.k: r.a for r in merge_accumulate(left, [r1, r2], ["k"], order=["at"]).collect()}
+    assert got == {1: "b", 2: "own"}
+    assert {r.k: r.a for r in merge_accumulate(left, [r2, r1], ["k"], order=["at"]).collect()} == {1: "", 2: "own"}
+
+
 def test_join_collect_and_explode_round_trip(spark):
     left = spark.createDataFrame([(1, "p"), (2, "q")], "k int, name string")
     right = spark.createDataFrame([(1, 2000, 1.5), (1, 1999, 2.5)], "k int, year int, value double")

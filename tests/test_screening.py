@@ -21,6 +21,7 @@ CASES = [
     (s.survey_country_lookup, s.SURVEY_COUNTRY_LOOKUP_SQL),
     (s.treatment_label_guess, s.TREATMENT_LABEL_GUESS_SQL),
     (s.treatment_question_flags, s.TREATMENT_QUESTION_FLAGS_SQL),
+    (s.survey_details_current, s.SURVEY_DETAILS_CURRENT_SQL),
 ]
 
 
