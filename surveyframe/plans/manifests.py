@@ -322,25 +322,31 @@ def record_file_candidates(file_listing: DataFrame, locations: list[str] = TABLE
     ).filter(F.col("location").isNotNull() & (F.col("__sn") != "") & (F.col("__rec") != ""))
 
 
-def status_from_candidates(wanted: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Resolve wanted (file_code, survey_num, record_name) rows against candidate files.
+def candidate_ranges(candidates: DataFrame) -> DataFrame:
+    """The first and last path per survey, record and location: one file if they are equal, else several.
 
-    The first location with any match decides: one match is 'found', more are
+    Unlike counts, they stay the same when a file is listed again, and can be
+    folded with later ones.
+    """
+    return candidates.groupBy("__sn", "__rec", "location").agg(F.min("path_unix").alias("first_path"), F.max("path_unix").alias("last_path"))
+
+
+def status_from_ranges(wanted: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Resolve wanted (file_code, survey_num, record_name) rows against candidate files (see ``candidate_ranges``).
+
+    The first location with any match decides: one file is 'found', more are
     'ambiguous' (no fallback to the next location), none anywhere is
-    'missing'.  Candidates are counted per (survey, record, location) first, so
-    only small per-key counts meet the wanted rows.
+    'missing'.
     """
-    per_loc = candidates.groupBy("__sn", "__rec", "location").agg(
-        F.count(F.lit(1)).alias("n"), F.min("path_unix").alias("p"))
-    first = per_loc.groupBy("__sn", "__rec").agg(F.min(F.struct("location", "n", "p")).alias("__f"))
+    first = ranges.groupBy("__sn", "__rec").agg(F.min(F.struct("location", "first_path", "last_path")).alias("__f"))
     w = wanted.withColumn("__wsn", F.col("survey_num").cast("string"))
     out = w.join(first, (F.col("__wsn") == F.col("__sn")) & (F.col("record_name") == F.col("__rec")), "left")
-    found = F.col("__f").isNotNull()
+    single = F.col("__f.first_path") == F.col("__f.last_path")
     return out.select(
         "file_code", "survey_num", "record_name",
-        F.when(~found, "missing").when(F.col("__f.n") == 1, "found").otherwise("ambiguous").alias("status"),
+        F.when(F.col("__f").isNull(), "missing").when(single, "found").otherwise("ambiguous").alias("status"),
         F.col("__f.location").alias("location"),
-        F.when(F.col("__f.n") == 1, F.col("__f.p")).alias("path_unix"),
+        F.when(single, F.col("__f.first_path")).alias("path_unix"),
     )
 
 
@@ -354,7 +360,7 @@ def wanted_records(record_spec: DataFrame, records: list[str] = RESOLVED_RECORDS
 def resolve_files(record_spec: DataFrame, file_listing: DataFrame, locations: list[str] = TABLE_LOCATIONS,
                   records: list[str] = RESOLVED_RECORDS) -> DataFrame:
     """Input file per survey and record type, or 'missing' / 'ambiguous'; ``locations`` in search order."""
-    return status_from_candidates(wanted_records(record_spec, records), record_file_candidates(file_listing, locations))
+    return status_from_ranges(wanted_records(record_spec, records), candidate_ranges(record_file_candidates(file_listing, locations)))
 
 
 def resolve_record_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from surveyframe.session import shared_dir
 
@@ -92,13 +93,18 @@ def _snapshots(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(n) for n in names if n.isdecimal() and store.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS")))
 
 
-def latest_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The last finished snapshot of a table that is kept under ``folder``; empty if there is none."""
-    done = _snapshots(spark, folder)
+def latest_snapshot(spark: SparkSession, folder: str, schema: str | StructType, before: int | None = None) -> DataFrame:
+    """The last finished snapshot (of a number below ``before``) of a table kept under ``folder``; empty if there is none."""
+    done = [n for n in _snapshots(spark, folder) if before is None or n < before]
     return spark.read.schema(schema).parquet(f"{folder}/{done[-1]}") if done else spark.createDataFrame([], schema)
 
 
-def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
-    """Write the next snapshot and return it as read back; earlier ones stay, so ``df`` may be built from them."""
-    done = _snapshots(df.sparkSession, folder)
-    return write_table(df, f"{folder}/{done[-1] + 1 if done else 0}")
+def write_snapshot(df: DataFrame, folder: str, number: int | None = None) -> DataFrame:
+    """Write a snapshot, the next one by default, and return it as read back.
+
+    Earlier ones stay, so ``df`` may be built from them, and one that is not
+    finished when the job stops is never read.
+    """
+    if number is None:
+        number = max(_snapshots(df.sparkSession, folder), default=-1) + 1
+    return write_table(df, f"{folder}/{number}")

@@ -1,11 +1,12 @@
 """Incremental jobs on Structured Streaming: record-file resolution, availability flags, birth recode.
 
 All three follow one pattern.  A file stream feeds ``foreachBatch``; each
-micro-batch first writes what it brings to a state folder under its own
-``batch_id`` partition (overwriting that partition, so a replayed batch writes
-the same thing again), then recomputes the result only for the surveys the
-batch touched and replaces just those surveys' partitions of the result table
-(dynamic partition overwrite).  The streaming checkpoint records which input
+micro-batch first folds what it brings into the state and writes that as the
+snapshot of its own number, then recomputes the result only for the surveys
+the batch touched and replaces just those surveys' partitions of the result
+table (dynamic partition overwrite).  A snapshot has a few short rows per
+survey, so a batch costs the same however many came before it, and a replayed
+batch starts from the snapshot before its own and writes the same thing again.  The streaming checkpoint records which input
 files each batch consumed, so a stopped job restarts at the first unfinished
 batch: nothing is repeated into the result and nothing is lost.
 
@@ -18,15 +19,16 @@ subfolder of ``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surveyframe.functions.text import leading_number
 from surveyframe.operators.relational import salted_lookup
-from surveyframe.plans.manifests import record_file_candidates, status_from_candidates, wanted_records
+from surveyframe.plans.manifests import candidate_ranges, record_file_candidates, status_from_ranges, wanted_records
 from surveyframe.plans.recode import flatten_births
 from surveyframe.plans.screening import (
     AVAILABILITY_COLUMNS,
@@ -37,6 +39,7 @@ from surveyframe.plans.screening import (
     variable_labels,
 )
 from surveyframe.session import shared_dir
+from surveyframe.sources.sinks import latest_snapshot, write_snapshot
 from surveyframe.sources.tables import SurveyTables
 
 
@@ -92,17 +95,14 @@ def upsert_surveys(df: DataFrame, path: str) -> None:
     df.hint("rebalance", "survey_num").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("survey_num").parquet(path)
 
 
-def write_batch_state(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's state rows under its own partition, replacing a replay of the same batch."""
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+def fold_state(new: DataFrame, path: str, batch_id: int, by: list[str], folds: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """Fold a batch's rows into the state before it, one row per group, and write the result as the batch's own snapshot.
 
-
-def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stored per-batch state, with an explicit schema so batches that stored nothing still read as empty."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    ``batch_id`` of a row is the last batch that brought something for its group.
+    """
+    earlier = latest_snapshot(new.sparkSession, path, new.schema, batch_id)
+    both = earlier.unionByName(new).groupBy(*by)
+    return write_snapshot(both.agg(*[f(c).alias(c) for c, f in folds.items()], F.max("batch_id").alias("batch_id")).select(new.columns), path, batch_id)
 
 
 def read_result(spark: SparkSession, path: str, schema: StructType, columns: list[str]) -> DataFrame:
@@ -139,27 +139,25 @@ def maintain_file_resolution(spark: SparkSession, record_spec: DataFrame, listin
                              once: bool = True, max_files: int | None = None):
     """Keep the per-survey record-file resolution current as listing files arrive.
 
-    Each batch stores its candidate record files (with the survey number text
-    and record type), then re-resolves only the surveys it touched from all
-    candidates stored so far; the first batch resolves every survey, so
-    surveys without any file read 'missing'.  Status may move from missing to
-    found to ambiguous as files arrive.
+    The state has the first and last path of each survey, record and location.
+    A batch re-resolves only the surveys for which it brings record files; the
+    first one resolves every survey, so surveys without any file read
+    'missing'.  Status may move from missing to found to ambiguous as files
+    arrive; a file that is listed again changes nothing.
     """
     wanted = wanted_records(record_spec)
     schema = spark.read.parquet(listing_path).schema
-    candidates_path = f"{dirs.state}/candidates"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = record_file_candidates(batch).withColumn("batch_id", F.lit(batch_id))
-        write_batch_state(candidates.drop("batch_id"), candidates_path, batch_id)
-        stored = read_state(spark, candidates_path, candidates.schema)
+        new = candidate_ranges(record_file_candidates(batch)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        state = fold_state(new, dirs.state, batch_id, ["__sn", "__rec", "location"], {"first_path": F.min, "last_path": F.max})
         if batch_id == 0:
-            scope, relevant = wanted, stored
+            scope, relevant = wanted, state
         else:
-            touched = stored.filter(F.col("batch_id") == batch_id).select("__sn").distinct()
+            touched = state.filter(F.col("batch_id") == batch_id).select("__sn").distinct()
             scope = wanted.join(touched, F.col("survey_num").cast("string") == F.col("__sn"), "left_semi")
-            relevant = stored.join(touched, "__sn", "left_semi")
-        upsert_surveys(status_from_candidates(scope, relevant), dirs.result)
+            relevant = state.join(touched, "__sn", "left_semi")
+        upsert_surveys(status_from_ranges(scope, relevant), dirs.result)
 
     return run_stream(stream_reader(spark, listing_path, schema, max_files), handle, dirs.checkpoint, once)
 
@@ -195,24 +193,20 @@ def maintain_availability(spark: SparkSession, record_spec: DataFrame, child_hea
                           once: bool = True, max_files: int | None = None):
     """Keep per-dictionary fever and respiratory availability current as child health batches arrive.
 
-    A batch is reduced to one flag row per survey and stored; the flags of the
-    surveys it touched are the maximum over their stored rows, so they only
-    rise, and no finished survey's records are read again.  The first batch
+    The state has one row of flags per survey, which only rise, so no finished
+    survey's records are read again.  The first batch
     writes every dictionary (flags 0 where no rows arrived yet).
     """
     schema = spark.read.parquet(child_health_path).schema
     dictionary = _dictionary_rows(record_spec)
-    partials_path = f"{dirs.state}/flags"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("survey_num").agg(
-            F.max(fever_flag().cast("int")).alias("has_fever_data"), F.max(ari_flag().cast("int")).alias("has_ari_data"))
-        write_batch_state(partial, partials_path, batch_id)
-        stored = read_state(spark, partials_path, partial.withColumn("batch_id", F.lit(batch_id)).schema)
-        touched = stored.filter(F.col("batch_id") == batch_id).select("survey_num").distinct()
-        flags = stored.join(touched, "survey_num", "left_semi").groupBy("survey_num").agg(
-            F.max("has_fever_data").alias("has_fever_data"), F.max("has_ari_data").alias("has_ari_data"))
-        scope = dictionary if batch_id == 0 else dictionary.join(touched, "survey_num", "left_semi")
+        new = batch.groupBy("survey_num").agg(
+            F.max(fever_flag().cast("int")).alias("has_fever_data"), F.max(ari_flag().cast("int")).alias("has_ari_data"),
+            F.lit(batch_id).cast("long").alias("batch_id"))
+        state = fold_state(new, dirs.state, batch_id, ["survey_num"], {"has_fever_data": F.max, "has_ari_data": F.max})
+        flags = state.filter(F.col("batch_id") == batch_id).drop("batch_id")
+        scope = dictionary if batch_id == 0 else dictionary.join(flags, "survey_num", "left_semi")
         rows = scope.join(flags, "survey_num", "left").select(
             "file_code", "survey_num",
             F.coalesce("has_fever_data", F.lit(0)).cast("int").alias("has_fever_data"),
@@ -260,11 +254,10 @@ def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDi
     complete = f"{release_root}/complete"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("survey_num").agg(F.max("release").alias("release"))
-        write_batch_state(latest, f"{dirs.state}/releases", batch_id)
-        stored = read_state(spark, f"{dirs.state}/releases", latest.withColumn("batch_id", F.lit(batch_id)).schema)
-        earlier = stored.filter(F.col("batch_id") < batch_id).groupBy("survey_num").agg(F.max("release").alias("earlier"))
-        chosen = stored.filter(F.col("batch_id") == batch_id).join(earlier, "survey_num", "left") \
+        latest = batch.groupBy("survey_num").agg(F.max("release").alias("release"), F.lit(batch_id).cast("long").alias("batch_id"))
+        earlier = latest_snapshot(spark, dirs.state, latest.schema, batch_id).select("survey_num", F.col("release").alias("earlier"))
+        state = fold_state(latest, dirs.state, batch_id, ["survey_num"], {"release": F.max})
+        chosen = state.filter(F.col("batch_id") == batch_id).join(earlier, "survey_num", "left") \
             .filter("earlier IS NULL OR release > earlier")
         # Salted, so a survey holding a large share of the rows still spreads over many tasks.
         chosen_keys = chosen.select(F.col("survey_num").alias("__cs"), F.col("release").alias("__cr"))
@@ -284,7 +277,7 @@ def maintain_birth_recode(spark: SparkSession, release_root: str, dirs: StreamDi
 
 
 # Layout version of the state and result folders; a new layout starts from fresh folders.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def job_dirs(spark: SparkSession, job: str, source: str) -> StreamDirs:

@@ -52,6 +52,24 @@ def test_file_resolution_survives_restart(spark, odd_dir):
     _same(inc.file_resolution_table(spark, t.record_spec, dirs), manifests.resolve_record_files(spark, odd_dir))
 
 
+def test_state_does_not_grow_with_batches(spark, tmp_path):
+    spec = spark.createDataFrame([("7.AAIR11", "REC43", "H22", "Fever", 1)], "file_code string, record_name string, name string, label string, item_seq int")
+    file = "/data/surveys/scrape_2015/tables/7.AAIR11/7.AAIR11.REC43.csv"
+    source, dirs = tmp_path / "listing", inc.StreamDirs(str(tmp_path / "job"))
+    for day in range(4):  # the same file is listed every day
+        spark.createDataFrame([(file, file.rsplit("/", 1)[1])], "path_unix string, path_filename string").coalesce(1).write.mode("append").parquet(str(source))
+        inc.maintain_file_resolution(spark, spec, str(source), dirs)
+    table = {r.record_name: (r.status, r.path_unix) for r in inc.file_resolution_table(spark, spec, dirs).collect()}
+    assert table["REC43"] == ("found", file) and table["REC21"] == ("missing", None)
+    assert [spark.read.parquet(f"{dirs.state}/{n}").count() for n in range(4)] == [1, 1, 1, 1]
+    # A snapshot that a stopped job left unfinished is not read.
+    (tmp_path / "job" / "state" / "9").mkdir()
+    (tmp_path / "job" / "state" / "9" / "part-0.parquet").write_text("cut short")
+    spark.createDataFrame([(file.replace("7.AAIR11.R", "7.copy.R"), "7.copy.REC43.csv")], "path_unix string, path_filename string").coalesce(1).write.mode("append").parquet(str(source))
+    inc.maintain_file_resolution(spark, spec, str(source), dirs)
+    assert inc.file_resolution_table(spark, spec, dirs).filter("status = 'ambiguous'").count() == 1
+
+
 def test_availability_survives_restart(spark, odd_dir):
     t = SurveyTables(spark, odd_dir)
     work = tempfile.mkdtemp(prefix="stream-av-")
