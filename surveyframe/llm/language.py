@@ -27,6 +27,7 @@ from surveyframe.sources.tables import read_table
 _PAIRS, _TRIPLES, PLACES = 256, 256 + (1 << 16), 256 + (2 << 16)
 PER_LANGUAGE = 600  # training documents of each language, at most
 LANDMARKS = 60  # of them, for each language
+BLOCK = 32  # texts that are scored at once
 UNKNOWN = "und"
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 4) = 2"
 
@@ -68,6 +69,17 @@ class StringKernelClassifier:
         solved = np.linalg.solve(kernel.T @ kernel + ridge * len(grams) * among + 1e-6 * np.eye(len(landmarks)), kernel.T @ targets)
         return cls(names, basis @ solved.astype(np.float32))
 
+    def margins(self, found: list[np.ndarray]) -> np.ndarray:
+        """How far a few texts, given by the places of their n-grams, lean to each language: one matrix product over the places they have."""
+        places = np.concatenate(found)
+        used = np.zeros(PLACES, bool)
+        used[places] = True
+        column = np.cumsum(used) - 1
+        present = np.zeros((len(found), column[-1] + 1), np.float32)
+        sizes = np.array([len(g) for g in found])
+        present[np.repeat(np.arange(len(found)), sizes), column[places]] = 1
+        return present @ self.weights[used] / np.sqrt(sizes)[:, None]
+
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and how sure that is, 0 to 1; ``und`` and 0 without a letter."""
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
@@ -75,9 +87,7 @@ class StringKernelClassifier:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         mark = np.zeros(PLACES, bool)
         found = [presence(t, mark) for t, letter in zip(utf8(texts), letters) if letter]
-        sizes = np.array([len(g) for g in found])
-        # The presence matrix is sparse: its product with the weights adds up the rows of the n-grams that occur.
-        margins = np.add.reduceat(self.weights[np.concatenate(found)], np.cumsum(sizes) - sizes) / np.sqrt(sizes)[:, None]
+        margins = np.concatenate([self.margins(found[i:i + BLOCK]) for i in range(0, len(found), BLOCK)])
         names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         names[letters] = np.array(self.languages, object)[margins.argmax(axis=1)]
         scores[letters] = np.clip((1 + margins.max(axis=1)) / 2, 0, 1)
@@ -89,8 +99,12 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> StringKe
 
     Null languages and texts teach nothing.  With nothing to learn from, every text is ``und``.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.filter("lang is not null and doc_id is not null").filter(f"not ({HELD_OUT})").select("doc_id", "lang").distinct()
+    known = docs.filter("lang is not null and doc_id is not null").filter(f"not ({HELD_OUT})").select("doc_id", "lang")
+    # A share of each language by a hash, half as many again as needed, so that no task ranks a whole language.
+    share = known.groupBy("lang").agg((F.lit(1.5 * per_language + 50) / F.count("*")).alias("share"))
+    place = F.xxhash64("doc_id")
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    chosen = (known.join(F.broadcast(share), "lang").filter(place / F.lit(2.0**64) + 0.5 <= F.col("share")).select("doc_id", "lang").distinct()
               .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= per_language).select("doc_id", "lang"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
