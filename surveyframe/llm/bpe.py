@@ -23,9 +23,9 @@ from surveyframe.llm.store import written
 from surveyframe.llm.words import binaries, read_tokenizer, row_slices, row_sums, split_words, spread, text_ids
 from surveyframe.sources.tables import read_table
 
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 19
 FREQUENT_LENGTH = 32  # characters; with the number of words, this bounds what every task holds
-SLICE = 2 << 20  # bytes of texts or ids that a task works on at a time
+SLICE = 4 << 20  # bytes of texts or ids that a task works on at a time
 
 
 def id_type(tokenizer_json: str) -> str:
@@ -86,7 +86,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's places of frequent words, packed; small numbers stand for the most frequent."""
-        pack = zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             done = 0
             for texts in row_slices(batch.column(2), SLICE):
