@@ -9,7 +9,6 @@ from surveyframe.functions.text import (
     leading_number,
     map_values,
     nonempty,
-    normalize_case,
     parent_key,
     regex_parts,
     whole_number,
@@ -27,7 +26,6 @@ __all__ = [
     "leading_number",
     "map_values",
     "nonempty",
-    "normalize_case",
     "parent_key",
     "regex_parts",
     "whole_number",

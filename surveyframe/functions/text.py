@@ -151,8 +151,3 @@ def fill_template(template: str, **cols: ColumnOrName) -> Column:
     if pos < len(template):
         pieces.append(F.lit(template[pos:]))
     return F.concat(*pieces)
-
-
-def normalize_case(c: ColumnOrName, mode: str) -> Column:
-    """Upper- or lower-case text (``mode`` 'upper' or 'lower')."""
-    return F.upper(_col(c)) if mode == "upper" else F.lower(_col(c))

@@ -138,14 +138,17 @@ def merge_accumulate(left: DataFrame, rights: Sequence[DataFrame], on: Sequence[
 
 
 def join_collect(left: DataFrame, right: DataFrame, on: Sequence[str], name: str,
-                 fields: Sequence[str] | None = None) -> DataFrame:
+                 fields: Sequence[str] | None = None, part: str | None = None) -> DataFrame:
     """Attach all matching right rows to each left row as a sorted array of structs (empty when none).
 
-    Use only where the matches per key have a known bound: the array of one
-    key is built in one task.
+    The array of one key is built in one task.  Where a key may have many
+    matches, name a right column that numbers the parts of its list as
+    ``part``: every part is then an array and a row of its own, built by
+    itself, with the number in that column (null when there is no match).
     """
-    fields = list(fields or [c for c in right.columns if c not in on])
-    lists = right.groupBy(*on).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+    fields = list(fields or [c for c in right.columns if c not in on and c != part])
+    by = [*on, *([part] if part else [])]
+    lists = right.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
     joined = left.join(lists, list(on), "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.array().cast(lists.schema[name].dataType)))
 

@@ -65,14 +65,6 @@ def pivot_fixed(df: DataFrame, by: Sequence[str], name_col: str, names: Sequence
     return df.groupBy(*by).agg(*aggs)
 
 
-def append_rows(*dfs: DataFrame) -> DataFrame:
-    """Union by column name; columns missing from a branch are null."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
 def count_where(pred: Column) -> Column:
     """Aggregate counting the rows where ``pred`` is true."""
     return F.count(F.when(pred, F.lit(1)))
@@ -97,11 +89,6 @@ def sort_by(df: DataFrame, keys: Sequence[tuple[str, str, bool]]) -> DataFrame:
     return df.orderBy(*order)
 
 
-def qualify(df: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Rename every column to ``<prefix>_<column>`` except those in ``keep``."""
-    return df.select(*[F.col(c) if c in keep else F.col(c).alias(f"{prefix}_{c}") for c in df.columns])
-
-
 def classify(rules: Sequence[tuple[Column, Mapping[str, str]]], default: Mapping[str, str]) -> dict[str, Column]:
     """Ordered rules, first fit wins: each rule is (predicate, outputs); returns one column per output name.
 

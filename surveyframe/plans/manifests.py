@@ -24,6 +24,8 @@ from surveyframe.functions.text import (
     directory_of,
     fill_template,
     leading_number,
+    map_values,
+    regex_parts,
     version_distance,
 )
 from surveyframe.operators.matching import match_with_fallback
@@ -110,7 +112,7 @@ def fever_manifest_parts(file_listing: DataFrame, questions: DataFrame, availabi
         F.col("path_unix").alias("rec43_path"), "path_unix", "survey_num", "file_code",
         *_paths(FEVER_RECORDS), _spec_path(),
         F.coalesce("shapefile_path", F.lit(NOT_AVAILABLE)).alias("shapefile_path"),
-        (F.lit(1) - F.col("has_fever_data")).cast("int").alias("use_ari"),
+        map_values("has_fever_data", {0: 1, 1: 0}).alias("use_ari"),
         F.lit(MAX_AGE).alias("max_age"),
         F.coalesce("in_questions", F.lit(False)).alias("in_questions"),
         F.coalesce("in_availability", F.lit(False)).alias("in_availability"),
@@ -314,12 +316,9 @@ def record_file_candidates(file_listing: DataFrame, locations: list[str] = TABLE
     for i, prefix in enumerate(locations, start=1):
         test = F.col("path_unix").startswith(prefix)
         loc = F.when(test, F.lit(i)) if loc is None else loc.when(test, F.lit(i))
-    name = F.lower("path_filename")
-    return file_listing.select(
-        "path_unix", loc.alias("location"),
-        F.regexp_extract(name, r"^([0-9]+)\.", 1).alias("__sn"),
-        F.upper(F.regexp_extract(name, r"\.([^.]+)\.csv$", 1)).alias("__rec"),
-    ).filter(F.col("location").isNotNull() & (F.col("__sn") != "") & (F.col("__rec") != ""))
+    _, parts, named = regex_parts("path_filename", r"^([0-9]+)(?=\.).*\.([^.]+)\.csv$")
+    return file_listing.filter(named).select(
+        "path_unix", loc.alias("location"), parts[0].alias("__sn"), F.upper(parts[1]).alias("__rec")).filter("location is not null")
 
 
 def candidate_ranges(candidates: DataFrame) -> DataFrame:

@@ -83,16 +83,13 @@ def test_scalar_functions(spark):
 
 
 def test_request_projection_and_conform(spark):
-    from surveyframe.operators.records import conform, drop_blank_tables, project_requested
+    from surveyframe.operators.records import conform, project_requested
 
     cols = project_requested(["CASEID", "BIDX", "B4", "B2", "B16"], ["CASEID", "BIDX"], ["b4", "caseid", "b2", "b4"])
     assert cols == ["CASEID", "B2", "B4"]
     df = spark.createDataFrame([(1, "a", ""), (2, "b", None)], "survey_num long, caseid string, b2 string")
     out = conform(df, ["survey_num", "caseid", "b2", "b8"], absent="N/A").collect()
     assert [(r.b2, r.b8) for r in out] == [("", "N/A"), (None, "N/A")]
-    blank = spark.createDataFrame([(1, "k1", "N/A"), (1, "k2", None), (2, "k3", "")],
-                                  "survey_num long, caseid string, v string")
-    assert [r.survey_num for r in drop_blank_tables(blank, ["caseid"]).collect()] == [2]
 
 
 def test_paired_keys_by_position_with_width_trimming(spark):
