@@ -29,7 +29,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
 
 def test_full_lists_hide_no_link(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "RUN", 8)
-    monkeypatch.setattr(vector_dedup, "AUDIT", 1)
+    monkeypatch.setattr(vector_dedup, "ENLARGED", 10)
     degrees = [k / 10 for k in range(11, -1, -1)] + [12.5 + k / 10 for k in range(12)]  # only 1.1 and 12.5 link the two groups
     degrees = degrees[:12] + degrees[:11:-1]
     rows = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))], 1) for i, d in enumerate(degrees)]
@@ -38,14 +38,23 @@ def test_full_lists_hide_no_link(spark, monkeypatch):
     assert sorted((r.vec_id, r.n_links) for r in got) == [(i, 12 if i in (0, 23) else 11) for i in range(24)]
 
 
-def test_audit_goes_on_until_it_sees_links(spark, monkeypatch):
-    monkeypatch.setattr(vector_dedup, "AUDIT", 5)
+def test_a_single_link_among_many_vectors_is_found(spark, caplog):
     rows = [(i, np.eye(40)[i].tolist(), 1) for i in range(40)] + [(40, (np.eye(40)[7] + 0.01).tolist(), 1)]
-    nodes = vector_dedup.unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
-    none = spark.createDataFrame([], "id long, component long")
-    missed = vector_dedup.missed_links(nodes, none, 0.98, 0)
-    assert {frozenset((r.id, r.other)) for r in missed.collect()} == {frozenset((7, 40))}
-    assert vector_dedup.missed_links(nodes, spark.createDataFrame([(7, 7), (40, 7)], none.schema), 0.98, 0) is None
+    with caplog.at_level("INFO", vector_dedup.__name__):
+        got = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id for r in got if r.n_links} == {7, 40} and {r.component_id for r in got} == set(range(40))
+    assert "41 of 41 planted links found" in caplog.text
+
+
+def test_missed_planted_links_are_told(spark):
+    rng = np.random.default_rng(5)
+    nodes = vector_dedup.unit_vectors(spark.createDataFrame([(i, v.tolist(), i % 2) for i, v in enumerate(rng.normal(size=(60, 12)))], "vec_id long, embedding array<double>, label int"))
+    twins, origins, least = vector_dedup.planted_vectors(nodes, 0.98)
+    units = {r.id: np.frombuffer(r.unit) for r in nodes.select("id", "unit").unionByName(twins.select("id", "unit")).collect()}
+    pairs = [(r.id, r.origin) for r in origins.collect()]
+    assert len(pairs) == 60 and all(t < least <= o and 0.98 <= units[t] @ units[o] < 0.981 for t, o in pairs)
+    lists = spark.createDataFrame([(t, o, 0.98) for t, o in pairs[1:]] + [(pairs[0][0], pairs[1][1], 0.5)], "id long, other long, cosine double")
+    assert [tuple(r) for r in vector_dedup.unfound(origins, lists, 0.98).collect()] == [pairs[0]]
 
 
 def test_large_components_that_touch(spark):
