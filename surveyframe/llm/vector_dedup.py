@@ -2,15 +2,13 @@
 
 Every vector keeps a short list of its nearest neighbours.  Lists start from
 runs of vectors on the same side of random planes and improve by comparing
-vectors that are neighbours of the same vector.  A list that is full of links
-may hide more, so it is enlarged; where even that is not enough, whole
-components are compared.  Planted vectors, each just within the threshold of a
-real one, tell how many links the search finds.
+vectors that are neighbours of the same vector.  Where a whole list lies above
+the threshold, it may hide more: such lists are enlarged to all vectors of
+their component and of other large components near it.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from itertools import count
 
@@ -26,13 +24,11 @@ from surveyframe.llm.store import written
 from surveyframe.llm.words import binaries
 from surveyframe.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 NEIGHBOURS = 8
-ENLARGED = 32  # neighbours of a vector whose list is full of links
 TREES = 4  # random orders that the first lists come from
 RUN = 128  # vectors compared with each other at once
-PLANTED = 2000  # about as many vectors get a planted neighbour, which the search must find
+AUDIT = 2000  # about as many vectors at once are checked against all others
+SEEN = 400  # links that an audit must have seen, unless it checks all vectors
 CHUNK = 1024  # vectors of a component that meet as many others in one task
 
 CHAIN = 2.0  # in place of a cosine: the two are linked, perhaps through others
@@ -89,54 +85,24 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str], size: int) -> Itera
         yield rest
 
 
-def among_best(cosine: np.ndarray, many: int) -> np.ndarray:
-    """Which entries are among the ``many`` greatest of their row."""
-    n = cosine.shape[1]
-    return cosine >= np.partition(cosine, n - many, axis=1)[:, n - many, None] if n > many else np.ones(cosine.shape, bool)
-
-
-def compare(group: pa.RecordBatch, threshold: float, least: int) -> pa.RecordBatch:
-    """Pairs of a group's vectors: those that improve a list, and links that connect all pairs at the threshold.
-
-    Planted vectors have ids below ``least`` and connect nothing.
-    """
+def compare(group: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """Pairs of a group's vectors: those that improve a list, and links that connect all pairs at the threshold."""
     ids, units, worst = group.column("id").to_numpy(), as_matrix(group.column("unit")), group.column("worst").to_numpy()
     cosine = units @ units.T
     cosine[ids[:, None] == ids] = -2
-    near, real = cosine >= threshold, ids >= least
-    better = (cosine > worst[:, None]) & (among_best(cosine, NEIGHBOURS) | near & among_best(cosine, ENLARGED))
-    forest = Forest(len(ids))
-    forest.link(*np.nonzero(near & real & real[:, None]))
+    n = len(ids)
+    better = cosine > worst[:, None]
+    if n > NEIGHBOURS:
+        better &= cosine >= np.partition(cosine, n - NEIGHBOURS, axis=1)[:, n - NEIGHBOURS, None]
+    forest = Forest(n)
+    forest.link(*np.nonzero(cosine >= threshold))
     linked, root = forest.links()
     i, j = np.nonzero(better)
     return pa.record_batch([pa.array(np.concatenate((ids[i], ids[linked]))), pa.array(np.concatenate((ids[j], ids[root]))),
                             pa.array(np.concatenate((cosine[i, j], np.full(len(linked), CHAIN))))], names=["id", "other", "cosine"])
 
 
-def planted_vectors(nodes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, int]:
-    """``(twins, origins, least)``: a planted vector just within the threshold of each of some vectors, which are chosen by a hash.
-
-    ``twins`` have the columns id, label and unit, ``origins`` id and origin.
-    Their ids lie below ``least``, the smallest real one.
-    """
-    total, least = nodes.agg(F.count("*"), F.min("id")).first()
-    parts = max(1, total // PLANTED)
-    chosen = nodes.filter(F.pmod(F.xxhash64("id", F.lit("planted")), F.lit(parts)) == 0).select("id", "label", "unit").toArrow().combine_chunks()
-    rng, cosine = np.random.default_rng(total), min(1.0, threshold + (1 - threshold) * 1e-4)
-    rows = []
-    for number, (origin, label, unit) in enumerate(zip(*(chosen[c].to_pylist() for c in ("id", "label", "unit"))), 1):
-        own = np.frombuffer(unit, np.float64)
-        aside = rng.normal(size=len(own))
-        aside -= aside @ own * own
-        size = np.linalg.norm(aside)
-        twin = cosine * own + (np.sqrt(1 - cosine**2) / size * aside if size > 1e-9 else (1 - cosine) * own)
-        rows.append((least - number, label, bytearray(twin.tobytes()), origin))
-    label = nodes.schema["label"].dataType.simpleString()
-    planted = nodes.sparkSession.createDataFrame(rows, f"id long, label {label}, unit binary, origin long")
-    return planted.drop("origin"), planted.select("id", "origin"), least or 0
-
-
-def first_pairs(nodes: DataFrame, threshold: float, seed: int, least: int) -> DataFrame:
+def first_pairs(nodes: DataFrame, threshold: float, seed: int) -> DataFrame:
     """Pairs among vectors that stand together when sorted by the sides of random planes they lie on.
 
     Runs are cut from the sorted order, so none grows with the data.
@@ -153,28 +119,26 @@ def first_pairs(nodes: DataFrame, threshold: float, seed: int, least: int) -> Da
                                       names=["tree", "code", "id", "unit", "worst"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (compare(group, threshold, least) for group in runs(batches, ["tree"], RUN))
+        return (compare(group, threshold) for group in runs(batches, ["tree"], RUN))
 
     coded = nodes.select("id", "label", "unit").mapInArrow(sides, "tree string, code long, id long, unit binary, worst double")
     return coded.repartitionByRange("tree", "code", "id").sortWithinPartitions("tree", "code", "id").mapInArrow(meet, _PAIRS)
 
 
-def nearest(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The best ``NEIGHBOURS`` pairs of each vector, and more if those are all links."""
+def nearest(pairs: DataFrame) -> DataFrame:
+    """The best ``NEIGHBOURS`` pairs of each vector."""
     best = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
     return (pairs.filter(F.col("cosine") < CHAIN).repartition("id").dropDuplicates(["id", "other"])
-            .withColumn("nth", F.row_number().over(best)).filter(F.col("nth") <= ENLARGED)
-            .filter((F.col("nth") <= NEIGHBOURS) | (F.col("cosine") >= threshold)).drop("nth"))
+            .withColumn("nth", F.row_number().over(best)).filter(F.col("nth") <= NEIGHBOURS).drop("nth"))
 
 
-def refined_pairs(nodes: DataFrame, lists: DataFrame, threshold: float, least: int) -> DataFrame:
+def refined_pairs(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
     """Pairs among vectors that have a neighbour in common; only those that improve a list, and links."""
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (compare(group, threshold, least) for group in runs(batches, ["centre"], RUN) if len(group) > 1)
+        return (compare(group, threshold) for group in runs(batches, ["centre"], RUN) if len(group) > 1)
 
     own = lists.groupBy("id").agg(F.collect_list("other").alias("others"), F.min("cosine").alias("least"), F.count("*").alias("n"))
-    sent = (nodes.select("id", "unit").join(own, "id").withColumn("worst", F.when(F.col("n") < NEIGHBOURS, -2.0)
-                                                                              .when((F.col("n") < ENLARGED) & (F.col("least") >= threshold), threshold - 1e-9).otherwise(F.col("least")))
+    sent = (nodes.select("id", "unit").join(own, "id").withColumn("worst", F.when(F.col("n") < NEIGHBOURS, -2.0).otherwise(F.col("least")))
             .select(F.explode(F.concat("others", F.array("id"))).alias("centre"), "id", "unit", "worst"))
     # A vector may be in the lists of very many: those meet in runs, in the order of a hash.
     sent = sent.withColumn("mixed", F.xxhash64("id"))
@@ -188,10 +152,38 @@ def joining(links: DataFrame, groups: DataFrame) -> DataFrame:
             .select("id", "other", "cosine"))
 
 
-def unfound(twins: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
-    """The planted vectors (id, origin) whose list lacks their origin, unless it is full of links."""
-    found = lists.join(twins, "id").groupBy("id").agg(F.max(F.col("other") == F.col("origin")).alias("met"), F.count(F.when(F.col("cosine") >= threshold, 1)).alias("n"))
-    return twins.join(found.filter(F.col("met") | (F.col("n") >= ENLARGED)), "id", "left_anti")
+def missed_links(nodes: DataFrame, groups: DataFrame, threshold: float, seed: int) -> DataFrame | None:
+    """Links that join different groups, found by comparing some vectors with all others; None if there are none.
+
+    Goes on until ``SEEN`` links were seen or all vectors compared, so that
+    where links are rare, more vectors are compared.  About ``AUDIT`` vectors
+    at a time are held by every task.
+    """
+    def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
+        ids, labels, few = table["id"].to_numpy(), np.array(table["label"].to_pylist(), object), as_matrix(table["unit"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, CHUNK):
+                batch = whole.slice(start, CHUNK)
+                units = as_matrix(batch.column(2))
+                width = min(units.shape[1], few.shape[1])
+                same = np.array(batch.column(1).to_pylist(), object)[:, None] == labels
+                cosine = units[:, :width] @ few[:, :width].T
+                i, j = np.nonzero(same & (cosine >= threshold) & (batch.column(0).to_numpy()[:, None] != ids))
+                yield pa.record_batch([batch.column(0).take(pa.array(i)), pa.array(ids[j]), pa.array(cosine[i, j])], names=["id", "other", "cosine"])
+
+    parts, seen = -(-nodes.count() // AUDIT), 0
+    for part in range(parts):
+        chosen = nodes.filter(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)) == part).select("id", "label", "unit").toArrow().combine_chunks()
+        shared = nodes.sparkSession.sparkContext.broadcast(chosen)
+        links = written(nodes.select("id", "label", "unit").mapInArrow(against_all, _PAIRS), "audited-links")
+        missed = written(joining(links, groups), "missed-links")
+        if not missed.isEmpty():
+            return missed
+        seen += links.count()
+        if seen >= SEEN:
+            break
+    return None
 
 
 def component_chunks(nodes: DataFrame, groups: DataFrame, least: int = 1) -> DataFrame:
@@ -237,9 +229,9 @@ def links_between(nodes: DataFrame, groups: DataFrame, threshold: float) -> Data
                 i, j = map(pa.array, np.nonzero(near & (group.to_numpy()[:, None] < other.to_numpy())))
                 yield pa.record_batch([group.take(i), chunk.take(i), other.take(j), other_chunk.take(j)], names=["group", "chunk", "other_group", "other_chunk"])
 
-    # Every two blocks of a label have a key of their own.
-    others = dealt.select("label", F.col("block").alias("with"), *[F.col(c).alias(f"other_{c}") for c in columns])
-    pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(others.withColumn("with", F.col("with").cast("int")), ["label", "with"]).repartition("label", "with", "block").select(*columns, *[f"other_{c}" for c in columns]).mapInArrow(
+    # Every two blocks of a label meet under a key of their own, so a large label spreads over many tasks.
+    others = dealt.select("label", F.col("block").cast("int").alias("with"), *[F.col(c).alias(f"other_{c}") for c in columns])
+    pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(others, ["label", "with"]).select(*columns, *[f"other_{c}" for c in columns]).mapInArrow(
         close, "group long, chunk int, other_group long, other_chunk int")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,38 +277,34 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     ``threshold``.  ``n_links`` counts a vector's links, the component is the
     smallest vec_id reachable by links, and a component keeps the vector of
     that id.  Descent goes on until a round joins no more groups, and starts
-    again from other random planes until all planted links are found; the
-    recall of every search is logged.  Every row gives a row
+    again from other random planes until an audit of some vectors against all
+    others misses nothing.  Every row gives a row
     and counts as a vector of its own, also where ids or vectors repeat; those
     without a label, zero vectors and those with missing or non-finite
     components have no links.  Other columns are ignored; no rows give no rows.
     """
     nodes = unit_vectors(vectors)
-    twins, origins, least = planted_vectors(nodes, threshold)
-    everyone = written(nodes.select("id", "label", "unit").unionByName(twins), "with-planted")
-    real = (F.col("cosine") >= threshold) & (F.col("id") >= least) & (F.col("other") >= least)
-    planted = missing = origins.count()
     lists, links = None, None
     for seed in count():
-        pairs = written(first_pairs(everyone, threshold, seed, least), "pairs")
-        lists = written(nearest(pairs if lists is None else pairs.unionByName(lists), threshold), "lists")
-        found = pairs.filter(real)
+        pairs = written(first_pairs(nodes, threshold, seed), "pairs")
+        lists = written(nearest(pairs if lists is None else pairs.unionByName(lists)), "lists")
+        found = pairs.filter(F.col("cosine") >= threshold)
         links = found if links is None else links.unionByName(found)
         groups = written(connected_components(links, "id", "other"), "groups")
         while True:
-            better = written(refined_pairs(everyone, lists, threshold, least), "pairs")
-            lists = written(nearest(better.unionByName(lists), threshold), "lists")
-            fresh = written(joining(better.filter(real), groups), "new-links")
+            better = written(refined_pairs(nodes, lists, threshold), "pairs")
+            lists = written(nearest(better.unionByName(lists)), "lists")
+            fresh = written(joining(better.filter(F.col("cosine") >= threshold), groups), "new-links")
             if fresh.isEmpty():
                 fresh = written(links_between(nodes, groups, threshold), "new-links")
                 if joining(fresh, groups).isEmpty():
                     break
             links = links.unionByName(fresh)
             groups = written(connected_components(links, "id", "other"), "groups")
-        missing = unfound(origins, lists, threshold).count()
-        log.info("%d of %d planted links found after %d searches", planted - missing, planted, seed + 1)
-        if not missing:
+        missed = missed_links(nodes, groups, threshold, seed)
+        if missed is None:
             break
+        links = links.unionByName(missed)
     linked = count_links(nodes, groups, threshold)
     distinct = nodes.join(linked, "id", "left").join(groups, "id", "left").select(
         F.col("label").alias("l"), F.col("embedding").alias("e"), (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("group"))
