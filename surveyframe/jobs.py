@@ -31,6 +31,13 @@ Jobs:
   survey's dictionary), written as one CSV folder per survey, plus the file
   resolution (found, missing, ambiguous).
 
+* ``dictionary-recode``: the variables of ``<tables folder>/variables.csv``
+  (columns Name and RecordName) around each birth, joined by the keys of each
+  survey's dictionary; one CSV folder per survey, and notes on what was skipped.
+* ``folder-availability``: the availability table straight from survey folders
+  (here the first folder is their top folder) and the files that cannot be read.
+* ``clean``: clean copies of all record tables, and an account of every row.
+
 Inputs are ``<tables folder>/<table>.parquet``; every output replaces what was
 there before.
 """
@@ -43,8 +50,8 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from surveyframe.plans import chain, indicators, manifests, recode, request, screening, studies
-from surveyframe.plans.extract import extract_recode
+from surveyframe.plans import chain, cleaning, folders, indicators, manifests, recode, request, screening, studies
+from surveyframe.plans.extract import extract_recode, write_recode_by_dictionary
 from surveyframe.session import apply_recommended
 from surveyframe.sources.sinks import write_csv, write_table
 from surveyframe.sources.tables import SurveyTables
@@ -106,6 +113,19 @@ def run_file_recode(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     write_csv(resolution, f"{out_dir}/record_file_resolution", single=True)
 
 
+def run_dictionary_recode(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    write_recode_by_dictionary(spark, base_dir, f"{base_dir}/variables.csv", out_dir)
+
+
+def run_folder_availability(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    folders.availability_from_folders(spark, base_dir, out_dir)
+
+
+def run_clean(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    t = SurveyTables(spark, base_dir)
+    cleaning.clean_tables({r.name: getattr(t, r.name) for r in cleaning.record_tables()}, out_dir)
+
+
 def run_watch_listing(spark: SparkSession, base_dir: str, out_dir: str, follow: bool = False) -> None:
     t = SurveyTables(spark, base_dir)
     q = inc.maintain_file_resolution(spark, t.record_spec, f"{base_dir}/file_listing.parquet", inc.StreamDirs(out_dir),
@@ -150,6 +170,9 @@ JOBS = {
     "national": run_national,
     "questions": run_questions,
     "file-recode": run_file_recode,
+    "dictionary-recode": run_dictionary_recode,
+    "folder-availability": run_folder_availability,
+    "clean": run_clean,
     "watch-listing": run_watch_listing,
     "watch-health": run_watch_health,
 }
