@@ -27,6 +27,7 @@ BINS = 8
 STATISTICS = ("upper", "digit", "symbol", "accented", "line", "space", "distinct", "repeated", "length", "word length", "declared length")
 FEATURES = WORD_BUCKETS + BINS * len(STATISTICS)
 SAMPLE = 12_000  # labelled documents the machine learns from, at most
+SLICE = 2 << 20  # bytes of texts that a task works on at a time
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
 
 # Bytes by class: upper-case, digit, symbol, part of a non-ASCII character, line end, other white space.
@@ -142,7 +143,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fac
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in row_slices(batch.column(0)):
+            for texts in row_slices(batch.column(0), SLICE):
                 row, feature, value = features(texts, batch.column(1).slice(done, len(texts)))
                 ends = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
                 yield pa.record_batch([batch.column(2).slice(done, len(texts)), pa.ListArray.from_arrays(ends, pa.array(feature.astype(np.int32))),
@@ -168,7 +169,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in row_slices(batch.column(text)):
+            for texts in row_slices(batch.column(text), SLICE):
                 rows = batch.slice(done, len(texts))
                 yield rows.append_column("quality_score", pa.array(shared.value.score(texts, rows.column(declared))))
                 done += len(texts)
