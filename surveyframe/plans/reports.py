@@ -1,4 +1,4 @@
-"""Reports on fever and treatment by child: the standard table by background, clusters, sampling errors, trends.
+"""Reports on fever and treatment by child: the standard table by background, clusters, places of care, sampling errors, trends.
 
 All start from one row per young child of a survey file, with the rules of
 ``weighted`` for children, weights, fever and treatment.
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from surveyframe.operators.relational import ratio, salted_lookup
 from surveyframe.plans.chain import study_dir
 from surveyframe.plans.manifests import FEVER_JOB_MANIFEST_SQL, NOT_AVAILABLE, fever_job_manifest
+from surveyframe.plans.screening import TREATMENT_QUESTION_FLAGS_SQL, treatment_question_flags
 from surveyframe.plans.studies import FEVER_STUDY_SQL, fever_study_chain
-from surveyframe.plans.weighted import CHILD, JUDGED_CHILDREN_SQL, WEIGHT_SCALE, judged, living_children, manifest_runs, treatment_sources
-from surveyframe.sources.sinks import write_table
+from surveyframe.plans.weighted import CHILD, JUDGED_CHILDREN_SQL, WEIGHT_SCALE, judged, living_children, manifest_runs, question_bit, treatment_sources
+from surveyframe.sources.sinks import write_csv, write_table
 from surveyframe.sources.tables import SurveyTables
 
 BACKGROUND = {"region": "region_v024", "residence": "hv025", "wealth": "hv270", "sex": "b4", "age": "b8"}
@@ -23,13 +24,17 @@ RATES = {"fever_occurrence": ("fever_occurrence", "total_young"), "fever_full_tr
          "fever_any_treat": ("fever_any_treat", "fever_occurrence")}
 
 
-def young_children(t: SurveyTables, manifest: DataFrame) -> DataFrame:
-    """One row per survey file and young child; ``weight_units`` are whole, so that sums are exact."""
+def judged_children(t: SurveyTables, manifest: DataFrame) -> DataFrame:
+    """Young children of each survey file, with their answers and what these count as there."""
     children = living_children(t.births, t.child_health, t.women, t.households)
     runs = manifest_runs(manifest, treatment_sources(t.record_spec, t.earlier_flags)).withColumnRenamed("survey_num", "__run")
-    rows = judged(salted_lookup(children, runs, "survey_num", "__run", CHILD, "inner")).filter("young")
+    return judged(salted_lookup(children, runs, "survey_num", "__run", CHILD, "inner")).filter("young")
+
+
+def young_children(t: SurveyTables, manifest: DataFrame) -> DataFrame:
+    """One row per survey file and young child; ``weight_units`` are whole, so that sums are exact."""
     flag = lambda c: F.when(F.col("case"), F.col(c).cast("int"))
-    return rows.select(F.col("file_code").alias("filecode"), "caseid", "bidx", "weight_units", "v001", "region_v024", "hv025", "hv270", "b4", "b8",
+    return judged_children(t, manifest).select(F.col("file_code").alias("filecode"), "caseid", "bidx", "weight_units", "v001", "region_v024", "hv025", "hv270", "b4", "b8",
                        F.col("case").cast("int").alias("fever"), flag("full").alias("full_treat"), flag("any").alias("any_treat"))
 
 
@@ -110,6 +115,59 @@ LEFT JOIN (SELECT file_code, min(nullif(shapefile_path, 'N/A')) AS p FROM ({FEVE
 """
 
 
+def care_places(children: DataFrame, questions: DataFrame) -> DataFrame:
+    """Where the children with fever of each survey file were taken, per treatment question.
+
+    ``children`` come from ``judged_children``, ``questions`` from
+    ``screening.flag_questions``.  ``at_stake`` is the weight that full
+    treatment gains if the question alone is newly counted.  Children are
+    summed by their combination of answers before they meet the questions.
+    """
+    ill = children.filter("case").groupBy(F.col("file_code").alias("filecode"), "sources", "full").agg(F.sum("weight_units").alias("w"))
+    total = ill.groupBy("filecode").agg(F.sum("w").alias("all_w"))
+    status = lambda s: (F.col("output_count_as_treatment_sought") == s) | (F.col("count_as_treatment_guess") == s)
+    found = F.coalesce(*[F.max(F.when(status(s), s)) for s in ("Yes", "?", "No")])
+    first = F.struct(F.col("start").isNull(), "start", F.col("label").isNull(), "label")
+    asked = questions.groupBy(F.col("file_code").alias("filecode"), "name").agg(F.min_by("label", first).alias("label"), found.alias("counts_as_treatment"))
+    asked = asked.withColumn("bit", F.when(F.col("name").rlike("^(?i)h32[a-z]$"), question_bit())).join(total, "filecode")
+    taken = asked.select("filecode", "name", "bit").join(ill, "filecode").filter(F.col("sources").bitwiseAND(F.col("bit")) != 0)
+    sums = taken.groupBy("filecode", "name").agg(F.sum("w").alias("w"), F.sum(F.when(~F.col("full"), F.col("w"))).alias("open_w"))
+    weight = lambda c: F.coalesce(c, F.lit(0)) / WEIGHT_SCALE
+    open_w = F.when(F.coalesce(F.col("counts_as_treatment") != "Yes", F.lit(True)), F.col("open_w"))
+    return asked.join(sums, ["filecode", "name"], "left").select(
+        "filecode", "name", "label", "counts_as_treatment", weight(F.col("w")).alias("fever_children"),
+        ratio(F.coalesce("w", F.lit(0)), F.col("all_w")).alias("fever_share"), weight(open_w).alias("at_stake"))
+
+
+def care_place_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of care per treatment question, written as a table and as one CSV file for reviewers."""
+    t, out = SurveyTables(spark, base_dir), study_dir(spark, "care_place_report", base_dir)
+    report = write_table(care_places(judged_children(t, fever_job_manifest(spark, base_dir)), treatment_question_flags(spark, base_dir)), f"{out}/places")
+    write_csv(report.orderBy("filecode", F.desc("at_stake"), "name"), f"{out}/review", single=True)
+    return report
+
+
+CARE_PLACE_REPORT_SQL = f"""{JUDGED_CHILDREN_SQL},
+answers AS (UNPIVOT (SELECT survey_num, caseid, hidx, COLUMNS('^h32') FROM child_health) ON COLUMNS('^h32') INTO NAME source VALUE answer),
+went AS (SELECT DISTINCT r.file_code, v.caseid, v.hidx, upper(v.source) AS source FROM answers v JOIN runs r USING (survey_num) WHERE v.answer = '1' AND v.hidx <> ''),
+sick AS (SELECT filecode, caseid, bidx, coalesce(w, 0) AS w, f FROM c WHERE ill),
+q AS (
+  SELECT file_code AS filecode, name, first(label ORDER BY start NULLS LAST, label NULLS LAST) AS label,
+         list(output_count_as_treatment_sought) || list(count_as_treatment_guess) AS s
+  FROM ({TREATMENT_QUESTION_FLAGS_SQL}) GROUP BY ALL),
+n AS (
+  SELECT filecode, name, any_value(CASE WHEN list_contains(s, 'Yes') THEN 'Yes' WHEN list_contains(s, '?') THEN '?' WHEN list_contains(s, 'No') THEN 'No' END) AS counts,
+         sum(CASE WHEN went.source IS NOT NULL THEN w ELSE 0 END) AS taken, sum(w) AS total,
+         sum(CASE WHEN went.source IS NOT NULL AND NOT f THEN w ELSE 0 END) AS missed
+  FROM q JOIN sick USING (filecode)
+  LEFT JOIN went ON went.file_code = filecode AND went.caseid = sick.caseid AND went.hidx = sick.bidx AND went.source = upper(q.name)
+  GROUP BY ALL)
+SELECT filecode, name, label, counts AS counts_as_treatment, taken AS fever_children, taken / nullif(total, 0) AS fever_share,
+       CASE WHEN counts = 'Yes' THEN 0 ELSE missed END AS at_stake
+FROM n JOIN q USING (filecode, name)
+"""
+
+
 def rate_errors(children: DataFrame) -> DataFrame:
     """Each survey file's rates with their jackknife standard errors: how a rate varies when one cluster at a time is left out."""
     clusters = children.groupBy("filecode", "v001").agg(*summed_counts())

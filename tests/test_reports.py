@@ -11,6 +11,7 @@ CASES = [
     (r.fever_treatment_by_child, r.FEVER_TREATMENT_BY_CHILD_SQL),
     (r.fever_by_background, r.FEVER_BY_BACKGROUND_SQL),
     (r.fever_by_cluster, r.FEVER_BY_CLUSTER_SQL),
+    (r.care_place_report, r.CARE_PLACE_REPORT_SQL),
     (r.fever_rate_errors, r.FEVER_RATE_ERRORS_SQL),
     (r.country_fever_trend, r.COUNTRY_FEVER_TREND_SQL),
 ]
@@ -28,6 +29,17 @@ def test_clusters_add_up_to_regions(spark, odd_dir):
     assert {tuple(x) for x in clusters.collect()} <= {tuple(x) for x in regions.collect()}
 
 
+def test_places_of_care(spark):
+    """Made-up children with fever: two went to place A, one of them also to B, which nobody has judged yet; one went nowhere."""
+    children = spark.createDataFrame([("f", 1, True, True, 2_000_000), ("f", 3, True, True, 1_000_000), ("f", 2, True, False, 4_000_000), ("f", None, True, False, 1_000_000),
+                                      ("f", 2, False, False, 9_000_000)], "file_code string, sources long, case boolean, full boolean, weight_units long")
+    questions = spark.createDataFrame([("f", "H32A", "a", 1, "Yes", None), ("f", "H32B", "late", 9, None, "?"), ("f", "H32B", "b", 2, None, "No"), ("f", "H32C", None, None, None, None),
+                                       ("g", "H32A", "a", 1, "Yes", None)],
+                                      "file_code string, name string, label string, start int, output_count_as_treatment_sought string, count_as_treatment_guess string")
+    assert sorted(tuple(x) for x in r.care_places(children, questions).collect()) == [
+        ("f", "H32A", "a", "Yes", 3.0, 0.375, 0.0), ("f", "H32B", "b", "?", 5.0, 0.625, 4.0), ("f", "H32C", None, None, 0.0, 0.0, 0.0)]
+
+
 def test_jackknife(spark):
     """Made-up children of three clusters; the error is worked out here by leaving out each cluster."""
     clusters = {"1": [1, 0, 0, 1], "2": [1, 1, 0, 0, 0], None: [0, 0, 1]}
