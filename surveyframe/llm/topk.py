@@ -7,8 +7,6 @@ no unread vector can reach the k-th best score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,10 @@ from surveyframe.llm.store import written
 from surveyframe.sources.tables import read_table
 
 BLOCK = 8192  # vectors that share sorted lists
-QUERIES = 1024  # queries that a task answers from one block
+QUERIES = 1024  # queries in a group
+TURN = 8  # about as many groups are answered each time that a block's lists are sorted
+
+_SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 class SortedLists:
@@ -91,27 +92,33 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64
     than ``k``.  Shorter vectors count as zero beyond their end.  Empty tables
     give no rows; other columns are ignored.
     """
-    found, _ = blocks(written(whole_numbers(vectors, scale), "vectors"), BLOCK, "block")
+    found, many = blocks(written(whole_numbers(vectors, scale), "vectors"), BLOCK, "block")
     asked, groups = blocks(written(whole_numbers(queries, scale), "queries"), QUERIES, "ask")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, vectors, own, wanted = (batch.column(n)[row] for n in ("block_ids", "block_vectors", "ask_ids", "ask_vectors"))
-                width = max((len(v) for x in (vectors, wanted) for v in x), default=0)
-                a, q = matrix(vectors, width), matrix(wanted, width)
-                if width * max(np.abs(a).max(initial=0), 1) * max(np.abs(q).max(initial=0), 1) < 1 << 24:
-                    a, q = a.astype(np.float32), q.astype(np.float32)  # sums stay exact
-                lists, own = SortedLists(ids.values.to_numpy(), a), own.values.to_numpy()
-                got = [lists.search(i, x, k) for i, x in zip(own, q)]
-                sizes = [len(i) for i, _ in got]
-                yield pa.record_batch([pa.array(np.repeat(own, sizes)), pa.array(np.concatenate([i for i, _ in got])),
-                                       pa.array(np.concatenate([s for _, s in got]).astype(np.float64))], names=["query_id", "vec_id", "score"])
-
-    pairs = found.withColumn("ask", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).join(asked, "ask").repartition("ask", "block")
+    turns = -(-groups // TURN)
+
+    def search(block: pa.Table, asks: pa.Table) -> pa.Table:
+        out = [pa.table({"query_id": [], "vec_id": [], "score": []}, _SCORES)]
+        if len(block) and len(asks):
+            ids, vectors, wanted = block["block_ids"][0].values.to_numpy(), block["block_vectors"][0], list(asks["ask_vectors"])
+            width = max((len(v) for x in (vectors, *wanted) for v in x), default=0)
+            a, q = matrix(vectors, width), [matrix(w, width) for w in wanted]
+            if width * max(np.abs(a).max(initial=0), 1) * max(1, *(np.abs(x).max(initial=0) for x in q)) < 1 << 24:
+                a, q = a.astype(np.float32), [x.astype(np.float32) for x in q]  # sums stay exact
+            lists = SortedLists(ids, a)
+            for own, group in zip(asks["ask_ids"], q):
+                own = own.values.to_numpy()
+                got = [lists.search(i, x, k) for i, x in zip(own, group)]
+                out.append(pa.table({"query_id": np.repeat(own, [len(i) for i, _ in got]), "vec_id": np.concatenate([i for i, _ in got]),
+                                     "score": np.concatenate([s for _, s in got]).astype(np.float64)}, _SCORES))
+        return pa.concat_tables(out)
+
+    # A block is sent and sorted once for each turn, in which it answers several groups of queries.
+    sent = found.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    asking = asked.withColumn("turn", F.col("ask") % turns).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(many - 1))))
+    pairs = sent.groupBy("block", "turn").cogroup(asking.groupBy("block", "turn")).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.mapInArrow(search, "query_id long, vec_id long, score double").withColumn("rank", F.row_number().over(best))
-            .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")))
+    return (pairs.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ def test_search_equals_all_scores_and_stops_early():
 def test_frame(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK", 40)
     monkeypatch.setattr(topk, "QUERIES", 3)
+    monkeypatch.setattr(topk, "TURN", 2)
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=6).tolist(), "x") for i in range(150)]
     rows += [(160, None, "x"), (180, [1.0, None, 0.0, 0.0, 0.0, 0.0], "x"), (200, [float("nan")] * 6, "x"), (220, [float("inf")] * 6, "x"),
