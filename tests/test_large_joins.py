@@ -41,3 +41,8 @@ def test_living_children(tables):
     assert "Broadcast" not in planned(living(tables))
     got = living(tables).orderBy("bidx").select("bidx", "fever", "sources", "region_v024").collect()
     assert [tuple(r) for r in got] == [(" 1", None, None, "3"), (" 2", True, 1, "3")]
+
+
+def test_treated_children(tables):
+    assert "Broadcast" not in planned(medicines.treated_children(tables))
+    assert [r.medicines for r in medicines.treated_children(tables).orderBy("bidx").collect()] == [None, 1]
