@@ -46,3 +46,10 @@ def test_living_children(tables):
 def test_treated_children(tables):
     assert "Broadcast" not in planned(medicines.treated_children(tables))
     assert [r.medicines for r in medicines.treated_children(tables).orderBy("bidx").collect()] == [None, 1]
+
+
+def test_fanout(tables):
+    report = recode.measure_fanout(tables.births, tables.child_health, tables.women, tables.households)
+    assert "Broadcast" not in planned(report)
+    assert sorted((r.record_name, r.master_rows, r.duplicate_keys, r.joined_rows) for r in report.collect()) == \
+        [("REC01", 2, 0, 2), ("REC43", 2, 0, 2), ("RECH0", 2, 0, 2)]
