@@ -53,3 +53,14 @@ def test_fanout(tables):
     assert "Broadcast" not in planned(report)
     assert sorted((r.record_name, r.master_rows, r.duplicate_keys, r.joined_rows) for r in report.collect()) == \
         [("REC01", 2, 0, 2), ("REC43", 2, 0, 2), ("RECH0", 2, 0, 2)]
+
+
+def test_planned_keys(spark, tables):
+    """Rows that come from Python, as those of CSV files do, have no known size at all."""
+    read = lambda df: df.mapInPandas(lambda batches: batches, df.schema)
+    pair = F.struct(F.lit("caseid").alias("master_key"), F.lit("caseid").alias("table_key"), F.lit(0).alias("master_trim"), F.lit(0).alias("table_trim"))
+    plan = spark.range(1, 2).select(F.col("id").alias("survey_num"), F.create_map(F.lit("REC01"), F.array(pair)).alias("pairs"))
+    flat = flatten_planned(read(tables.births), "REC21", {"REC21": ["bidx"], "REC01": ["v012"]}, {"REC01": read(tables.women)}, plan, ["caseid"])
+    joins = re.findall(r"(\w+Join) .*", planned(flat))
+    assert joins.count("SortMergeJoin") == 1 and "BuildLeft" not in planned(flat)
+    assert sorted(tuple(r) for r in flat.collect()) == [(1, " 1", "30"), (1, " 2", "30")]
