@@ -64,3 +64,9 @@ def test_planned_keys(spark, tables):
     joins = re.findall(r"(\w+Join) .*", planned(flat))
     assert joins.count("SortMergeJoin") == 1 and "BuildLeft" not in planned(flat)
     assert sorted(tuple(r) for r in flat.collect()) == [(1, " 1", "30"), (1, " 2", "30")]
+
+
+def test_births_are_shuffled_once(tables):
+    plan = planned(recode.flatten_births(tables.births, tables.child_health, tables.women, tables.households))
+    assert "Broadcast" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(survey_num#\d+L, rec21_caseid", plan)) == 1 and "rec21_bidx#\\d+, \\d+\\), ENSURE" not in plan
