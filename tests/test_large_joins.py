@@ -70,3 +70,13 @@ def test_births_are_shuffled_once(tables):
     plan = planned(recode.flatten_births(tables.births, tables.child_health, tables.women, tables.households))
     assert "Broadcast" not in plan
     assert len(re.findall(r"Exchange hashpartitioning\(survey_num#\d+L, rec21_caseid", plan)) == 1 and "rec21_bidx#\\d+, \\d+\\), ENSURE" not in plan
+
+
+@pytest.mark.parametrize("count", ["orphans"])
+def test_keys_are_not_gathered_before_the_shuffle(tables, count):
+    """Nearly unique keys are grouped after the shuffle only: above each scan comes its exchange, not an aggregate."""
+    t = tables
+    df = recode.count_orphans(t.births, t.child_health, t.women, t.households, t.births.select("survey_num", F.col("caseid").alias("hhid"))) \
+        if count == "orphans" else recode.count_duplicates(t.births, ["caseid", "bidx"], "REC21")
+    below = re.split(r"REPARTITION_BY_NUM", planned(df))[1:]
+    assert below and not any("Aggregate" in part.split("FileScan")[0] for part in below)
