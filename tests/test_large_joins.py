@@ -72,7 +72,7 @@ def test_births_are_shuffled_once(tables):
     assert len(re.findall(r"Exchange hashpartitioning\(survey_num#\d+L, rec21_caseid", plan)) == 1 and "rec21_bidx#\\d+, \\d+\\), ENSURE" not in plan
 
 
-@pytest.mark.parametrize("count", ["orphans"])
+@pytest.mark.parametrize("count", ["orphans", "duplicates"])
 def test_keys_are_not_gathered_before_the_shuffle(tables, count):
     """Nearly unique keys are grouped after the shuffle only: above each scan comes its exchange, not an aggregate."""
     t = tables
