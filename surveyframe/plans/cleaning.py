@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyframe.functions.text import parent_key
+from surveyframe.operators.relational import join_large
 from surveyframe.plans.chain import study_dir
 from surveyframe.sources.sinks import write_routed, write_table
 from surveyframe.sources.tables import SurveyTables
@@ -75,7 +76,7 @@ def clean_tables(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
             match = F.col(SURVEY) == F.col("__s")
             for i, value in enumerate(table.parent_keys):
                 match = match & ((F.col(value) if isinstance(value, str) else value) == F.col(f"__p{i}"))
-            first = first.join(there, match, "left")
+            first = join_large(first, there, match, "left")
             outcome = F.when(F.col("__there"), "kept").otherwise("no_parent")
         routed, _ = write_routed(first.select(*rows.columns, outcome.alias("outcome")), "outcome", ["kept", "no_parent"], f"{out_dir}/{table.name}", keys)
         clean[table.name] = routed["kept"]
