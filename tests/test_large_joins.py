@@ -66,6 +66,16 @@ def test_planned_keys(spark, tables):
     assert sorted(tuple(r) for r in flat.collect()) == [(1, " 1", "30"), (1, " 2", "30")]
 
 
+def test_planned_keys_are_plain_columns(spark, tables):
+    """Keys are picked by number and compared as text: no list is built, or searched for names, in each row."""
+    pair = lambda master, table: F.struct(F.lit(master).alias("master_key"), F.lit(table).alias("table_key"), F.lit(0).alias("master_trim"), F.lit(0).alias("table_trim"))
+    pairs = F.create_map(F.lit("REC43"), F.array(pair("CASEID", "CASEID"), pair("BIDX", "HIDX")), F.lit("REC01"), F.array(pair("CASEID", "CASEID")))
+    flat = flatten_planned(tables.births, "REC21", {"REC21": ["bidx"], "REC43": ["h22"], "REC01": ["v012"]}, {"REC43": tables.child_health, "REC01": tables.women},
+                           spark.range(1, 2).select(F.col("id").alias("survey_num"), pairs.alias("pairs")), ["BIDX", "CASEID", "HIDX"])
+    assert "lambda" not in planned(flat)
+    assert sorted(map(tuple, flat.collect())) == [(1, " 1", None, "30"), (1, " 2", "1", "30")]
+
+
 def test_births_are_shuffled_once(tables):
     plan = planned(recode.flatten_births(tables.births, tables.child_health, tables.women, tables.households))
     assert "Broadcast" not in plan
