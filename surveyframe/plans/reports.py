@@ -15,7 +15,7 @@ from surveyframe.plans.manifests import FEVER_JOB_MANIFEST_SQL, NOT_AVAILABLE, f
 from surveyframe.plans.screening import TREATMENT_QUESTION_FLAGS_SQL, treatment_question_flags
 from surveyframe.plans.studies import FEVER_STUDY_SQL, fever_study_chain
 from surveyframe.plans.weighted import CHILD, JUDGED_CHILDREN_SQL, WEIGHT_SCALE, judged, living_children, manifest_runs, question_bit, treatment_sources
-from surveyframe.sources.sinks import write_csv, write_table
+from surveyframe.sources.sinks import staged, write_csv, write_table
 from surveyframe.sources.tables import SurveyTables
 
 BACKGROUND = {"region": "region_v024", "residence": "hv025", "wealth": "hv270", "sex": "b4", "age": "b8"}
@@ -122,8 +122,9 @@ def care_places(children: DataFrame, questions: DataFrame) -> DataFrame:
     ``screening.flag_questions``.  ``at_stake`` is the weight that full
     treatment gains if the question alone is newly counted.  Children are
     summed by their combination of answers before they meet the questions.
+    These sums are needed several times, so they are written once.
     """
-    ill = children.filter("case").groupBy(F.col("file_code").alias("filecode"), "sources", "full").agg(F.sum("weight_units").alias("w"))
+    ill = staged(children.filter("case").groupBy(F.col("file_code").alias("filecode"), "sources", "full").agg(F.sum("weight_units").alias("w")), "care-answers")
     total = ill.groupBy("filecode").agg(F.sum("w").alias("all_w"))
     status = lambda s: (F.col("output_count_as_treatment_sought") == s) | (F.col("count_as_treatment_guess") == s)
     found = F.coalesce(*[F.max(F.when(status(s), s)) for s in ("Yes", "?", "No")])

@@ -51,3 +51,18 @@ def test_jackknife(spark):
     error = (sum((p - rate) ** 2 for p in pseudo) / (k * (k - 1))) ** 0.5
     assert got["fever_occurrence"].rate == round(rate, 9) and abs(got["fever_occurrence"].standard_error - error) < 1e-8
     assert got["fever_full_treat"].rate == 0 and got["fever_full_treat"].clusters == 3
+
+
+@pytest.mark.parametrize("report", ["places"])
+def test_children_are_read_once(spark, tmp_path, report):
+    """What a report sums up from the children is written, so its later steps do not read them again.  The child is made up."""
+    kinds = "filecode string, file_code string, v001 string, sources long, case boolean, full boolean, fever int, full_treat int, any_treat int, weight_units long"
+    spark.createDataFrame([("f", "f", "1", 1, True, True, 1, 1, 1, 2_000_000)], kinds).write.parquet(str(tmp_path / "children"))
+    children = spark.read.parquet(str(tmp_path / "children"))
+    if report == "places":
+        asked = "file_code string, name string, label string, start int, output_count_as_treatment_sought string, count_as_treatment_guess string"
+        out = r.care_places(children.drop("filecode"), spark.createDataFrame([("f", "H32A", "a", 1, "Yes", None)], asked))
+    else:
+        out = r.rate_errors(children)
+    assert out.count() == (1 if report == "places" else 3)
+    assert not [f for f in out.inputFiles() if "/children/" in f]
