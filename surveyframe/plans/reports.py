@@ -170,8 +170,11 @@ FROM n JOIN q USING (filecode, name)
 
 
 def rate_errors(children: DataFrame) -> DataFrame:
-    """Each survey file's rates with their jackknife standard errors: how a rate varies when one cluster at a time is left out."""
-    clusters = children.groupBy("filecode", "v001").agg(*summed_counts())
+    """Each survey file's rates with their jackknife standard errors: how a rate varies when one cluster at a time is left out.
+
+    The clusters are needed twice, for the totals and to leave each out, so they are written once.
+    """
+    clusters = staged(children.groupBy("filecode", "v001").agg(*summed_counts()), "rate-clusters")
     rates = F.array(*[F.struct(F.lit(n).alias("rate_name"), F.col(a).alias("a"), F.col(b).alias("b")) for n, (a, b) in RATES.items()])
     each = clusters.select("filecode", F.explode(rates).alias("r")).select("filecode", "r.*")
     total = each.groupBy("filecode", "rate_name").agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b"), F.count(F.when(F.col("b") > 0, 1)).alias("clusters"))

@@ -53,7 +53,7 @@ def test_jackknife(spark):
     assert got["fever_full_treat"].rate == 0 and got["fever_full_treat"].clusters == 3
 
 
-@pytest.mark.parametrize("report", ["places"])
+@pytest.mark.parametrize("report", ["places", "errors"])
 def test_children_are_read_once(spark, tmp_path, report):
     """What a report sums up from the children is written, so its later steps do not read them again.  The child is made up."""
     kinds = "filecode string, file_code string, v001 string, sources long, case boolean, full boolean, fever int, full_treat int, any_treat int, weight_units long"
