@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveyframe.operators.relational import ratio, salted_lookup
+from surveyframe.operators.relational import join_large, ratio, salted_lookup
 from surveyframe.plans.chain import study_dir
 from surveyframe.plans.manifests import FEVER_JOB_MANIFEST_SQL, NOT_AVAILABLE, fever_job_manifest
 from surveyframe.plans.screening import TREATMENT_QUESTION_FLAGS_SQL, treatment_question_flags
@@ -180,7 +180,7 @@ def rate_errors(children: DataFrame) -> DataFrame:
     total = each.groupBy("filecode", "rate_name").agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b"), F.count(F.when(F.col("b") > 0, 1)).alias("clusters"))
     k, rate = F.col("clusters"), ratio(F.col("all_a"), F.col("all_b"))
     without = ratio(F.col("all_a") - F.col("a"), F.col("all_b") - F.col("b"))
-    apart = each.filter("b > 0").join(total.filter("clusters > 1"), ["filecode", "rate_name"]).withColumn("d", k * rate - (k - 1) * without - rate)
+    apart = join_large(each.filter("b > 0"), total.filter("clusters > 1"), ["filecode", "rate_name"]).withColumn("d", k * rate - (k - 1) * without - rate)
     errors = apart.groupBy("filecode", "rate_name").agg(F.sqrt(F.sum(F.col("d") * F.col("d")) / (F.first("clusters") * (F.first("clusters") - 1))).alias("e"))
     out, e = total.join(errors, ["filecode", "rate_name"], "left"), F.col("e")
     return out.select("filecode", "rate_name", F.round(rate, 9).alias("rate"), "clusters", F.round(e, 9).alias("standard_error"),

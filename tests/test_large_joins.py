@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyframe.operators.records import flatten_planned
-from surveyframe.plans import medicines, recode, weighted
+from surveyframe.plans import medicines, recode, reports, weighted
 from surveyframe.sources.tables import SurveyTables
 
 
@@ -48,6 +48,16 @@ def test_treated_children(tables):
     assert [r.medicines for r in medicines.treated_children(tables).orderBy("bidx").collect()] == [None, 1]
 
 
+def test_clusters_meet_their_totals_by_a_shuffle(spark):
+    """Two made-up clusters of one survey file: the written clusters look small, but there may be very many."""
+    children = spark.createDataFrame([("1.AA", v, 1_000_000, f, 0, 0) for v, f in (("1", 1), ("1", 0), ("2", 0), ("2", 0))],
+                                     "filecode string, v001 string, weight_units long, fever int, full_treat int, any_treat int")
+    errors = reports.rate_errors(children)
+    assert "Inner, Build" not in planned(errors)
+    got = {r.rate_name: (r.rate, r.clusters, r.standard_error) for r in errors.collect()}
+    assert got == {"fever_occurrence": (0.25, 2, 0.25), "fever_full_treat": (0.0, 1, None), "fever_any_treat": (0.0, 1, None)}
+
+
 def test_fanout(tables):
     report = recode.measure_fanout(tables.births, tables.child_health, tables.women, tables.households)
     assert "Broadcast" not in planned(report)
